@@ -33,7 +33,9 @@ def _field(v: Column, key: str) -> Column:
 
 def parse_payload(text: Column) -> ParsedPayload:
     v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value, so text trailing the object is ruled out separately.
+    ends_object = F.rtrim(text).endswith("}")
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & ends_object, F.lit(False))
     keys = F.when(is_object, F.array_sort(F.json_object_keys(text)))
     has, values = {}, {}
     for key in MESSAGE_FIELDS:
