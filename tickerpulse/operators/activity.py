@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 OTC_EXCHANGE = "usotc"
 
 
-def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per message_id; rows sharing an id are copies, so any one serves."""
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None, by_id: bool = False) -> DataFrame:
+    """One row per message_id. Rows sharing an id are copies, so a hash `distinct` over the selected
+    columns removes them without a sort. With `by_id` the result is also hash-partitioned by message_id,
+    ready for joins on that key."""
     cols = columns or messages.columns
-    return messages.select(*cols).dropDuplicates(["message_id"])
+    rows = messages.select(*cols)
+    if by_id:
+        rows = rows.repartition("message_id")
+    return rows.distinct()
 
 
 def listed_boards(symbols: DataFrame, exchange: str = OTC_EXCHANGE, with_ticker: bool = False) -> DataFrame:

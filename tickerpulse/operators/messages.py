@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.payloads import MESSAGE_FIELDS, parse_payload
+from tickerpulse.operators.activity import distinct_messages
 from tickerpulse.schemas import MESSAGES
 
 STRIDES = (10000, 1000, 100)
@@ -109,10 +110,10 @@ def patch_messages(messages: DataFrame, payloads: DataFrame, as_of: dt.datetime,
     The log is shuffled once by message_id (for de-duplication); the payload side is aggregated by the
     same key, so the join needs no further exchange.
     """
-    msgs = messages.dropDuplicates(["message_id"])
+    msgs = distinct_messages(messages, by_id=True)
     patches = latest_payloads(payloads, keep_fields=True)
     if pending_only:
-        patches = patches.join(pending_messages(msgs), "message_id", "left_semi")
+        patches = patches.join(pending_messages(messages), "message_id", "left_semi")
     return _patched(msgs, patches.drop("fetched_at", "payload"), as_of)
 
 
@@ -152,5 +153,5 @@ def fold_patches(applied: DataFrame) -> DataFrame:
 
 def stream_patch_messages(messages: DataFrame, applied: DataFrame, as_of: dt.datetime) -> DataFrame:
     """New message log after a sequence of arrivals: the applied payloads folded per id and patched in."""
-    msgs = messages.dropDuplicates(["message_id"])
+    msgs = distinct_messages(messages, by_id=True)
     return _patched(msgs, fold_patches(applied), as_of)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.operators.activity import distinct_messages
+
 # Tokens are maximal runs of Unicode letters; digits, apostrophes, punctuation, emoji and spaces separate them.
 TOKEN_PATTERN = r"\p{L}+"
 
@@ -17,7 +19,7 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     in place against the lexicon, which is a fixed-size word list and therefore broadcast; the scores are
     aggregated on the same partitioning.
     """
-    distinct = texts.select("message_id", "text").dropDuplicates(["message_id"])
+    distinct = texts.select("message_id", "text").repartition("message_id").distinct()
     tokens = distinct.select(
         "message_id",
         F.explode(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
@@ -35,7 +37,7 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 def backfill_sentiment(messages: DataFrame, texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Active messages with post text get a null polarity or subjectivity filled from the text's score;
     a supplied score is never replaced, and every other row and column is copied."""
-    msgs = messages.dropDuplicates(["message_id"])
+    msgs = distinct_messages(messages, by_id=True)
     scores = score_sentiment(texts, lexicon)
     joined = msgs.join(scores, "message_id", "left")
     active = (F.col("status") == F.lit("Active")) & F.col("polarity").isNotNull()
