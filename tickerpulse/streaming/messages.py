@@ -37,7 +37,8 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
                        state_dir: str, checkpoint_location: str, as_of: dt.datetime = AS_OF,
                        max_files_per_trigger: int = 1, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Process every landed payload file, oldest first; return the new (messages, symbols)."""
-    base_pending = pending_messages(messages)
+    # The log's placeholders, computed once per run; a lost executor recomputes them from the lineage.
+    base_pending = pending_messages(messages).persist()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, state_dir, "applied", APPLIED, before=batch_id)
@@ -55,5 +56,8 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
         added.select(*SYMBOLS.fieldNames()).write.mode("overwrite").parquet(batch_path(state_dir, "boards", batch_id))
 
     stream = file_stream(spark, landing_dir, PAYLOADS, fmt, max_files_per_trigger)
-    run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
+    try:
+        run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
+    finally:
+        base_pending.unpersist()
     return message_stream_result(spark, messages, symbols, state_dir, as_of)
