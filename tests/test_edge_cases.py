@@ -346,3 +346,11 @@ def test_backfill_keeps_supplied_scores(spark):
 
 def test_schema_helper():
     assert _schema("a bigint, b string").fieldNames() == ["a", "b"]
+
+
+def test_scale_conf_sizes_partitions():
+    from tickerpulse.session import scale_conf
+
+    conf = scale_conf(100 * 1024 ** 4)
+    assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (128 * 1024 ** 2))
+    assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"

@@ -89,3 +89,32 @@ def test_load_then_replay_changes_nothing(spark, tables):
     once_rows = spark_rows(once)
     again, _ = prices.update_price_history(spark.createDataFrame(once_rows, once.schema), feed, s, failures, params)
     assert_same_rows(spark_rows(again), once_rows, "replay")
+
+
+def test_block_sample_laws(spark, tables):
+    from tickerpulse.operators.splits import with_block_sample
+
+    keys = features.build_board_date(tables.read("messages"), tables.read("symbols"), tables.read("price_history")) \
+        .where("target IS NOT NULL").select("ticker", "date")
+    rows = with_block_sample(keys).collect()
+    n = len(rows)
+    assert n == keys.count() == len({(r.ticker, r.date) for r in rows})
+    assert all(r.in_outer or not r.in_inner for r in rows)
+    outer = sum(r.in_outer for r in rows) / n
+    inner = sum(r.in_inner for r in rows) / max(1, sum(r.in_outer for r in rows))
+    tolerance = 0.05 if n >= 10000 else 0.25
+    assert abs(outer - 0.75) <= tolerance and abs(inner - 0.75) <= tolerance
+
+
+def test_end_to_end_refresh_laws(spark, target_root):
+    from tickerpulse.jobs import refresh
+
+    root = f"{data_root()}/sf0.01"
+    model = refresh.end_to_end_refresh(spark, root, target_root=target_root).collect()
+    assert len({r.idx for r in model}) == len(model) == len({(r.ticker, r.date) for r in model})
+    assert all(0.0 <= r.target <= 1.5 for r in model)
+    assert all(r.working_train != r.working_validation for r in model)
+    assert all(r.model_development_train != r.model_development_test for r in model)
+    assert all(r.working_train or not r.model_development_train for r in model)
+    messages = TableStore(spark, target_root).read("messages")
+    assert messages.groupBy("message_id").count().where("count > 1").count() == 0

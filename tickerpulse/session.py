@@ -29,6 +29,21 @@ def build_session(app_name: str = "tickerpulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 128 * 1024 ** 2, min_partitions: int = 8) -> dict[str, str]:
+    """Shuffle and scan settings sized so each task handles about `partition_bytes` of the job's input.
+
+    Adaptive execution then coalesces small shuffle partitions and splits skewed ones at run time, so the
+    initial count can err on the high side.
+    """
+    partitions = max(min_partitions, -(-int(input_bytes) // int(partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Root under which jobs write the tables they produce.
 
