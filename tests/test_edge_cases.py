@@ -354,3 +354,24 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4)
     assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (128 * 1024 ** 2))
     assert scale_conf(1)["spark.sql.shuffle.partitions"] == "8"
+
+
+def test_split_membership_and_attach_target(spark):
+    from tickerpulse.operators.splits import split_membership
+
+    rows = spark.createDataFrame([("a", D(2024, 1, 1)), ("a", D(2024, 1, 2)), ("b", D(2024, 1, 1))], "ticker string, date date")
+    outer = rows.where("ticker = 'a'")
+    inner = rows.where("date = DATE'2024-01-01' AND ticker = 'a'")
+    got = {(r.ticker, r.date.day): (r.in_outer, r.in_inner) for r in split_membership(rows, outer, inner).collect()}
+    assert got == {("a", 1): (True, True), ("a", 2): (True, False), ("b", 1): (False, False)}
+    targets = spark.createDataFrame([("a", D(2024, 1, 1), 0.5)], "ticker string, date date, target double")
+    got = {(r.ticker, r.date.day): r.target for r in features.attach_target(rows, targets).collect()}
+    assert got == {("a", 1): 0.5, ("a", 2): None, ("b", 1): None}
+
+
+def test_calendar_day(spark):
+    from tickerpulse.functions.dates import calendar_day
+
+    df = spark.createDataFrame([(T(2021, 1, 1, 23, 59),)], "ts timestamp_ntz")
+    assert df.select(calendar_day(F.col("ts")), calendar_day(F.col("ts"), 60), calendar_day(F.col("ts"), -12)).first() \
+        == (D(2021, 1, 1), D(2021, 3, 2), D(2020, 12, 20))

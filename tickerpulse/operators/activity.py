@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.dates import calendar_day
+
 OTC_EXCHANGE = "usotc"
 
 
@@ -48,7 +50,7 @@ def board_day_activity(messages: DataFrame) -> DataFrame:
     msgs = distinct_messages(
         messages.where(F.col("board_code").isNotNull() & F.col("message_date").isNotNull()),
         ["message_id", "board_code", "message_date", "sentiment_polarity", "sentiment_subjectivity"])
-    return (msgs.groupBy("board_code", F.to_date("message_date").alias("date"))
+    return (msgs.groupBy("board_code", calendar_day(F.col("message_date")).alias("date"))
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.sum("sentiment_polarity").alias("_pol_sum"),
                  F.count("sentiment_polarity").alias("_pol_n"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.dates import calendar_day
 from tickerpulse.functions.scores import ramp, target_score
 
 MIN_AGE_DAYS = 60
@@ -16,7 +17,7 @@ def eligible(first_date: Column, min_age_days: int = MIN_AGE_DAYS, min_price: fl
              min_volume: float = MIN_VOLUME) -> Column:
     """More than `min_age_days` after first trade, positive ohlc, two_wk_avg above `min_price` and
     two_wk_vol above `min_volume`; all strict, and a null fails (the price floor is tested on two_wk_avg)."""
-    cond = ((F.col("date") > F.date_add(first_date, min_age_days))
+    cond = ((F.col("date") > calendar_day(first_date, min_age_days))
             & (F.col("ohlc") > F.lit(0.0))
             & (F.col("two_wk_avg") > F.lit(float(min_price)))
             & (F.col("two_wk_vol") > F.lit(float(min_volume))))

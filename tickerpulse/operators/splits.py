@@ -44,3 +44,14 @@ def with_block_sample(rows: DataFrame, fractions: tuple[float, float] = FRACTION
     outer = F.rand() < F.lit(fractions[0])
     sampled = rows.withColumn("in_outer", outer)
     return sampled.withColumn("in_inner", F.col("in_outer") & (F.rand() < F.lit(fractions[1])))
+
+
+def split_membership(rows: DataFrame, outer_keys: DataFrame, inner_keys: DataFrame) -> DataFrame:
+    """in_outer / in_inner flags from two sets of (ticker, date) keys, such as samples drawn elsewhere."""
+    def mark(keys: DataFrame, name: str) -> DataFrame:
+        return keys.select("ticker", "date").distinct().withColumn(name, F.lit(True))
+
+    flagged = rows.join(mark(outer_keys, "_o"), ["ticker", "date"], "left").join(mark(inner_keys, "_i"),
+                                                                                ["ticker", "date"], "left")
+    return (flagged.withColumn("in_outer", F.coalesce("_o", F.lit(False)))
+            .withColumn("in_inner", F.coalesce("_i", F.lit(False))).drop("_o", "_i"))

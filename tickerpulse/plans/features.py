@@ -26,20 +26,32 @@ def stored_bars(history: DataFrame) -> DataFrame:
                                         "dollar_volume", "one_wk_avg", "two_wk_avg", "two_wk_vol"))
 
 
+def join_prices_sentiment(bars: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every bar with that day's activity; activity on days without a bar is dropped."""
+    return bars.join(daily, ["ticker", "date"], "left")
+
+
+def fill_quiet_days(board: DataFrame) -> DataFrame:
+    """Null posts and sentiments become 0 on days without activity; the rank stays null."""
+    return board.withColumns({
+        "sentiment_polarity": F.coalesce("sentiment_polarity", F.lit(0.0)),
+        "sentiment_subjectivity": F.coalesce("sentiment_subjectivity", F.lit(0.0)),
+        "posts": F.coalesce("posts", F.lit(0)).cast("bigint"),
+    })
+
+
 def board_view(messages: DataFrame, symbols: DataFrame, history: DataFrame) -> DataFrame:
     """Every stored bar with that day's posts, mean sentiment and activity rank of its ticker's boards.
 
-    Activity on days without a bar is dropped; days without activity get 0 posts and sentiments and a
-    null rank. The daily activity table is one row per active ticker-day, far smaller than the log.
+    The daily activity table is one row per active ticker-day, far smaller than the log.
     """
-    daily = daily_sentiment(messages, symbols)
-    joined = stored_bars(history).join(daily, ["ticker", "date"], "left")
-    return joined.select(
-        "date", "ticker",
-        F.coalesce("sentiment_polarity", F.lit(0.0)).alias("sentiment_polarity"),
-        F.coalesce("sentiment_subjectivity", F.lit(0.0)).alias("sentiment_subjectivity"),
-        F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
-        "daily_ranking", "ohlc", "dollar_volume", "one_wk_avg", "two_wk_avg", "two_wk_vol")
+    joined = join_prices_sentiment(stored_bars(history), daily_sentiment(messages, symbols))
+    return fill_quiet_days(joined).select(*BOARD_VIEW_COLUMNS)
+
+
+def attach_target(board: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every feature row with its label from a (ticker, date, target) table; null where it has none."""
+    return board.join(targets.select("ticker", "date", "target"), ["ticker", "date"], "left")
 
 
 def label_view(messages: DataFrame, symbols: DataFrame, history: DataFrame) -> DataFrame:
