@@ -132,3 +132,43 @@ def test_daily_sentiment_stream_equals_batch_with_late_and_repeated_rows(spark):
     assert got[("a", D(2024, 5, 1))].posts == 2 and got[("a", D(2024, 5, 1))].sentiment_polarity == 0.5
     assert got[("a", D(2023, 1, 3))].posts == 1
     assert got[("b", D(2024, 5, 1))].posts == 1
+
+
+def test_daily_sentiment_stream_restart(spark):
+    symbols = symbols_df(spark, [(1, "A-1", "usotc", "a"), (2, "B-2", "usotc", "b")])
+    rows = [(i, "Active", "A-1" if i % 3 else "B-2", T(2024, 1 + i % 4, 1 + i % 5, 12), (i % 5) / 4.0, 0.5, None)
+            for i in range(40)] + [(3, "Active", "A-1", T(2024, 4, 4, 12), 0.75, 0.5, None)]
+    rows = [r for r in rows if r[0] != 3] + [(3, "Active", "A-1", T(2024, 4, 4, 12), 0.75, 0.5, None)] * 2
+    landing, out, ckpt = scratch(), scratch(), scratch()
+    land(spark, rows[:20], MESSAGES, landing)
+    run_daily_sentiment_stream(spark, landing, symbols, f"{out}/r.parquet", ckpt)
+    land(spark, rows[20:], MESSAGES, landing)
+    streamed = run_daily_sentiment_stream(spark, landing, symbols, f"{out}/r.parquet", ckpt)
+    batch = daily_sentiment(spark.createDataFrame(rows, MESSAGES), symbols).select(*streamed.columns)
+    assert_same_rows(spark_rows(streamed), spark_rows(batch), "after restart")
+
+
+def test_message_stream_restart_equals_single_run(spark):
+    messages = spark.createDataFrame([(i, None, None, None, None, None, None) for i in range(1, 6)], MESSAGES)
+    symbols = symbols_df(spark, [(1, "A-1", "usotc", "a")])
+    # Payload texts below are made up for the test.
+    first = [(1, T(2024, 6, 1), '{"status": null, "board_code": "A-1"}'), (2, T(2024, 6, 1), '{"status": "Active"}')]
+    second = [(1, T(2024, 6, 2), '{"status": "Active"}'), (2, T(2024, 6, 2), '{"status": "Deleted"}'),
+              (3, T(2024, 6, 2), '{"status": "Active", "board_code": "Q-Q-7"}'),
+              (3, T(2024, 6, 2), '{"status": "Deleted"}')]
+    split, state, ckpt = scratch(), scratch(), scratch()
+    land(spark, first, PAYLOADS, split)
+    run_message_stream(spark, split, messages, symbols, state, ckpt)
+    land(spark, second, PAYLOADS, split)
+    m1, s1 = run_message_stream(spark, split, messages, symbols, state, ckpt)
+    whole = scratch()
+    land(spark, first + second, PAYLOADS, whole)
+    m2, s2 = run_message_stream(spark, whole, messages, symbols, scratch(), scratch())
+    assert_same_rows(spark_rows(m1), spark_rows(m2), "messages")
+    assert_same_rows(spark_rows(s1), spark_rows(s2), "symbols")
+    got = {r.message_id: r for r in m1.collect()}
+    assert (got[1].status, got[1].board_code) == ("Active", "A-1")
+    assert got[2].status == "Active"
+    # Two payloads arrive together for id 3: the greater text counts last, and both apply.
+    assert (got[3].status, got[3].board_code) == ("Deleted", "Q-Q-7")
+    assert got[4].status is None and got[4].updated_date is None

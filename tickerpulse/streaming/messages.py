@@ -1,8 +1,9 @@
 """Fetched payloads applied to the message log as they arrive.
 
-State: `applied/batch=<id>` holds the typed payload rows each batch applied and `boards/batch=<id>` the
-boards it registered. A batch treats as pending the log's placeholders minus the ids that earlier
-batches closed, so a payload for a message filled before it arrived changes nothing.
+State: `applied/batch=<id>` holds the typed payload rows each batch applied, `boards/batch=<id>` the
+boards it registered, and `pending/batch=<id>` the ids still pending after it. Batch n starts from the
+pending ids left by batch n - 1 (the log's placeholders for the first batch), so its work grows with
+the batch and the pending queue, and a payload for a message filled before it arrived changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tickerpulse.plans.intake import AS_OF
 from tickerpulse.schemas import PAYLOADS, SYMBOLS, _schema
 from tickerpulse.streaming.common import batch_path, file_stream, read_batches, run_to_end
 
+PENDING = _schema("message_id bigint")
 APPLIED = _schema(
     "message_id bigint, fetched_at timestamp_ntz, payload string, usable boolean, "
     "has_status boolean, v_status string, has_board_code boolean, v_board_code string, "
@@ -37,16 +39,17 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
                        state_dir: str, checkpoint_location: str, as_of: dt.datetime = AS_OF,
                        max_files_per_trigger: int = 1, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Process every landed payload file, oldest first; return the new (messages, symbols)."""
-    # The log's placeholders, computed once per run; a lost executor recomputes them from the lineage.
-    base_pending = pending_messages(messages).persist()
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, state_dir, "applied", APPLIED, before=batch_id)
-        closed = fold_patches(earlier).where(F.col("has_status") & F.col("v_status").isNotNull()).select("message_id")
-        pending = base_pending.join(closed, "message_id", "left_anti")
+        if batch_id == 0:
+            pending = pending_messages(messages)
+        else:
+            pending = spark.read.schema(PENDING).parquet(batch_path(state_dir, "pending", batch_id - 1))
         applied = arrival_patches(pending, batch).select(*APPLIED.fieldNames())
         applied.write.mode("overwrite").parquet(batch_path(state_dir, "applied", batch_id))
         written = spark.read.schema(APPLIED).parquet(batch_path(state_dir, "applied", batch_id))
+        closed = fold_patches(written).where(F.col("has_status") & F.col("v_status").isNotNull()).select("message_id")
+        pending.join(closed, "message_id", "left_anti").write.mode("overwrite").parquet(
+            batch_path(state_dir, "pending", batch_id))
         registry = symbols.unionByName(read_batches(spark, state_dir, "boards", SYMBOLS, before=batch_id))
         codes = (written.where(F.col("has_board_code") & F.col("v_board_code").isNotNull())
                  .select(F.col("v_board_code").alias("board_code")).distinct())
@@ -56,8 +59,5 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
         added.select(*SYMBOLS.fieldNames()).write.mode("overwrite").parquet(batch_path(state_dir, "boards", batch_id))
 
     stream = file_stream(spark, landing_dir, PAYLOADS, fmt, max_files_per_trigger)
-    try:
-        run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
-    finally:
-        base_pending.unpersist()
+    run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
     return message_stream_result(spark, messages, symbols, state_dir, as_of)

@@ -2,9 +2,13 @@
 
 Repeated message rows are removed by streaming de-duplication on message_id with no watermark (a late
 copy of an old id must still be recognised), then activity is aggregated per (ticker, day). There is no
-event-time watermark either: a message dated months back still updates its day. Each trigger hands the
-aggregate to `foreachBatch`, which ranks tickers within each day and writes the current result table.
-On a cluster, the RocksDB state store keeps the id state on local disk rather than in executor memory.
+event-time watermark either: a message dated months back still updates its day.
+
+Each trigger emits only the (ticker, day) aggregates it changed (update mode). `foreachBatch` merges them
+into the result table, which is partitioned by month, re-ranks the days of the touched months and
+rewrites just those month partitions (dynamic partition overwrite). A trigger therefore costs the months
+it touched, not the whole history. On a cluster, the RocksDB state store keeps the id state on local disk
+rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -13,10 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.activity import OTC_EXCHANGE, listed_boards, with_daily_rank
-from tickerpulse.schemas import MESSAGES
+from tickerpulse.schemas import MESSAGES, _schema
+from tickerpulse.session import checkpoint_dir
 from tickerpulse.streaming.common import file_stream, run_to_end
 
 RESULT_COLUMNS = ["ticker", "date", "sentiment_polarity", "sentiment_subjectivity", "posts", "daily_ranking"]
+STORED = _schema("ticker string, date date, sentiment_polarity double, sentiment_subjectivity double, posts bigint, "
+                 "daily_ranking bigint, month string")
+
+
+def _month(date_col):
+    return F.date_format(date_col, "yyyy-MM")
+
+
+def _current_rows(spark: SparkSession, output_path: str, months: DataFrame) -> DataFrame:
+    try:
+        stored = spark.read.schema(STORED).parquet(output_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], STORED)
+    return stored.join(months, "month", "left_semi")
 
 
 def daily_activity_stream(messages: DataFrame, symbols: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:
@@ -36,10 +57,20 @@ def run_daily_sentiment_stream(spark: SparkSession, landing_dir: str, symbols: D
                                fmt: str = "parquet") -> DataFrame:
     """Process every landed message file; after each trigger the ranked table at `output_path` is current."""
 
-    def publish(aggregate: DataFrame, batch_id: int) -> None:
-        ranked = with_daily_rank(aggregate.withColumn("posts", F.col("posts").cast("bigint")))
-        ranked.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(output_path)
+    checkpoint_dir(spark)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.select("ticker", "date", "sentiment_polarity", "sentiment_subjectivity",
+                                 F.col("posts").cast("bigint").alias("posts"), _month(F.col("date")).alias("month"))
+        months = changed.select("month").distinct()
+        kept = _current_rows(spark, output_path, months).drop("daily_ranking").join(
+            changed.select("ticker", "date"), ["ticker", "date"], "left_anti")
+        merged = with_daily_rank(kept.unionByName(changed))
+        # The merge reads the month partitions it is about to replace, so it is checkpointed first.
+        merged = merged.select(*STORED.fieldNames()).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(output_path))
 
     stream = daily_activity_stream(file_stream(spark, landing_dir, MESSAGES, fmt, max_files_per_trigger), symbols)
-    run_to_end(stream.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_location)
-    return spark.read.parquet(output_path).select(*RESULT_COLUMNS)
+    run_to_end(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint_location)
+    return spark.read.schema(STORED).parquet(output_path).select(*RESULT_COLUMNS)
