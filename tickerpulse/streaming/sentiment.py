@@ -55,7 +55,10 @@ def daily_activity_stream(messages: DataFrame, symbols: DataFrame, exchange: str
 def run_daily_sentiment_stream(spark: SparkSession, landing_dir: str, symbols: DataFrame, output_path: str,
                                checkpoint_location: str, max_files_per_trigger: int = 1,
                                fmt: str = "parquet") -> DataFrame:
-    """Process every landed message file; after each trigger the ranked table at `output_path` is current."""
+    """Process every landed message file; after each trigger the ranked table at `output_path` is current.
+
+    The result table belongs to its checkpoint: a new checkpoint needs a new (empty) `output_path`.
+    """
 
     checkpoint_dir(spark)
 
