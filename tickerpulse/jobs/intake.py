@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.operators import boards, messages as msg
-from tickerpulse.plans import intake
-from tickerpulse.sources import TableStore
 from tickerpulse.functions.payloads import parse_payload
+from tickerpulse.operators import boards
+from tickerpulse.operators import messages as msg
+from tickerpulse.plans import intake
 from tickerpulse.session import checkpoint_dir
+from tickerpulse.sources import TableStore
 from tickerpulse.sources.feeds import parse_message_feed
 
 
@@ -92,8 +93,11 @@ def patch_messages(spark: SparkSession, root: str) -> DataFrame:
 def ingest_messages(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Hourly intake: fill pending placeholders, register new boards; writes messages and symbols."""
     store = TableStore(spark, root, target_root)
-    new_messages, new_symbols = intake.ingest_messages(store.read("messages"), store.read("payloads"),
-                                                       store.read("symbols"))
+    messages = store.read("messages")
+    checkpoint_dir(spark)
+    # The applied payloads feed both new tables; they are payload-sized, so one checkpoint serves both.
+    applied = msg.applied_payloads(messages, store.read("payloads")).checkpoint(eager=True)
+    new_messages, new_symbols = intake.apply_intake(messages, applied, store.read("symbols"))
     store.replace("symbols", new_symbols)
     return store.replace("messages", new_messages)
 

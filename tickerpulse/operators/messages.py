@@ -86,7 +86,7 @@ def latest_payloads(payloads: DataFrame, keep_fields: bool = False) -> DataFrame
     return best.select("message_id", *[F.col(f"_w.{c}").alias(c) for c in out])
 
 
-def _patched(messages: DataFrame, patches: DataFrame, as_of: dt.datetime) -> DataFrame:
+def patched(messages: DataFrame, patches: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Overwrite each column whose key the patch holds; stamp updated_date on patched rows."""
     joined = messages.join(patches.withColumn("_hit", F.lit(True)), "message_id", "left")
     cols = []
@@ -114,7 +114,7 @@ def patch_messages(messages: DataFrame, payloads: DataFrame, as_of: dt.datetime,
     patches = latest_payloads(payloads, keep_fields=True)
     if pending_only:
         patches = patches.join(pending_messages(messages), "message_id", "left_semi")
-    return _patched(msgs, patches.drop("fetched_at", "payload"), as_of)
+    return patched(msgs, patches.drop("fetched_at", "payload"), as_of)
 
 
 def applied_payloads(messages: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -154,4 +154,4 @@ def fold_patches(applied: DataFrame) -> DataFrame:
 def stream_patch_messages(messages: DataFrame, applied: DataFrame, as_of: dt.datetime) -> DataFrame:
     """New message log after a sequence of arrivals: the applied payloads folded per id and patched in."""
     msgs = distinct_messages(messages, by_id=True)
-    return _patched(msgs, fold_patches(applied), as_of)
+    return patched(msgs, fold_patches(applied), as_of)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.boards import register_boards, unknown_codes
+from tickerpulse.operators.activity import distinct_messages
 from tickerpulse.operators.messages import (FRONTIER_PARAMETER, ID_CAP, advance_frontier, applied_payloads,
-                                            next_message_ids, parameter_value, patch_messages, placeholders,
+                                            next_message_ids, parameter_value, patched, placeholders,
                                             set_parameter)
 
 AS_OF = dt.datetime(2024, 7, 1)
@@ -27,12 +28,18 @@ def extend_message_log(messages: DataFrame, parameters: DataFrame, probes: DataF
     return new_parameters, added, messages.unionByName(added)
 
 
+def apply_intake(messages: DataFrame, applied: DataFrame, symbols: DataFrame,
+                 as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
+    """(new messages, new symbols) from the payloads an intake run applies (see `applied_payloads`)."""
+    fields = applied.drop("fetched_at", "payload")
+    new_messages = patched(distinct_messages(messages, by_id=True), fields, as_of)
+    codes = applied.where(F.col("has_board_code")).select(F.col("v_board_code").alias("board_code"))
+    new_codes = unknown_codes(codes.where(F.col("board_code").isNotNull()).distinct(), symbols)
+    return new_messages, register_boards(symbols, new_codes, as_of)
+
+
 def ingest_messages(messages: DataFrame, payloads: DataFrame, symbols: DataFrame,
                     as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
     """Fill pending placeholders from their newest usable payload and register boards first seen in the
     applied payloads. Returns (new messages, new symbols); replaying the same payloads changes nothing."""
-    new_messages = patch_messages(messages, payloads, as_of, pending_only=True)
-    applied = applied_payloads(messages, payloads)
-    codes = applied.where(F.col("has_board_code")).select(F.col("v_board_code").alias("board_code"))
-    new_codes = unknown_codes(codes.where(F.col("board_code").isNotNull()).distinct(), symbols)
-    return new_messages, register_boards(symbols, new_codes, as_of)
+    return apply_intake(messages, applied_payloads(messages, payloads), symbols, as_of)
