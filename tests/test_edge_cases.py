@@ -375,3 +375,15 @@ def test_calendar_day(spark):
     df = spark.createDataFrame([(T(2021, 1, 1, 23, 59),)], "ts timestamp_ntz")
     assert df.select(calendar_day(F.col("ts")), calendar_day(F.col("ts"), 60), calendar_day(F.col("ts"), -12)).first() \
         == (D(2021, 1, 1), D(2021, 3, 2), D(2020, 12, 20))
+
+
+def test_sorted_position_is_exact_across_partitions(spark):
+    from tickerpulse.operators.windows import with_sorted_position
+
+    codes = spark.range(5000).select(F.concat(F.lit("S"), F.lpad((F.col("id") * 7919 % 5000).cast("string"), 5, "0"))
+                                     .alias("board_code"))
+    got = with_sorted_position(codes, [F.col("board_code")], "pos", partitions=7).collect()
+    by_code = sorted(got, key=lambda r: r.board_code)
+    assert [r.pos for r in by_code] == list(range(1, 5001))
+    empty = with_sorted_position(codes.where(F.lit(False)), [F.col("board_code")], "pos")
+    assert empty.count() == 0

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.codes import parse_board_code
 from tickerpulse.functions.payloads import parse_payload
 from tickerpulse.operators.activity import OTC_EXCHANGE
+from tickerpulse.operators.windows import with_sorted_position
 from tickerpulse.schemas import SYMBOLS
 
 PRICE_SHARDS = 4
@@ -51,14 +52,14 @@ def register_boards(symbols: DataFrame, new_codes: DataFrame, as_of: dt.datetime
     position among new codes in binary order; parts parsed from the code; status 'active'; price data
     available; created_date = as_of.
 
-    `new_codes` holds distinct codes absent from the registry (see `unknown_codes`), a small table per
-    intake run; the position is a row number over it.
+    `new_codes` holds codes absent from the registry (see `unknown_codes`); positions are numbered
+    across partitions (`with_sorted_position`).
     """
     top = symbols.agg(F.coalesce(F.max("symbol_id"), F.lit(0))).scalar()
-    position = F.row_number().over(Window.orderBy("board_code"))
+    numbered = with_sorted_position(new_codes.select("board_code").distinct(), [F.col("board_code")], "_pos")
     parts = parse_board_code(F.col("board_code"))
-    added = new_codes.select("board_code").distinct().select(
-        (top + position).cast("bigint").alias("symbol_id"),
+    added = numbered.select(
+        (top + F.col("_pos")).cast("bigint").alias("symbol_id"),
         parts["symbol"].alias("symbol"), parts["name"].alias("name"),
         F.col("board_code"), parts["board_id"].alias("board_id"),
         F.lit("active").alias("status"),
@@ -90,19 +91,12 @@ def flag_price_failures(symbols: DataFrame, failures: DataFrame) -> DataFrame:
 def unresolved_symbols(symbols: DataFrame) -> DataFrame:
     """Boards without a ticker, newest first (null created_date first), then board_code; with 1-based position.
 
-    Positions come from per-day offsets (one row per creation day) plus a row number within the day,
-    so the queue is numbered without a single-partition sort.
+    Boards registered in one run share a creation time, so the queue is numbered across partitions
+    (`with_sorted_position`) rather than per creation day.
     """
     queue = symbols.where(F.col("ticker").isNull()).select("board_code", "created_date")
-    day = F.coalesce(F.to_date("created_date"), F.lit(dt.date(9999, 12, 31)))
-    keyed = queue.withColumn("_day", day)
-    per_day = keyed.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.select("_day", F.coalesce(
-        F.sum("_n").over(Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_day").orderBy(F.desc_nulls_first("created_date"), "board_code"))
-    return (keyed.join(F.broadcast(offsets), "_day")
-            .select("board_code", "created_date", (F.col("_offset") + within).cast("bigint").alias("position")))
+    order = [F.col("created_date").desc_nulls_first(), F.col("board_code").asc()]
+    return with_sorted_position(queue, order, "position").select("board_code", "created_date", "position")
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:

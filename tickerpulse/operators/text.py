@@ -15,23 +15,20 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct message_id: mean polarity and subjectivity over lexicon words found in the text, each
     occurrence counted; 0 when nothing matches or the text is empty or null.
 
-    The text table is shuffled once, by message_id, to drop repeated rows; tokens are exploded and matched
-    in place against the lexicon, which is a fixed-size word list and therefore broadcast; the scores are
-    aggregated on the same partitioning.
+    The text table is shuffled once, by message_id, to drop repeated rows. Tokens are exploded in place
+    (a text without tokens keeps one null token) and left-joined to the lexicon, which is a fixed-size
+    word list and therefore broadcast; the means are aggregated on the same partitioning.
     """
     distinct = texts.select("message_id", "text").repartition("message_id").distinct()
     tokens = distinct.select(
         "message_id",
-        F.explode(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
-                              lambda t: F.lower(t))).alias("word"))
+        F.explode_outer(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
+                                    lambda t: F.lower(t))).alias("word"))
     words = F.broadcast(lexicon.select("word", "polarity", "subjectivity"))
-    scored = (tokens.join(words, "word")
-              .groupBy("message_id")
-              .agg(F.avg("polarity").alias("_p"), F.avg("subjectivity").alias("_s")))
-    return (distinct.select("message_id").join(scored, "message_id", "left")
-            .select("message_id",
-                    F.coalesce(F.col("_p"), F.lit(0.0)).alias("polarity"),
-                    F.coalesce(F.col("_s"), F.lit(0.0)).alias("subjectivity")))
+    return (tokens.join(words, "word", "left")
+            .groupBy("message_id")
+            .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("polarity"),
+                 F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("subjectivity")))
 
 
 def backfill_sentiment(messages: DataFrame, texts: DataFrame, lexicon: DataFrame) -> DataFrame:

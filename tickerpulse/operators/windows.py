@@ -8,9 +8,11 @@ day), and frames run per bucket of positions, each bucket carrying a copy of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.session import checkpoint_dir
+
 ONE_WEEK_ROWS = 5
 TWO_WEEK_ROWS = 10
 
@@ -69,3 +71,29 @@ def with_global_forward_metrics(bars: DataFrame, bucket_rows: int = 262144) -> D
     w = Window.partitionBy("_bucket").orderBy("_pos")
     framed = own.unionByName(head).withColumns(_metric_columns(w))
     return framed.where(~F.col("_copy")).drop("_pos", "_bucket", "_copy")
+
+
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits, the partition above
+
+
+def with_sorted_position(df: DataFrame, order: list[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Adds the exact 1-based position of each row in the total order `order`, with no single-task sort.
+
+    Rows are range-partitioned and sorted within partitions, then checkpointed (to the cluster's checkpoint
+    folder) so every later read sees the same partitions in the same order. A row's position is the row
+    count of the partitions before its own (a table with one row per partition) plus its index within
+    the partition. `order` must be total (no ties), so the numbering is repeatable.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_mid"), _ROW_BITS)
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + within + F.lit(1)).cast("bigint"))
+            .drop("_mid", "_part", "_offset"))
