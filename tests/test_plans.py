@@ -118,3 +118,32 @@ def test_end_to_end_refresh_laws(spark, target_root):
     assert all(r.working_train or not r.model_development_train for r in model)
     messages = TableStore(spark, target_root).read("messages")
     assert messages.groupBy("message_id").count().where("count > 1").count() == 0
+
+
+def _again(spark, df):
+    return spark.createDataFrame(df.collect(), df.schema)
+
+
+def test_updates_applied_twice_change_nothing(spark, tables):
+    from tickerpulse.operators import boards, metrics
+    from tickerpulse.plans import intake, tickers
+
+    m, s, p = tables.read("messages"), tables.read("symbols"), tables.read("payloads")
+    m1, s1 = intake.ingest_messages(m, p, s)
+    m1, s1 = _again(spark, m1), _again(spark, s1)
+    m2, s2 = intake.ingest_messages(m1, p, s1)
+    assert_same_rows(spark_rows(m2), spark_rows(m1), "ingest replay: messages")
+    assert_same_rows(spark_rows(s2), spark_rows(s1), "ingest replay: symbols")
+    new_codes = boards.unknown_boards(p, s).select("board_code")
+    r1 = _again(spark, boards.register_boards(s, new_codes, intake.AS_OF))
+    r2 = boards.register_boards(r1, boards.unknown_boards(p, r1).select("board_code"), intake.AS_OF)
+    assert_same_rows(spark_rows(r2), spark_rows(r1), "register replay")
+    pages = tables.read("board_pages")
+    l1 = _again(spark, tickers.refresh_listings(s, pages))
+    assert_same_rows(spark_rows(tickers.refresh_listings(l1, pages)), spark_rows(l1), "listings replay")
+    failures = tables.read("price_failures")
+    f1 = _again(spark, boards.flag_price_failures(s, failures))
+    assert_same_rows(spark_rows(boards.flag_price_failures(f1, failures)), spark_rows(f1), "flags replay")
+    h, params = tables.read("price_history"), tables.read("parameters")
+    c1 = _again(spark, metrics.set_cutoff_parameter(params, h))
+    assert_same_rows(spark_rows(metrics.set_cutoff_parameter(c1, h)), spark_rows(c1), "cutoff replay")
