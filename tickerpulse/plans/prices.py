@@ -70,7 +70,7 @@ def arrival_bars(batch: DataFrame, last_dates: DataFrame, symbols: DataFrame, as
     earlier = Window.partitionBy("ticker").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
     staged = (rows.withColumn("_first", first_landing)
               .withColumn("_opening", opening)
-              .withColumn("_t", F.unix_micros(F.col("landed_at").cast("timestamp")))
+              .withColumn("_t", F.dense_rank().over(Window.partitionBy("ticker").orderBy("landed_at")))
               .withColumn("_prior", F.max(leaves).over(earlier)))
     after_prior = F.col("_prior").isNull() | (F.col("date") > F.col("_prior"))
     after_last = F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))
