@@ -147,3 +147,29 @@ def test_updates_applied_twice_change_nothing(spark, tables):
     h, params = tables.read("price_history"), tables.read("parameters")
     c1 = _again(spark, metrics.set_cutoff_parameter(params, h))
     assert_same_rows(spark_rows(metrics.set_cutoff_parameter(c1, h)), spark_rows(c1), "cutoff replay")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables):
+    from tickerpulse.jobs import intake as intake_jobs
+
+    root = f"{data_root()}/sf0.01"
+
+    def run():
+        m, s, h = tables.read("messages"), tables.read("symbols"), tables.read("price_history")
+        board = spark_rows(training.build_model_data(features.build_board_date(m, s, h)))
+        patched = spark_rows(intake_jobs.patch_messages(spark, root))
+        feed, _ = clean_price_feed(tables.read("price_feed"))
+        stream_rule = spark_rows(prices.arrival_bars(feed, tables.read("price_history").groupBy("ticker")
+                                                     .agg(F.max("date").alias("last_date")), s, F.lit("2024-07-01").cast("date")))
+        return board, patched, stream_rule
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        local = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for a, b in zip(utc, local):
+        assert_same_rows(a, b, "time zone")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.codes import parse_board_code
+from tickerpulse.functions.dates import wall_time
 from tickerpulse.functions.payloads import parse_payload
 from tickerpulse.operators.activity import OTC_EXCHANGE
 from tickerpulse.operators.windows import with_sorted_position
@@ -65,7 +66,7 @@ def register_boards(symbols: DataFrame, new_codes: DataFrame, as_of: dt.datetime
         F.lit("active").alias("status"),
         F.lit(None).cast("string").alias("exchange"), F.lit(None).cast("string").alias("ticker"),
         F.lit(True).alias("price_data_available"),
-        F.lit(as_of).cast("timestamp_ntz").alias("created_date"),
+        wall_time(as_of).alias("created_date"),
         F.lit(None).cast("timestamp_ntz").alias("modified_date"))
     return symbols.select(*SYMBOLS.fieldNames()).unionByName(added)
 
@@ -120,7 +121,7 @@ def apply_listings(symbols: DataFrame, listings: DataFrame, as_of: dt.datetime,
     new = {
         "exchange": F.when(hit, F.col("_ex")).otherwise(F.col("exchange")),
         "ticker": F.when(hit, F.col("_tk")).otherwise(F.col("ticker")),
-        "modified_date": F.when(hit, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col("modified_date")),
+        "modified_date": F.when(hit, wall_time(as_of)).otherwise(F.col("modified_date")),
     }
     return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in SYMBOLS.fieldNames()])
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.dates import wall_time
 from tickerpulse.functions.payloads import MESSAGE_FIELDS, parse_payload
 from tickerpulse.operators.activity import distinct_messages
 from tickerpulse.schemas import MESSAGES
@@ -94,7 +95,7 @@ def patched(messages: DataFrame, patches: DataFrame, as_of: dt.datetime) -> Data
         if f.name in MESSAGE_FIELDS:
             c = F.when(F.col(f"has_{f.name}") == F.lit(True), F.col(f"v_{f.name}")).otherwise(F.col(f.name))
         elif f.name == "updated_date":
-            c = F.when(F.col("_hit"), F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col(f.name))
+            c = F.when(F.col("_hit"), wall_time(as_of)).otherwise(F.col(f.name))
         else:
             c = F.col(f.name)
         cols.append(c.cast(f.dataType).alias(f.name))
