@@ -57,3 +57,17 @@ def test_table_store_copies_on_first_append_elsewhere(spark):
     assert sorted(r.volume for r in after.collect()) == [1, 2]
     assert_same_rows(spark_rows(TableStore(spark, target).read("price_feed")), spark_rows(after), "target table")
     assert TableStore(spark, source).read("price_feed").count() == 1
+
+
+def test_command_line_runner_finds_and_saves_jobs(spark):
+    import pytest
+
+    from tests.conftest import data_root
+    from tickerpulse.run import find_job, run_job
+
+    target = scratch()
+    result = run_job(spark, "first_trade_date", f"{data_root()}/sf0.001", target, save=True)
+    saved = spark.read.parquet(f"{target}/first_trade_date.parquet")
+    assert sorted(spark_rows(saved)) == sorted(spark_rows(result))
+    with pytest.raises(SystemExit):
+        find_job("TableStore")
