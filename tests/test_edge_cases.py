@@ -387,3 +387,10 @@ def test_sorted_position_is_exact_across_partitions(spark):
     assert [r.pos for r in by_code] == list(range(1, 5001))
     empty = with_sorted_position(codes.where(F.lit(False)), [F.col("board_code")], "pos")
     assert empty.count() == 0
+
+
+def test_decomposed_accents_match(spark):
+    lexicon = spark.createDataFrame([("génial", 0.5, 1.0)], "word string, polarity double, subjectivity double")
+    texts = spark.createDataFrame([(1, "Génial!"), (2, "génial"), (3, None)], "message_id bigint, text string")
+    got = {r.message_id: (r.polarity, r.subjectivity) for r in text.score_sentiment(texts, lexicon).collect()}
+    assert got == {1: (0.5, 1.0), 2: (0.5, 1.0), 3: (0.0, 0.0)}

@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tickerpulse.operators.activity import distinct_messages
 
 # Tokens are maximal runs of Unicode letters; digits, apostrophes, punctuation, emoji and spaces separate them.
 TOKEN_PATTERN = r"\p{L}+"
+# Text holding combining marks may be in decomposed form; only such text is normalised (to NFC) in Python.
+COMBINING_MARK = r"\p{M}"
+
+
+@F.pandas_udf(StringType())
+def _nfc(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+
+
+def nfc_texts(texts: DataFrame) -> DataFrame:
+    """`text` in Unicode NFC, so a decomposed accent still forms one letter run with its base letter."""
+    marked = F.col("text").rlike(COMBINING_MARK)
+    decomposed = texts.where(marked).withColumn("text", _nfc(F.col("text")))
+    return texts.where(~marked | F.col("text").isNull()).unionByName(decomposed)
 
 
 def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct message_id: mean polarity and subjectivity over lexicon words found in the text, each
-    occurrence counted; 0 when nothing matches or the text is empty or null.
+    occurrence counted; 0 when nothing matches or the text is empty or null. Text is taken in NFC and
+    tokens are lower-cased.
 
     The text table is shuffled once, by message_id, to drop repeated rows. Tokens are exploded in place
     (a text without tokens keeps one null token) and left-joined to the lexicon, which is a fixed-size
     word list and therefore broadcast; the means are aggregated on the same partitioning.
     """
-    distinct = texts.select("message_id", "text").repartition("message_id").distinct()
+    distinct = nfc_texts(texts.select("message_id", "text")).repartition("message_id").distinct()
     tokens = distinct.select(
         "message_id",
         F.explode_outer(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
