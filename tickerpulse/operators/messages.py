@@ -132,7 +132,8 @@ def arrival_patches(pending_ids: DataFrame, payloads: DataFrame) -> DataFrame:
     null closes it. Returns the applied payload rows (typed), which depend only on that order, not on how
     arrivals were grouped into batches.
     """
-    parsed = parsed_payloads(payloads).where(F.col("usable")).join(pending_ids, "message_id", "left_semi")
+    parsed = (parsed_payloads(payloads).where(F.col("usable")).join(pending_ids, "message_id", "left_semi")
+              .repartition("message_id"))  # one exchange serves both windows below
     same_arrival = Window.partitionBy("message_id", "fetched_at")
     last_status = F.max(F.when(F.col("has_status"), F.struct("payload", "v_status"))).over(same_arrival)
     closes = last_status["v_status"].isNotNull()
