@@ -64,12 +64,14 @@ def with_global_forward_metrics(bars: DataFrame, bucket_rows: int = 262144) -> D
         raise ValueError("bucket_rows must cover the longest frame")
     pos = with_global_position(bars, "_pos")
     bucket = F.floor((F.col("_pos") - 1) / F.lit(bucket_rows)).cast("bigint")
-    own = pos.withColumns({"_bucket": bucket, "_copy": F.lit(False)})
-    head = (pos.where((F.col("_pos") - 1) % F.lit(bucket_rows) < TWO_WEEK_ROWS)
-            .withColumns({"_bucket": bucket - 1, "_copy": F.lit(True)})
-            .where(F.col("_bucket") >= 0))
+    own = F.struct(bucket.alias("b"), F.lit(False).alias("copy"))
+    copy = F.struct((bucket - 1).alias("b"), F.lit(True).alias("copy"))
+    in_head = ((F.col("_pos") - 1) % F.lit(bucket_rows) < TWO_WEEK_ROWS) & (bucket > 0)
+    # One pass: every row once in its own bucket, head rows also as a copy at the end of the previous one.
+    placed = pos.withColumn("_place", F.explode(F.when(in_head, F.array(own, copy)).otherwise(F.array(own))))
+    placed = placed.withColumns({"_bucket": F.col("_place.b"), "_copy": F.col("_place.copy")}).drop("_place")
     w = Window.partitionBy("_bucket").orderBy("_pos")
-    framed = own.unionByName(head).withColumns(_metric_columns(w))
+    framed = placed.withColumns(_metric_columns(w))
     return framed.where(~F.col("_copy")).drop("_pos", "_bucket", "_copy")
 
 
