@@ -65,3 +65,65 @@ def test_forward_frames_match_brute_force(spark, bars, bucket_rows):
         assert close(glob[(r[1], r[0])], frames(rows, i))
         own = [x for x in rows if x[1] == r[1]]
         assert close(per[(r[1], r[0])], frames(own, own.index(r)))
+
+
+VALUES = st.one_of(
+    st.none(), st.booleans(), st.integers(-3, 3), st.sampled_from([0.5, -0.25, 1e-3]),
+    st.sampled_from(["Active", "Deleted", "", "n/a", "0.75", " -1 ", "2024-02-29 12:00:00", "2023-02-29 12:00:00",
+                     "2024-01-02", "Acme-Gold-ACME-1"]))
+KEYS = ["status", "board_code", "message_date", "sentiment_polarity", "sentiment_subjectivity", "reply_count"]
+PAYLOAD = st.tuples(st.dictionaries(st.sampled_from(KEYS), VALUES, max_size=6), st.integers(0, 3))
+
+
+def expected_fields(text):
+    import json
+    import re
+
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return (False, None, None, None, None, None, None)
+    if not isinstance(obj, dict):
+        return (False, None, None, None, None, None, None)
+
+    def string(k):
+        v = obj.get(k)
+        return v if isinstance(v, str) else None
+
+    def number(k):
+        v = obj.get(k)
+        if isinstance(v, bool) or v is None:
+            return None
+        if isinstance(v, (int, float)):
+            return float(v)
+        try:
+            return float(v.strip()) if isinstance(v, str) else None
+        except ValueError:
+            return None
+
+    d = string("message_date")
+    when = None
+    if d is not None and re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", d):
+        try:
+            when = dt.datetime.strptime(d, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            when = None
+    return (True, sorted(obj), string("status"), string("board_code"), when, number("sentiment_polarity"),
+            number("sentiment_subjectivity"))
+
+
+@SETTINGS
+@given(st.lists(PAYLOAD, min_size=1, max_size=20))
+def test_payload_fields_match_python_json(spark, payloads):
+    import json
+
+    from tickerpulse.schemas import PAYLOADS
+    from tickerpulse.sources.feeds import parse_message_feed
+
+    # Payload texts are made up for the test; a cut of 1 to 3 characters leaves broken JSON.
+    texts = [json.dumps(obj)[:-cut] if cut else json.dumps(obj) for obj, cut in payloads]
+    df = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), t) for i, t in enumerate(texts)], PAYLOADS)
+    got = {r.message_id: (r.parsed, r.keys, r.status, r.board_code, r.message_date, r.sentiment_polarity,
+                          r.sentiment_subjectivity) for r in parse_message_feed(df).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == expected_fields(t), t
