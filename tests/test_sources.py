@@ -71,3 +71,22 @@ def test_command_line_runner_finds_and_saves_jobs(spark):
     assert sorted(spark_rows(saved)) == sorted(spark_rows(result))
     with pytest.raises(SystemExit):
         find_job("TableStore")
+
+
+def test_catch_up_queues_a_backlog_over_several_runs(spark):
+    from tickerpulse.jobs.intake import catch_up_message_log
+    from tickerpulse.schemas import MESSAGES, PARAMETERS, PROBES
+
+    root, target = scratch(), scratch()
+    spark.createDataFrame([(100, "Active", "A-1", None, None, None, None)] * 2, MESSAGES).write.parquet(f"{root}/messages.parquet")
+    spark.createDataFrame([("max_post_number", 25000, None), ("price_as_of", None, dt.date(2024, 7, 1))],
+                          PARAMETERS).write.parquet(f"{root}/parameters.parquet")
+    spark.createDataFrame([(35000, "Active", dt.datetime(2024, 7, 1)), (46000, "Active", dt.datetime(2024, 7, 1)),
+                           (47500, "active", dt.datetime(2024, 7, 1))], PROBES).write.parquet(f"{root}/probes.parquet")
+    log = catch_up_message_log(spark, root, target_root=target)
+    ids = [r.message_id for r in log.collect()]
+    assert ids.count(100) == 2
+    placeholders = sorted(i for i in ids if i != 100)
+    assert placeholders == list(range(101, 46001))
+    frontier = TableStore(spark, target).read("parameters").where("name = 'max_post_number'").first().value_int
+    assert frontier == 46000

@@ -53,20 +53,27 @@ def catch_up_message_log(spark: SparkSession, root: str, target_root: str | None
                          max_runs: int | None = None) -> DataFrame:
     """Repeat the log extension, each run reading what the previous one wrote, until a run adds nothing
     and leaves the frontier where it was. Each run's placeholders (at most 10,000) are appended before
-    the next run starts; the loop reads back two numbers per run to decide whether to go on."""
+    the next run starts; the loop reads back two numbers per run to decide whether to go on.
+
+    The log is scanned once for its highest id. After that, a run's highest id is the larger of the
+    previous one and the placeholders that run appended, kept as a one-row checkpointed table.
+    """
     store = TableStore(spark, root, target_root)
     checkpoint_dir(spark)
+    top = msg.max_message_id(store.read("messages")).checkpoint(eager=True)
     runs = 0
     while max_runs is None or runs < max_runs:
         parameters = store.read("parameters")
         before = parameters.where(F.col("name") == F.lit(msg.FRONTIER_PARAMETER)).agg(F.max("value_int")).first()[0]
-        new_parameters, added, _ = intake.extend_message_log(store.read("messages"), parameters, store.read("probes"))
+        log_top = top.select(F.col("max_id").alias("message_id"))
+        new_parameters, added = intake.log_extension(log_top, parameters, store.read("probes"))
         added = added.checkpoint(eager=True)
         written = store.replace("parameters", new_parameters)
         after = written.where(F.col("name") == F.lit(msg.FRONTIER_PARAMETER)).agg(F.max("value_int")).first()[0]
         count = added.count()
         if count:
             store.append("messages", added)
+            top = msg.max_message_id(log_top.unionByName(added.select("message_id"))).checkpoint(eager=True)
         runs += 1
         if count == 0 and after == before:
             break

@@ -16,15 +16,24 @@ from tickerpulse.operators.messages import (FRONTIER_PARAMETER, ID_CAP, advance_
 AS_OF = dt.datetime(2024, 7, 1)
 
 
+def log_extension(message_ids: DataFrame, parameters: DataFrame, probes: DataFrame,
+                  cap: int = ID_CAP) -> tuple[DataFrame, DataFrame]:
+    """One run's changes: (new parameters with the probed frontier, placeholder rows up to it, at most `cap`).
+
+    Only the highest id of `message_ids` is used, so a one-row table of it serves as well as the log.
+    """
+    frontier = advance_frontier(probes, parameter_value(parameters, FRONTIER_PARAMETER)).scalar()
+    new_parameters = set_parameter(parameters, FRONTIER_PARAMETER, frontier, "value_int")
+    return new_parameters, placeholders(next_message_ids(message_ids, frontier, cap))
+
+
 def extend_message_log(messages: DataFrame, parameters: DataFrame, probes: DataFrame,
                        cap: int = ID_CAP) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One run: move the frontier by the probes, then queue placeholders up to it, at most `cap`.
 
     Returns (new parameters, placeholder rows, new messages = old rows with repeats kept + placeholders).
     """
-    frontier = advance_frontier(probes, parameter_value(parameters, FRONTIER_PARAMETER)).scalar()
-    new_parameters = set_parameter(parameters, FRONTIER_PARAMETER, frontier, "value_int")
-    added = placeholders(next_message_ids(messages, frontier, cap))
+    new_parameters, added = log_extension(messages, parameters, probes, cap)
     return new_parameters, added, messages.unionByName(added)
 
 
