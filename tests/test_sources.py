@@ -90,3 +90,19 @@ def test_catch_up_queues_a_backlog_over_several_runs(spark):
     assert placeholders == list(range(101, 46001))
     frontier = TableStore(spark, target).read("parameters").where("name = 'max_post_number'").first().value_int
     assert frontier == 46000
+
+
+def test_csv_feed_in_ticker_folders(spark):
+    folder = scratch()
+    # Rows below are made up for the test.
+    for ticker, rows in {"0007": ["2024-06-03,1.0,2.0,0.5,1.5,100,2024-06-04 01:00:00"],
+                         "0042": ["2024-06-03,3.0,3.0,3.0,3.0,5,2024-06-04 01:00:00",
+                                  "2024-06-04,3.0,3.0,3.0,abc,5,2024-06-05 01:00:00"]}.items():
+        os.makedirs(os.path.join(folder, f"ticker={ticker}"))
+        with open(os.path.join(folder, f"ticker={ticker}", "bars.csv"), "w") as f:
+            f.write("date,open,high,low,close,volume,landed_at\n" + "\n".join(rows) + "\n")
+    rows, quarantine = read_price_feed(spark, folder, fmt="csv", ticker_folders=True)
+    assert rows.columns == PRICE_FEED.fieldNames()
+    got = sorted((r.ticker, r.date.day, r.close) for r in rows.collect())
+    assert got == [("0007", 3, 1.5), ("0042", 3, 3.0), ("0042", 4, None)]
+    assert quarantine.count() == 0

@@ -19,17 +19,22 @@ def clean_price_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_price_feed(spark: SparkSession, path: str, fmt: str = "parquet",
-                    options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+                    options: dict[str, str] | None = None,
+                    ticker_folders: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read landed bars with the fixed feed schema; returns (rows, quarantine).
 
     CSV feeds are read in PERMISSIVE mode, so an unparseable number becomes null rather than failing the load.
+    With `ticker_folders`, files hold no ticker column and sit in `ticker=<t>/` folders; the ticker comes
+    from the folder name (partition discovery), as the price fetcher lays them out.
     """
-    reader = spark.read.schema(PRICE_FEED).format(fmt)
+    # With the folder layout, the declared string type of `ticker` keeps folder names such as 0042 intact.
+    reader = spark.read.schema(PRICE_FEED).format(fmt).option("basePath", path)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "PERMISSIVE")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return clean_price_feed(reader.load(path))
+    raw = reader.load(f"{path.rstrip('/')}/ticker=*" if ticker_folders else path)
+    return clean_price_feed(raw.select(*PRICE_FEED.fieldNames()))
 
 
 def parse_message_feed(payloads: DataFrame) -> DataFrame:
