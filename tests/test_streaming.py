@@ -172,3 +172,20 @@ def test_message_stream_restart_equals_single_run(spark):
     # Two payloads arrive together for id 3: the greater text counts last, and both apply.
     assert (got[3].status, got[3].board_code) == ("Deleted", "Q-Q-7")
     assert got[4].status is None and got[4].updated_date is None
+
+
+def test_message_stream_takes_in_placeholders_added_to_the_log(spark):
+    log = scratch() + "/messages.parquet"
+    spark.createDataFrame([(1, None, None, None, None, None, None)], MESSAGES).write.parquet(log)
+    symbols = symbols_df(spark, [(1, "A-1", "usotc", "a")])
+    landing, state, ckpt = scratch(), scratch(), scratch()
+    # Payload texts below are made up for the test.
+    land(spark, [(1, T(2024, 6, 1), '{"status": "Active"}')], PAYLOADS, landing)
+    messages = spark.read.schema(MESSAGES).parquet(log)
+    run_message_stream(spark, landing, messages, symbols, state, ckpt, log_path=log)
+    spark.createDataFrame([(2, None, None, None, None, None, None)], MESSAGES).write.mode("append").parquet(log)
+    land(spark, [(2, T(2024, 6, 2), '{"status": "Deleted"}'), (1, T(2024, 6, 2), '{"status": "Deleted"}')],
+         PAYLOADS, landing)
+    result, _ = run_message_stream(spark, landing, messages, symbols, state, ckpt, log_path=log)
+    got = {r.message_id: r.status for r in result.collect()}
+    assert got == {1: "Active", 2: "Deleted"}

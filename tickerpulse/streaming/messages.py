@@ -1,7 +1,8 @@
 """Fetched payloads applied to the message log as they arrive.
 
 State: `applied/batch=<id>` holds the typed payload rows each batch applied, `boards/batch=<id>` the
-boards it registered, and `pending/batch=<id>` the ids still pending after it. Batch n starts from the
+boards it registered, `pending/batch=<id>` the ids still pending after it, and `top/batch=<id>` the highest
+log id seen. Batch n starts from the
 pending ids left by batch n - 1 (the log's placeholders for the first batch), so its work grows with
 the batch and the pending queue, and a payload for a message filled before it arrived changes nothing.
 """
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.operators.boards import register_boards, unknown_codes
-from tickerpulse.operators.messages import arrival_patches, fold_patches, pending_messages, stream_patch_messages
+from tickerpulse.operators.messages import (arrival_patches, fold_patches, max_message_id, pending_messages,
+                                            placeholders, stream_patch_messages)
 from tickerpulse.plans.intake import AS_OF
-from tickerpulse.schemas import PAYLOADS, SYMBOLS, _schema
+from tickerpulse.schemas import MESSAGES, PAYLOADS, SYMBOLS, _schema
 from tickerpulse.streaming.common import batch_path, file_stream, read_batches, run_to_end
 
 PENDING = _schema("message_id bigint")
+TOP = _schema("max_id bigint")
 APPLIED = _schema(
     "message_id bigint, fetched_at timestamp_ntz, payload string, usable boolean, "
     "has_status boolean, v_status string, has_board_code boolean, v_board_code string, "
@@ -37,13 +40,32 @@ def message_stream_result(spark: SparkSession, messages: DataFrame, symbols: Dat
 
 def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFrame, symbols: DataFrame,
                        state_dir: str, checkpoint_location: str, as_of: dt.datetime = AS_OF,
-                       max_files_per_trigger: int = 1, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
-    """Process every landed payload file, oldest first; return the new (messages, symbols)."""
+                       max_files_per_trigger: int = 1, fmt: str = "parquet",
+                       log_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Process every landed payload file, oldest first; return the new (messages, symbols).
+
+    With `log_path` (the message log's Parquet folder), each batch also takes in placeholders appended to
+    the log since the batch before (ids above the highest id seen, a filter Parquet statistics can skip
+    on), and the result is built on the log as it then stands.
+    """
+    def current_log() -> DataFrame:
+        return spark.read.schema(MESSAGES).parquet(log_path) if log_path else messages
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            pending = pending_messages(messages)
+            log = current_log()
+            pending = pending_messages(log)
+            top = max_message_id(log)
         else:
             pending = spark.read.schema(PENDING).parquet(batch_path(state_dir, "pending", batch_id - 1))
+            top = spark.read.schema(TOP).parquet(batch_path(state_dir, "top", batch_id - 1))
+            if log_path:
+                seen = top.first()[0]  # one number per batch, so the filter below is pushed to the scan
+                log = current_log()
+                pending = pending.unionByName(pending_messages(log.where(F.col("message_id") > seen)))
+                top = max_message_id(log.where(F.col("message_id") > seen).unionByName(
+                    placeholders(top.select(F.col("max_id").alias("message_id")))))
+        top.write.mode("overwrite").parquet(batch_path(state_dir, "top", batch_id))
         applied = arrival_patches(pending, batch).select(*APPLIED.fieldNames())
         applied.write.mode("overwrite").parquet(batch_path(state_dir, "applied", batch_id))
         written = spark.read.schema(APPLIED).parquet(batch_path(state_dir, "applied", batch_id))
@@ -60,4 +82,4 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
 
     stream = file_stream(spark, landing_dir, PAYLOADS, fmt, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
-    return message_stream_result(spark, messages, symbols, state_dir, as_of)
+    return message_stream_result(spark, current_log(), symbols, state_dir, as_of)
