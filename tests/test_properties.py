@@ -127,3 +127,44 @@ def test_payload_fields_match_python_json(spark, payloads):
                           r.sentiment_subjectivity) for r in parse_message_feed(df).collect()}
     for i, t in enumerate(texts):
         assert got[i] == expected_fields(t), t
+
+
+SCORE = st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, 1.5, 2.0, 3.0, 5.0, 6.0]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(SCORE, SCORE, SCORE), min_size=1, max_size=20))
+def test_ramps_match_the_formula(spark, rows):
+    from tickerpulse.operators.labels import target_scores
+
+    def ramp(f, p, k):
+        if f is None or p is None:
+            return None
+        if f > k * p:
+            return 1.0
+        if f < p:
+            return 0.0
+        return None if p == 0 else (f - p) / ((k - 1) * p)
+
+    df = spark.createDataFrame([("t", dt.date(2024, 1, 1) + dt.timedelta(days=i), p, one, two)
+                                for i, (p, one, two) in enumerate(rows)],
+                               "ticker string, date date, ohlc double, one_wk_avg double, two_wk_avg double")
+    got = {r.date: (r.one_wk_ramp, r.two_wk_ramp, r.target) for r in target_scores(df).collect()}
+    for i, (p, one, two) in enumerate(rows):
+        a, b = ramp(one, p, 5), ramp(two, p, 3)
+        assert got[dt.date(2024, 1, 1) + dt.timedelta(days=i)] == (a, b, None if a is None or b is None else a + b / 2)
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet="ab-Z9é", min_size=1, max_size=4), min_size=1, max_size=40, unique=True),
+       st.integers(1, 5))
+def test_sorted_position_is_repeatable(spark, codes, partitions):
+    from pyspark.sql import functions as F
+
+    from tickerpulse.operators.windows import with_sorted_position
+
+    df = spark.createDataFrame([(c,) for c in codes], "board_code string")
+    first = {r.board_code: r.pos for r in with_sorted_position(df, [F.col("board_code")], "pos", partitions).collect()}
+    again = {r.board_code: r.pos for r in with_sorted_position(df.repartition(3), [F.col("board_code")], "pos").collect()}
+    in_order = sorted(codes, key=lambda c: c.encode("utf-8"))
+    assert first == again == {c: i + 1 for i, c in enumerate(in_order)}
