@@ -106,3 +106,20 @@ def test_csv_feed_in_ticker_folders(spark):
     got = sorted((r.ticker, r.date.day, r.close) for r in rows.collect())
     assert got == [("0007", 3, 1.5), ("0042", 3, 3.0), ("0042", 4, None)]
     assert quarantine.count() == 0
+
+
+def test_message_feed_from_json_lines(spark):
+    import json
+
+    from tickerpulse.sources.feeds import parse_message_feed, read_message_feed
+
+    folder = scratch()
+    # Payloads below are made up for the test; the second is cut off.
+    lines = [{"message_id": 7, "fetched_at": "2024-06-01 10:00:00", "payload": '{"status": "Active", "board_code": "Zed-Z-9"}'},
+             {"message_id": 8, "fetched_at": "2024-06-01 10:00:05", "payload": '{"status": "Act'}]
+    with open(os.path.join(folder, "payloads.json"), "w") as f:
+        f.write("\n".join(json.dumps(line) for line in lines) + "\n")
+    typed = {r.message_id: r for r in parse_message_feed(read_message_feed(spark, folder, fmt="json")).collect()}
+    assert (typed[7].parsed, typed[7].status, typed[7].board_code) == (True, "Active", "Zed-Z-9")
+    assert typed[7].fetched_at == dt.datetime(2024, 6, 1, 10)
+    assert typed[8].parsed is False and typed[8].status is None
