@@ -1,0 +1,121 @@
+"""Latent semantic vectors of text passages, by a randomised decomposition of their TF-IDF matrix.
+
+The matrix has a row for each passage and a column for each of FEATURES hash buckets of words. It exists only in
+parts, inside the tasks: they multiply it with a random matrix and add up what comes back, so that the driver gets one
+matrix of FEATURES rows, however many passages there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerpulse.llm.arrays import slices, word_hashes
+
+FEATURES, DIMENSIONS = 8192, 48
+#: Words in a passage.
+PASSAGE = 64
+#: Words whose vectors are held at a time; a multiple of PASSAGE.
+PART_WORDS = 4096 * PASSAGE
+
+
+@dataclass(frozen=True)
+class LatentSpace:
+    """What a word adds to a passage's vector, by the word's hash bucket."""
+
+    word_vectors: np.ndarray
+
+
+def buckets(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(FEATURES)).astype(np.int64)
+
+
+def _passages(bounds: np.ndarray) -> np.ndarray:
+    """Where a new passage begins: at the start of a text, and after every PASSAGE words in it."""
+    counts = np.diff(bounds)
+    within = np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
+    return np.flatnonzero(within % PASSAGE == 0)
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many passages each bucket occurs; the last row counts the passages."""
+    found = np.zeros(FEATURES + 1, np.int64)
+    for batch in batches:
+        texts = batch["text"]
+        for a, b in slices(texts):
+            words, bounds = word_hashes(texts.slice(a, b - a), folded=True)
+            starts = _passages(bounds)
+            passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
+            pairs = np.unique(passage * FEATURES + buckets(words))
+            found[:-1] += np.bincount(pairs % FEATURES, minlength=FEATURES)
+            found[-1] += len(starts)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(found)], ["feature", "n"])
+
+
+def _random_matrix() -> np.ndarray:
+    return np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
+
+
+def _add_products(total: np.ndarray, idf: np.ndarray, weighted: np.ndarray, feature: np.ndarray,
+                  bounds: np.ndarray) -> None:
+    starts = bounds[:-1]
+    squares = np.maximum(np.add.reduceat(idf[feature] ** 2, starts), 1e-9)
+    rows = np.add.reduceat(weighted[feature], starts, axis=0) / squares[:, None]
+    order = np.argsort(feature.astype(np.uint16), kind="stable")
+    passage = np.repeat(np.arange(len(starts)), np.diff(bounds))[order]
+    first = np.flatnonzero(np.append(True, np.diff(feature[order]) != 0))
+    total[feature[order][first]] += np.add.reduceat(rows[passage], first, axis=0)
+
+
+def _products(idf: np.ndarray):
+    """Each task's part of A' A R, for the TF-IDF matrix A with rows of length 1 and the random matrix R."""
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weighted = _random_matrix() * idf[:, None]
+        total = np.zeros((FEATURES, DIMENSIONS), np.float32)
+        for batch in batches:
+            texts = batch["text"]
+            for a, b in slices(texts):
+                words, bounds = word_hashes(texts.slice(a, b - a), folded=True)
+                starts = _passages(bounds)
+                for first in range(0, len(starts), PART_WORDS // PASSAGE):
+                    part = np.append(starts, len(words))[first:first + PART_WORDS // PASSAGE + 1]
+                    _add_products(total, idf, weighted, buckets(words[part[0]:part[-1]]), part - part[0])
+        total *= idf[:, None]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), *[pa.array(c) for c in total.T.astype(np.float64)]],
+                                         ["feature", *[f"c{k}" for k in range(DIMENSIONS)]])
+    return multiply
+
+
+def fit_latent_space(documents: DataFrame, text_col: str = "text") -> LatentSpace:
+    """Decomposes the TF-IDF matrix of all passages of all documents; two passes over the texts.
+
+    The directions are scaled to equal spread, so that what every passage has in common, such as its language, does
+    not outweigh what sets it apart. Null and empty texts have no passage.
+    """
+    texts = documents.select(F.col(text_col).alias("text"))
+    counted = {r.feature: r.n for r in texts.mapInArrow(_frequencies, "feature long, n long")
+               .groupBy("feature").agg(F.sum("n").alias("n")).collect()}
+    n = np.array([counted.get(k, 0) for k in range(FEATURES + 1)], np.float64)
+    idf = np.log((1 + n[-1]) / (1 + n[:-1])).astype(np.float32)
+    columns = [f"c{k}" for k in range(DIMENSIONS)]
+    schema = "feature long, " + ", ".join(f"{c} double" for c in columns)
+    sums = (texts.mapInArrow(_products(idf), schema).groupBy("feature")
+            .agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
+    product = np.zeros((FEATURES, DIMENSIONS))
+    product[sums["feature"].to_numpy(np.int64)] = sums[columns].to_numpy()
+    # Nystrom's formula gives the singular vectors and values of A from A' A R alone.
+    random = _random_matrix().astype(np.float64)
+    core = random.T @ product
+    values, vectors = np.linalg.eigh((core + core.T) / 2)
+    good = values > max(values.max(), 0) * 1e-6 if len(values) else values > 0
+    root = product @ (vectors[:, good] / np.sqrt(values[good]))
+    left, spread, _ = np.linalg.svd(root, full_matrices=False)
+    used = spread > (spread.max() if len(spread) else 0) * 1e-6
+    word_vectors = np.zeros((FEATURES, DIMENSIONS), np.float32)
+    word_vectors[:, :used.sum()] = idf[:, None] * left[:, used] / spread[used]
+    return LatentSpace(word_vectors)
