@@ -28,7 +28,7 @@ class Thresholds:
 
     cosine: float = 0.5
     copied: float = 0.8
-    paraphrased: float = 0.55
+    paraphrased: float = 0.65
     answered: float = 0.75
 
 
@@ -65,6 +65,7 @@ class Benchmark:
         self.sorted_words = [np.unique(np.array(w, np.uint64)) for w in self.words]
         self.vectors = np.array([space.word_vectors[buckets(words[a:b])].sum(0)
                                  for a, b in zip(bounds[:-1], bounds[1:], strict=True)], np.float32)
+        self.vectors = self.vectors.reshape(len(items), -1) if items else np.zeros((0, 1), np.float32)
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-9)
         lengths = np.array([len(w) for w in self.words])
         size = np.ceil(8 * 2 ** (np.ceil(2 * np.log2(np.maximum(lengths, 1) / 8)) / 2)).astype(int)

@@ -112,7 +112,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, text_col: str = "text",
     labelled = (labels.where(F.col(label_col).isin(0, 1) & F.col(key_col).isNotNull())
                 .groupBy(F.col(key_col).alias("key")).agg(F.min(label_col).alias("label")))
     chosen = sample_per_class(labelled, "label", "key", rows_per_label)
-    texts = (documents.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(chosen, "key")
+    # The sample has about twice rows_per_label rows, so it is sent to the texts, not the texts to it.
+    texts = (documents.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "key")
              .groupBy("key", "label").agg(F.min("text").alias("text")))
 
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

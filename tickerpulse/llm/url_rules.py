@@ -77,8 +77,8 @@ def judged_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
     """Returns (key, host, path, rule, verdict) for every page.
 
     links: (a, b), addresses tied by redirects or canonical links, as plain_address gives them. A page's own longest
-    rule decides. Without one, a page follows the URLs it is tied to: allowed if any of them is, else blocked if any
-    of them is, else allowed. Pages with a null URL or one without :// have no ties and no rule, and are allowed.
+    rule decides. Without one, a page follows the addresses it is tied to, whether they are pages of the table or not:
+    allowed if any of them is, else blocked if any of them is, else allowed. Pages with a null URL or one without :// have no ties and no rule, and are allowed.
     """
     url = F.col(url_col)
     judged = (pages.select(F.col(key_col).alias("key"), host_of(url).alias("host"), path_of(url).alias("path"),
@@ -86,12 +86,16 @@ def judged_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
               .withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)))
     if links is None:
         ties = judged.select("key", "host", "path", "own", F.col("address").alias("tie"))
+        ruled = ties.select("tie", "own")
     else:
         components = connected_components(links)
         ties = (judged.join(components, judged["address"] == components["node"], "left")
                 .select("key", "host", "path", "own", F.coalesce("component", "address").alias("tie")))
+        linked = F.concat(F.lit("http://"), F.col("node"), F.when(F.contains("node", F.lit("/")), F.lit("")).otherwise(F.lit("/")))
+        ruled = ties.select("tie", "own").unionAll(components.select(
+            F.col("component").alias("tie"), matching_rule(host_of(linked), path_of(linked), rules).alias("own")))
     # One row for each group of addresses that has a rule; the verdicts are reduced before they are dealt out.
-    spread = (ties.where("own is not null and tie is not null").groupBy("tie")
+    spread = (ruled.where("own is not null and tie is not null").groupBy("tie")
               .agg(F.min("own.verdict").alias("spread")))  # allow sorts before block
     return (ties.join(spread, "tie", "left")
             .select(F.col("key").alias(key_col), "host", "path", F.col("own.name").alias("rule"),
