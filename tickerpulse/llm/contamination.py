@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tickerpulse.llm.arrays import slices, word_hashes
 from tickerpulse.llm.semantic import PART_WORDS, LatentSpace, buckets, fit_latent_space
 
+#: Hash values in which an item's words are looked up before they are compared.
+WORD_BITS = 1024
 MATCHES = "array<struct<item: long, share: double, first_word: long>>"
 
 
@@ -26,7 +28,7 @@ class Thresholds:
     """cosine: of a window and an item, for the search. copied: share of an item's words, in order, that proves a copy.
     paraphrased: share that is enough when the answer is given too, which means `answered` of its words in order."""
 
-    cosine: float = 0.5
+    cosine: float = 0.55
     copied: float = 0.8
     paraphrased: float = 0.65
     answered: float = 0.75
@@ -67,7 +69,9 @@ class Benchmark:
                                  for a, b in zip(bounds[:-1], bounds[1:], strict=True)], np.float32)
         self.vectors = self.vectors.reshape(len(items), -1) if items else np.zeros((0, 1), np.float32)
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-9)
-        lengths = np.array([len(w) for w in self.words])
+        self.lengths = lengths = np.array([len(w) for w in self.words], np.int64)
+        self.has_word = np.zeros((len(items), WORD_BITS), bool)
+        self.has_word[np.repeat(np.arange(len(items)), np.diff(bounds)), buckets(words) % WORD_BITS] = True
         size = np.ceil(8 * 2 ** (np.ceil(2 * np.log2(np.maximum(lengths, 1) / 8)) / 2)).astype(int)
         self.by_window = {int(s): np.flatnonzero((size == s) & (lengths > 0)) for s in np.unique(size)}
 
@@ -91,8 +95,9 @@ def _search(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, words:
     found: list[dict[int, tuple]] = [{} for _ in range(len(bounds) - 1)]
     if not len(words):
         return found
-    total = np.zeros((len(words) + 1, space.word_vectors.shape[1]), np.float64)
-    np.cumsum(space.word_vectors[buckets(words)], axis=0, out=total[1:])
+    feature = buckets(words)
+    total = np.zeros((len(words) + 1, space.word_vectors.shape[1]), np.float32)
+    np.cumsum(space.word_vectors[feature], axis=0, out=total[1:])
     counts = np.diff(bounds)
     for size, items in benchmark.by_window.items():
         step = max(1, size // 4)
@@ -100,21 +105,34 @@ def _search(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, words:
         row = np.repeat(np.arange(len(found)), n)
         start = bounds[:-1][row] + (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)) * step
         stop = np.minimum(start + size, bounds[1:][row])
-        vectors = (total[stop] - total[start]).astype(np.float32)
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-        for first in range(0, len(vectors), 20_000):
-            near = np.argwhere(vectors[first:first + 20_000] @ benchmark.vectors[items].T >= limits.cosine)
-            for window, item in near.tolist():
-                window, item = window + first, int(items[item])
-                low = max(int(start[window]) - step, int(bounds[row[window]]))
-                high = min(int(stop[window]) + step, int(bounds[row[window] + 1]))
-                share, answered = _compare(benchmark, item, words[low:high], limits)
+        for first in range(0, len(row), 20_000):
+            part = slice(first, first + 20_000)
+            vectors = total[stop[part]] - total[start[part]]
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+            window, item = np.nonzero(vectors @ benchmark.vectors[items].T >= limits.cosine)
+            window, item = window + first, items[item]
+            low = np.maximum(start[window] - step // 2 - 1, bounds[row[window]])
+            high = np.minimum(stop[window] + step // 2 + 1, bounds[row[window] + 1])
+            likely = _shared_words(benchmark, item, feature, low, high) >= limits.paraphrased * benchmark.lengths[item]
+            for at, k, a, b in zip(row[window][likely].tolist(), item[likely].tolist(), low[likely].tolist(),
+                                   high[likely].tolist(), strict=True):
+                share, answered = _compare(benchmark, k, words[a:b], limits)
                 if share >= limits.copied or share >= limits.paraphrased and answered:
-                    here = found[row[window]]
-                    here[item] = max(here.get(item, (0.0, 0)), (share, int(bounds[row[window]]) - low))
+                    found[at][k] = max(found[at].get(k, (0.0, 0)), (share, int(bounds[at]) - a))
     return found
 
 
+def _shared_words(benchmark: Benchmark, item: np.ndarray, feature: np.ndarray, low: np.ndarray,
+                  high: np.ndarray) -> np.ndarray:
+    """For each item and window at least the number of the window's words that the item has, for all pairs at once."""
+    sizes = high - low
+    if not len(sizes):
+        return sizes
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(first - low, sizes)
+    return np.add.reduceat(benchmark.has_word[np.repeat(item, sizes), feature[place] % WORD_BITS], first, dtype=np.int64)
+
+
 def _compare(benchmark: Benchmark, item: int, words: np.ndarray, limits: Thresholds) -> tuple[float, bool]:
     own = benchmark.sorted_words[item]
     place = np.minimum(np.searchsorted(own, words), len(own) - 1)
