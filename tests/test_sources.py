@@ -55,6 +55,7 @@ def test_table_store_copies_on_first_append_elsewhere(spark):
     extra = spark.createDataFrame([(dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 2, "a", dt.datetime(2024, 1, 9))], PRICE_FEED)
     after = store.append("price_feed", extra)
     assert sorted(r.volume for r in after.collect()) == [1, 2]
+    after = store.publish("price_feed")
     assert_same_rows(spark_rows(TableStore(spark, target).read("price_feed")), spark_rows(after), "target table")
     assert TableStore(spark, source).read("price_feed").count() == 1
 
@@ -123,3 +124,48 @@ def test_message_feed_from_json_lines(spark):
     assert (typed[7].parsed, typed[7].status, typed[7].board_code) == (True, "Active", "Zed-Z-9")
     assert typed[7].fetched_at == dt.datetime(2024, 6, 1, 10)
     assert typed[8].parsed is False and typed[8].status is None
+
+
+def test_jobs_update_the_folder_they_read(spark):
+    from tests.conftest import data_root
+    from tickerpulse.jobs.prices import update_price_history
+    from tickerpulse.jobs.refresh import end_to_end_refresh
+
+    import shutil
+
+    for spelling in ("{}", "file:{}", "{}/"):
+        root = f"{scratch()}/tables"
+        shutil.copytree(f"{data_root()}/sf0.001", root)
+        before = spark.read.parquet(f"{root}/price_history.parquet").count()
+        assert update_price_history(spark, root, spelling.format(root)).count() > before
+        again = update_price_history(spark, root, spelling.format(root)).count()
+        assert spark.read.parquet(f"{root}/price_history.parquet").count() == again
+    assert end_to_end_refresh(spark, root, root).count() > 0
+
+
+def test_failed_write_leaves_the_old_table(spark):
+    import pytest
+
+    root = scratch()
+    spark.range(5).write.parquet(f"{root}/numbers.parquet")
+    store = TableStore(spark, root, root)
+    with pytest.raises(Exception):
+        store.publish("numbers", store.read("numbers").selectExpr("raise_error('made up for the test') as id"))
+    assert TableStore(spark, root).read("numbers").count() == 5
+    assert store.publish("numbers", store.read("numbers").where("id < 2")).count() == 2
+
+
+def test_payload_is_exactly_one_object(spark):
+    from pyspark.sql import functions as F
+    from tickerpulse.functions.payloads import parse_payload
+
+    # Made-up payloads: whole ones, then two values, trailing junk and a cut-off one.
+    texts = {'{"status":"a"}\n': True, ' {"status":"a"} ': True, '{"a":1} {"b":2}': False, '{"a":1} junk}': False,
+             '{"a":1},{"b":2}': False, '{"a":1': False, '[1]': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.o for r in rows.select("t", parse_payload(F.col("t")).is_object.alias("o")).collect()} == texts
+    values = [("NaN", None), ("0.5f", None), ("0.5", 0.5), ("-1e-1", -0.1)]
+    rows = spark.createDataFrame([('{"sentiment_polarity":"%s","message_date":"2024-01-01 00:00:00\\n"}' % v,) for v, _ in values], "t string")
+    parsed = parse_payload(F.col("t"))
+    got = rows.select(parsed.values["sentiment_polarity"].alias("p"), parsed.values["message_date"].alias("d")).collect()
+    assert [(r.p, r.d) for r in got] == [(want, None) for _, want in values]

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 MESSAGE_FIELDS = ["status", "board_code", "message_date", "sentiment_polarity", "sentiment_subjectivity"]
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+#: Plain decimal text; NaN, infinities and type suffixes are no numbers here.
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 @dataclass
@@ -33,9 +35,11 @@ def _field(v: Column, key: str) -> Column:
 
 def parse_payload(text: Column) -> ParsedPayload:
     v = F.try_parse_json(text)
-    # The parser stops after the first value, so text trailing the object is ruled out separately.
-    ends_object = F.rtrim(text).endswith("}")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & ends_object, F.lit(False))
+    # The parser stops after the first value. A mark after the text shows that it held one whole value and no more.
+    mark = F.md5(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    one_value = (F.try_variant_get(whole, "$[1]", "string") == mark) & F.variant_get(whole, "$[2]", "variant").isNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & one_value, F.lit(False))
     keys = F.when(is_object, F.array_sort(F.json_object_keys(text)))
     has, values = {}, {}
     for key in MESSAGE_FIELDS:
@@ -48,7 +52,7 @@ def parse_payload(text: Column) -> ParsedPayload:
         elif key == "message_date":
             values[key] = F.when(as_text.rlike(_DATE_TEXT), as_text.try_cast("timestamp_ntz"))
         else:
-            values[key] = (F.when(kind == "STRING", as_text.try_cast("double"))
+            values[key] = (F.when(as_text.rlike(_NUMBER_TEXT), as_text.try_cast("double"))
                            .when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(raw, "$", "double")))
         values[key] = F.when(is_object, values[key])
     usable = is_object & F.greatest(*[has[k] for k in MESSAGE_FIELDS])

@@ -16,7 +16,7 @@ def _inputs(store: TableStore):
 def build_board_date(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Rebuild the board_date table (features, label, idx), replacing its earlier contents."""
     store = TableStore(spark, root, target_root)
-    return store.replace("board_date", features.build_board_date(*_inputs(store)))
+    return store.publish("board_date", features.build_board_date(*_inputs(store)))
 
 
 def board_view(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +67,7 @@ def build_model_data(spark: SparkSession, root: str, target_root: str | None = N
     """Rebuild board_date, then the flagged model_data table from it; both replace earlier contents."""
     store = TableStore(spark, root, target_root)
     board_date = store.replace("board_date", features.build_board_date(*_inputs(store)))
-    return store.replace("model_data", training.build_model_data(board_date))
+    return store.publish("model_data", training.build_model_data(board_date))
 
 
 def _board_date(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +90,16 @@ def strict_test_flags(spark: SparkSession, root: str) -> DataFrame:
 def block_sample_split(spark: SparkSession, root: str) -> DataFrame:
     keys = _board_date(spark, root).where("target IS NOT NULL").select("ticker", "date")
     return splits.with_block_sample(keys)
+
+
+def board_activity_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each board's share of its ticker's daily posts."""
+    store = TableStore(spark, root)
+    return activity.board_activity_share(store.read("messages"), store.read("symbols"))
+
+
+def message_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, sentiment and the price move that followed, by ticker and hour of day."""
+    store = TableStore(spark, root)
+    return activity.activity_by_hour(store.read("messages"), store.read("symbols"),
+                                     features.stored_bars(store.read("price_history")))

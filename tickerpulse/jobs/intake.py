@@ -27,7 +27,7 @@ def advance_frontier(spark: SparkSession, root: str, target_root: str | None = N
     store = TableStore(spark, root, target_root)
     parameters = store.read("parameters")
     frontier = msg.advance_frontier(store.read("probes"), msg.parameter_value(parameters, msg.FRONTIER_PARAMETER))
-    written = store.replace("parameters", msg.set_parameter(parameters, msg.FRONTIER_PARAMETER, frontier.scalar(),
+    written = store.publish("parameters", msg.set_parameter(parameters, msg.FRONTIER_PARAMETER, frontier.scalar(),
                                                             "value_int"))
     return written.where(F.col("name") == F.lit(msg.FRONTIER_PARAMETER)).select(F.col("value_int").alias("frontier"))
 
@@ -46,7 +46,8 @@ def extend_message_log(spark: SparkSession, root: str, target_root: str | None =
     checkpoint_dir(spark)
     added = added.checkpoint(eager=True)
     store.replace("parameters", parameters)
-    return store.append("messages", added)
+    store.append("messages", added)
+    return store.publish("messages")
 
 
 def catch_up_message_log(spark: SparkSession, root: str, target_root: str | None = None,
@@ -77,14 +78,14 @@ def catch_up_message_log(spark: SparkSession, root: str, target_root: str | None
         runs += 1
         if count == 0 and after == before:
             break
-    return store.read("messages")
+    return store.publish("messages")
 
 
 def load_message_feed(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Typed payload rows; payloads that are not JSON objects are also written to payload_quarantine."""
     store = TableStore(spark, root, target_root)
     payloads = store.read("payloads")
-    store.replace("payload_quarantine", payloads.where(~parse_payload(F.col("payload")).is_object))
+    store.publish("payload_quarantine", payloads.where(~parse_payload(F.col("payload")).is_object))
     return parse_message_feed(payloads)
 
 
@@ -106,7 +107,7 @@ def ingest_messages(spark: SparkSession, root: str, target_root: str | None = No
     applied = msg.applied_payloads(messages, store.read("payloads")).checkpoint(eager=True)
     new_messages, new_symbols = intake.apply_intake(messages, applied, store.read("symbols"))
     store.replace("symbols", new_symbols)
-    return store.replace("messages", new_messages)
+    return store.publish("messages", new_messages)
 
 
 def unknown_boards(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +120,7 @@ def register_boards(spark: SparkSession, root: str, target_root: str | None = No
     store = TableStore(spark, root, target_root)
     symbols = store.read("symbols")
     new_codes = boards.unknown_boards(store.read("payloads"), symbols).select("board_code")
-    return store.replace("symbols", boards.register_boards(symbols, new_codes, intake.AS_OF))
+    return store.publish("symbols", boards.register_boards(symbols, new_codes, intake.AS_OF))
 
 
 def parse_board_codes(spark: SparkSession, root: str) -> DataFrame:

@@ -21,12 +21,12 @@ def update_price_history(spark: SparkSession, root: str, target_root: str | None
         store.read("price_history"), feed, store.read("symbols"), store.read("price_failures"),
         store.read("parameters"))
     store.replace("symbols", symbols)
-    return store.replace("price_history", history)
+    return store.publish("price_history", history)
 
 
 def rebuild_price_metrics(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     store = TableStore(spark, root, target_root)
-    return store.replace("price_history", prices.rebuild_price_metrics(store.read("price_history")))
+    return store.publish("price_history", prices.rebuild_price_metrics(store.read("price_history")))
 
 
 def forward_price_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -60,21 +60,21 @@ def metric_scope(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_metrics(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     store = TableStore(spark, root, target_root)
-    return store.replace("price_history", metrics.apply_metrics(store.read("price_history")))
+    return store.publish("price_history", metrics.apply_metrics(store.read("price_history")))
 
 
 def set_parameter(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Store the recompute cutoff as `ticker_recent_date`; writes parameters."""
     store = TableStore(spark, root, target_root)
     new = metrics.set_cutoff_parameter(store.read("parameters"), store.read("price_history"))
-    return store.replace("parameters", new)
+    return store.publish("parameters", new)
 
 
 def load_price_feed(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """Landed bars read with the fixed schema; rows without date or ticker go to price_feed_quarantine."""
     store = TableStore(spark, root, target_root)
     rows, quarantine = clean_price_feed(store.read("price_feed"))
-    store.replace("price_feed_quarantine", quarantine)
+    store.publish("price_feed_quarantine", quarantine)
     return rows
 
 
@@ -108,7 +108,7 @@ def ticker_universe(spark: SparkSession, root: str) -> DataFrame:
 def shard_universe(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     """The load universe with its shard; written partitioned by shard as price_universe."""
     store = TableStore(spark, root, target_root)
-    written = store.replace("price_universe", boards.shard_universe(store.read("symbols")), partition_by=["shard"])
+    written = store.publish("price_universe", boards.shard_universe(store.read("symbols")), partition_by=["shard"])
     return written.select("ticker", "symbol_id", F.col("shard").cast("int").alias("shard"))
 
 
@@ -118,4 +118,4 @@ def last_loaded_date(spark: SparkSession, root: str) -> DataFrame:
 
 def flag_price_failures(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
     store = TableStore(spark, root, target_root)
-    return store.replace("symbols", boards.flag_price_failures(store.read("symbols"), store.read("price_failures")))
+    return store.publish("symbols", boards.flag_price_failures(store.read("symbols"), store.read("price_failures")))

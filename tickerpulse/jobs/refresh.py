@@ -19,11 +19,10 @@ def _prices_then_model(store: TableStore) -> DataFrame:
     history, symbols = prices.update_price_history(
         store.read("price_history"), feed, store.read("symbols"), store.read("price_failures"),
         store.read("parameters"))
-    # The new history's plan reads the current symbols, so it is written before symbols is replaced.
     history = store.replace("price_history", history)
     symbols = store.replace("symbols", symbols)
     board_date = store.replace("board_date", features.build_board_date(store.read("messages"), symbols, history))
-    return store.replace("model_data", training.build_model_data(board_date))
+    return store.publish("model_data", training.build_model_data(board_date))
 
 
 def daily_model_refresh(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:

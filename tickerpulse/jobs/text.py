@@ -17,4 +17,4 @@ def backfill_sentiment(spark: SparkSession, root: str, target_root: str | None =
     """Fill missing sentiment of active messages from their text; writes messages."""
     store = TableStore(spark, root, target_root)
     new = text.backfill_sentiment(store.read("messages"), store.read("message_texts"), store.read("lexicon"))
-    return store.replace("messages", new)
+    return store.publish("messages", new)

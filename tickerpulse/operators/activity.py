@@ -82,3 +82,49 @@ def daily_sentiment(messages: DataFrame, symbols: DataFrame, exchange: str = OTC
         F.try_divide(F.col("_subj_sum"), F.col("_subj_n")).alias("sentiment_subjectivity"),
         F.col("posts").cast("bigint").alias("posts"))
     return with_daily_rank(daily)
+
+
+def board_activity_share(messages: DataFrame, symbols: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:
+    """Each board's share of its ticker's posts on a day, to spot a ticker that one board drives.
+
+    Counts posts as `daily_sentiment` does. ticker_boards is the number of boards listed for the ticker, with or
+    without posts; where it is 1, a share of 1 says little.
+    """
+    listed = listed_boards(symbols, exchange, with_ticker=True)
+    boards = listed.groupBy("ticker").agg(F.countDistinct("board_code").alias("ticker_boards"))
+    own = board_day_activity(messages).select("board_code", "date", "posts").join(listed, "board_code")
+    # A ticker has a handful of boards, so its days are small partitions.
+    day = Window.partitionBy("ticker", "date")
+    return (own.withColumn("ticker_posts", F.sum("posts").over(day)).join(boards, "ticker")
+            .select("ticker", "date", "board_code", "posts", "ticker_posts",
+                    (F.col("posts") / F.col("ticker_posts")).alias("share"), "ticker_boards"))
+
+
+def activity_by_hour(messages: DataFrame, symbols: DataFrame, bars: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:
+    """Posts and mean sentiment by ticker and hour of day, with the mean price move from the posts' day to the next bar.
+
+    bars: one row per ticker and date. A post's move compares the first bar after its date with the latest one up to
+    it, by mean price; bars without a positive price are skipped. Posts without both have no move.
+    """
+    msgs = distinct_messages(
+        messages.where(F.col("board_code").isNotNull() & F.col("message_date").isNotNull()),
+        ["message_id", "board_code", "message_date", "sentiment_polarity", "sentiment_subjectivity"])
+    sums = {name: agg(f"{source}").alias(name) for name, agg, source in [
+        ("pol", F.sum, "sentiment_polarity"), ("pol_n", F.count, "sentiment_polarity"),
+        ("subj", F.sum, "sentiment_subjectivity"), ("subj_n", F.count, "sentiment_subjectivity")]}
+    per_board = (msgs.groupBy("board_code", calendar_day(F.col("message_date")).alias("date"),
+                              F.hour("message_date").alias("hour")).agg(F.count(F.lit(1)).alias("posts"), *sums.values()))
+    posts = (per_board.join(listed_boards(symbols, exchange, with_ticker=True), "board_code")
+             .groupBy("ticker", "date", "hour").agg(*[F.sum(c).alias(c) for c in ["posts", *sums]]))
+    in_order = Window.partitionBy("ticker").orderBy("date")
+    priced = (bars.where("ohlc > 0 and not isnan(ohlc)")
+              .select("ticker", "date", (F.lead("ohlc").over(in_order) / F.col("ohlc") - 1).alias("move"))
+              .select("ticker", "date", F.struct("move").alias("bar")))
+    moves = (posts.select("ticker", "date").distinct().join(priced, ["ticker", "date"], "full")
+             .select("ticker", "date", F.last("bar", ignorenulls=True).over(in_order)["move"].alias("move")))
+    moved = F.when(F.col("move").isNotNull(), F.col("posts"))
+    return (posts.join(moves, ["ticker", "date"]).groupBy("ticker", "hour").agg(
+        F.sum("posts").alias("posts"), F.try_divide(F.sum("pol"), F.sum("pol_n")).alias("sentiment_polarity"),
+        F.try_divide(F.sum("subj"), F.sum("subj_n")).alias("sentiment_subjectivity"),
+        F.coalesce(F.sum(moved), F.lit(0)).cast("bigint").alias("moves"),
+        F.try_divide(F.sum(F.col("move") * F.col("posts")), F.sum(moved)).alias("next_move")))

@@ -13,8 +13,9 @@ from tickerpulse.operators.activity import distinct_messages
 
 # Tokens are maximal runs of Unicode letters; digits, apostrophes, punctuation, emoji and spaces separate them.
 TOKEN_PATTERN = r"\p{L}+"
-# Text holding combining marks may be in decomposed form; only such text is normalised (to NFC) in Python.
-COMBINING_MARK = r"\p{M}"
+# Characters that NFC can change: marks, conjoining Hangul letters, and what Unicode replaces by another character.
+# They all lie outside ASCII and the letters of Latin-1 and Latin Extended-A; only text with others is normalised.
+MAY_CHANGE = r"[^\x00-\x{17F}]"
 
 
 @F.pandas_udf(StringType())
@@ -24,7 +25,7 @@ def _nfc(text: pd.Series) -> pd.Series:
 
 def nfc_texts(texts: DataFrame) -> DataFrame:
     """`text` in Unicode NFC, so a decomposed accent still forms one letter run with its base letter."""
-    marked = F.col("text").rlike(COMBINING_MARK)
+    marked = F.col("text").rlike(MAY_CHANGE)
     decomposed = texts.where(marked).withColumn("text", _nfc(F.col("text")))
     return texts.where(~marked | F.col("text").isNull()).unionByName(decomposed)
 
@@ -36,14 +37,14 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
     The text table is shuffled once, by message_id, to drop repeated rows. Tokens are exploded in place
     (a text without tokens keeps one null token) and left-joined to the lexicon, which is a fixed-size
-    word list and therefore broadcast; the means are aggregated on the same partitioning.
+    word list that Spark broadcasts by its size; the means are aggregated on the same partitioning.
     """
     distinct = nfc_texts(texts.select("message_id", "text")).repartition("message_id").distinct()
     tokens = distinct.select(
         "message_id",
         F.explode_outer(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
                                     lambda t: F.lower(t))).alias("word"))
-    words = F.broadcast(lexicon.select("word", "polarity", "subjectivity"))
+    words = lexicon.select("word", "polarity", "subjectivity")
     return (tokens.join(words, "word", "left")
             .groupBy("message_id")
             .agg(F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("polarity"),

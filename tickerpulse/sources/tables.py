@@ -8,9 +8,10 @@ Plain Parquet has no in-place UPDATE, so a job computes the new state of a table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerpulse.schemas import TABLES
-from tickerpulse.session import checkpoint_dir, warehouse_dir
+from tickerpulse.session import fresh_subdir, warehouse_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,42 +29,76 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class TableStore:
     """Reads tables from `source_root`; writes new table states under `target_root`.
 
-    After a table is written in this run, later reads of it return the written state. The target root
-    defaults to the session's warehouse folder. When a write would replace files the same plan reads,
-    the new state is first checkpointed to the cluster's checkpoint folder, cutting the lineage.
+    New states go to a folder of their own first, and later reads in this run return them. `publish` puts all of
+    them in place once every one is complete, so a run that fails halfway leaves the old tables as they were, and a
+    run may update the folder it reads. Replaced states move to `<target_root>/_previous`; nothing is deleted.
+    Without a target root, every run writes to a new folder under the session's warehouse.
     """
 
     def __init__(self, spark: SparkSession, source_root: str, target_root: str | None = None):
         self.spark = spark
         self.source_root = source_root.rstrip("/")
-        self.target_root = (target_root or warehouse_dir(spark)).rstrip("/")
-        self._written: set[str] = set()
+        self.target_root = (target_root or fresh_subdir(warehouse_dir(spark), "run")).rstrip("/")
+        self._staged: dict[str, str] = {}
+        self._published: set[str] = set()
+        self._schemas: dict[str, StructType] = {}
 
-    def _root_for(self, name: str) -> str:
-        return self.target_root if name in self._written else self.source_root
+    def _path(self, location: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(location)
 
-    def _target_is_input(self, name: str) -> bool:
-        return name in self._written or self.source_root == self.target_root
+    def _files(self, location: str):
+        return self._path(location).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _target_is_source(self) -> bool:
+        """Whether both roots are one folder, however they are written."""
+        full = [self._files(root).makeQualified(self._path(root)).toString() for root in (self.source_root, self.target_root)]
+        return full[0] == full[1]
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self._root_for(name), name)
+        if name not in self._staged:
+            root = self.target_root if name in self._published else self.source_root
+            location = table_path(root, name)
+        else:
+            location = self._staged[name]
+        schema = TABLES.get(name) or self._schemas.get(name)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(location)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write `df` as the whole new state of `name` and return the written table."""
-        if self._target_is_input(name):
-            checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        writer = df.write.mode("overwrite")
+        """Write `df` as the whole new state of `name`, to be published later, and return what was written."""
+        location = table_path(fresh_subdir(f"{self.target_root}/_new", "state"), name)
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(table_path(self.target_root, name))
-        self._written.add(name)
+        writer.parquet(location)
+        self._staged[name], self._schemas[name] = location, df.schema
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to `name` and return the whole table after the append."""
-        if self._target_is_input(name):
-            rows.write.mode("append").parquet(table_path(self.target_root, name))
-            self._written.add(name)
+        """Add `rows` to `name` and return the whole table after the append.
+
+        Where the target already holds the table that is read, only the new rows are written, at once.
+        """
+        if name in self._staged or name in self._published or self._target_is_source():
+            rows.write.mode("append").parquet(self._staged.get(name) or table_path(self.target_root, name))
             return self.read(name)
         return self.replace(name, self.read(name).unionByName(rows))
+
+    def publish(self, name: str, df: DataFrame | None = None, partition_by: list[str] | None = None) -> DataFrame:
+        """Put all new states in place, `df` as that of `name` among them, and return the table `name`."""
+        if df is not None:
+            self.replace(name, df, partition_by)
+        previous = fresh_subdir(f"{self.target_root}/_previous", "state")
+        for table, location in self._staged.items():
+            files, place = self._files(location), self._path(table_path(self.target_root, table))
+            if files.exists(place):
+                files.mkdirs(self._path(previous))
+                self._move(files, place, self._path(table_path(previous, table)))
+            self._move(files, self._path(location), place)
+            self._published.add(table)
+        self._staged.clear()
+        return self.read(name)
+
+    @staticmethod
+    def _move(files, old, new) -> None:
+        if not files.rename(old, new):
+            raise OSError(f"could not move {old.toString()} to {new.toString()}")
