@@ -50,9 +50,11 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in slices(texts):
             words, bounds = word_hashes(texts.slice(a, b - a), folded=True)
             starts = _passages(bounds)
-            passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
-            pairs = np.unique(passage * FEATURES + buckets(words))
-            found[:-1] += np.bincount(pairs % FEATURES, minlength=FEATURES)
+            for first in range(0, len(starts), PART_WORDS // PASSAGE):
+                part = np.append(starts, len(words))[first:first + PART_WORDS // PASSAGE + 1]
+                occurs = np.zeros((len(part) - 1, FEATURES), bool)
+                occurs[np.repeat(np.arange(len(part) - 1), np.diff(part)), buckets(words[part[0]:part[-1]])] = True
+                found[:-1] += np.count_nonzero(occurs, axis=0)
             found[-1] += len(starts)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(found)], ["feature", "n"])
 
