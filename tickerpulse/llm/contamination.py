@@ -96,8 +96,12 @@ def _search(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, words:
     if not len(words):
         return found
     feature = buckets(words)
-    total = np.zeros((len(words) + 1, space.word_vectors.shape[1]), np.float32)
-    np.cumsum(space.word_vectors[feature], axis=0, out=total[1:])
+    # One row per dimension: sums along a row are several times as fast as sums down a column.
+    total = np.zeros((space.word_vectors.shape[1], len(words) + 1), np.float32)
+    for sums, column in zip(total, np.ascontiguousarray(space.word_vectors.T), strict=True):
+        np.cumsum(column[feature], out=sums[1:])
+    total = np.ascontiguousarray(total.T)
+    bit = feature % WORD_BITS
     counts = np.diff(bounds)
     for size, items in benchmark.by_window.items():
         step = max(1, size // 4)
@@ -113,7 +117,7 @@ def _search(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, words:
             window, item = window + first, items[item]
             low = np.maximum(start[window] - step // 2 - 1, bounds[row[window]])
             high = np.minimum(stop[window] + step // 2 + 1, bounds[row[window] + 1])
-            likely = _shared_words(benchmark, item, feature, low, high) >= limits.paraphrased * benchmark.lengths[item]
+            likely = _shared_words(benchmark, item, bit, low, high) >= limits.paraphrased * benchmark.lengths[item]
             for at, k, a, b in zip(row[window][likely].tolist(), item[likely].tolist(), low[likely].tolist(),
                                    high[likely].tolist(), strict=True):
                 share, answered = _compare(benchmark, k, words[a:b], limits)
@@ -122,7 +126,7 @@ def _search(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, words:
     return found
 
 
-def _shared_words(benchmark: Benchmark, item: np.ndarray, feature: np.ndarray, low: np.ndarray,
+def _shared_words(benchmark: Benchmark, item: np.ndarray, bit: np.ndarray, low: np.ndarray,
                   high: np.ndarray) -> np.ndarray:
     """For each item and window at least the number of the window's words that the item has, for all pairs at once."""
     sizes = high - low
@@ -130,7 +134,8 @@ def _shared_words(benchmark: Benchmark, item: np.ndarray, feature: np.ndarray, l
         return sizes
     first = np.cumsum(sizes) - sizes
     place = np.arange(sizes.sum()) - np.repeat(first - low, sizes)
-    return np.add.reduceat(benchmark.has_word[np.repeat(item, sizes), feature[place] % WORD_BITS], first, dtype=np.int64)
+    known = benchmark.has_word.ravel().take(np.repeat(item * WORD_BITS, sizes) + bit[place])
+    return np.add.reduceat(known, first, dtype=np.int64)
 
 
 def _compare(benchmark: Benchmark, item: int, words: np.ndarray, limits: Thresholds) -> tuple[float, bool]:

@@ -65,20 +65,19 @@ def _random_matrix() -> np.ndarray:
 
 def _add_products(total: np.ndarray, idf: np.ndarray, weighted: np.ndarray, feature: np.ndarray,
                   bounds: np.ndarray) -> None:
-    starts = bounds[:-1]
+    """Adds to total, one dimension at a time: a table of one dimension fits the processor's nearest cache."""
+    starts, sizes = bounds[:-1], np.diff(bounds)
     squares = np.maximum(np.add.reduceat(idf[feature] ** 2, starts), 1e-9)
-    rows = np.add.reduceat(weighted[feature], starts, axis=0) / squares[:, None]
-    order = np.argsort(feature.astype(np.uint16), kind="stable")
-    passage = np.repeat(np.arange(len(starts)), np.diff(bounds))[order]
-    first = np.flatnonzero(np.append(True, np.diff(feature[order]) != 0))
-    total[feature[order][first]] += np.add.reduceat(rows[passage], first, axis=0)
+    for k, column in enumerate(weighted):
+        passages = np.add.reduceat(column[feature], starts) / squares
+        total[k] += np.bincount(feature, np.repeat(passages, sizes), FEATURES)
 
 
 def _products(idf: np.ndarray):
     """Each task's part of A' A R, for the TF-IDF matrix A with rows of length 1 and the random matrix R."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted = _random_matrix() * idf[:, None]
-        total = np.zeros((FEATURES, DIMENSIONS), np.float32)
+        weighted = np.ascontiguousarray((_random_matrix() * idf[:, None]).T)
+        total = np.zeros((DIMENSIONS, FEATURES))
         for batch in batches:
             texts = batch["text"]
             for a, b in slices(texts):
@@ -87,8 +86,8 @@ def _products(idf: np.ndarray):
                 for first in range(0, len(starts), PART_WORDS // PASSAGE):
                     part = np.append(starts, len(words))[first:first + PART_WORDS // PASSAGE + 1]
                     _add_products(total, idf, weighted, buckets(words[part[0]:part[-1]]), part - part[0])
-        total *= idf[:, None]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), *[pa.array(c) for c in total.T.astype(np.float64)]],
+        total *= idf
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), *[pa.array(c) for c in total]],
                                          ["feature", *[f"c{k}" for k in range(DIMENSIONS)]])
     return multiply
 
