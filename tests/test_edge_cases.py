@@ -1,6 +1,9 @@
 """Hand-worked cases for the operators, on small rows built here (including odd ones)."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -394,3 +397,32 @@ def test_decomposed_accents_match(spark):
     texts = spark.createDataFrame([(1, "Génial!"), (2, "génial"), (3, None)], "message_id bigint, text string")
     got = {r.message_id: (r.polarity, r.subjectivity) for r in text.score_sentiment(texts, lexicon).collect()}
     assert got == {1: (0.5, 1.0), 2: (0.5, 1.0), 3: (0.0, 0.0)}
+
+
+def test_unclosed_paragraph_ends_at_the_next_block():
+    assert text_by_class('<p class="note">OK<p>more', "note") == "OK"
+    assert text_by_class('<p class="note">O<b>K</b><div>more</div>', "note") == "OK"
+    assert text_by_class('<div class="note">a<p>b<p>c</div>d', "note") == "abc"
+    assert text_by_class('<div class="note"/>text</div>', "note") == "text"  # a slash closes nothing
+
+
+def test_scoring_never_shuffles_texts(spark):
+    texts = spark.createDataFrame([(1, "good good bad"), (1, "good good bad"), (2, "\u1100\u1161"), (3, None)],
+                                  "message_id long, text string")
+    lexicon = spark.createDataFrame([("good", 1.0, 0.5), ("bad", -0.5, 0.5), ("\uac00", 1.0, 1.0)],
+                                    "word string, polarity double, subjectivity double")
+    scored = text.score_sentiment(texts, lexicon)
+    assert {r.message_id: r.polarity for r in scored.collect()} == {1: 0.5, 2: 1.0, 3: 0.0}
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        scored.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\n(?:Output|Input)[^\n]*", plan.getvalue())
+    assert exchanges and not any("text#" in e for e in exchanges)
+
+
+def test_daily_rank_matches_a_count_of_busier_tickers(spark):
+    rows = [(f"t{i}", D(2024, 1, 1 + i % 3), 1 + i * 7 % 5) for i in range(60)]
+    ranked = activity.with_daily_rank(spark.createDataFrame(rows, "ticker string, date date, posts long")).collect()
+    assert len(ranked) == 60
+    for r in ranked:
+        assert r.daily_ranking == 1 + sum(d == r.date and n > r.posts for _, d, n in rows)

@@ -1,6 +1,7 @@
 """Plan shape and invariants over the sf0.01 tables: no large input in a single-partition window, Python
 only where pages are parsed, results independent of partitioning, incremental load equal to a rebuild."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from tests.helpers import assert_same_rows, spark_rows
 from tickerpulse.operators.activity import daily_sentiment
 from tickerpulse.operators.windows import with_global_forward_metrics
 from tickerpulse.plans import features, prices, training
+from tickerpulse.run import run_job
 from tickerpulse.sources import TableStore
 from tickerpulse.sources.feeds import clean_price_feed
 
@@ -173,3 +175,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, tables):
         spark.conf.set("spark.sql.session.timeZone", before)
     for a, b in zip(utc, local):
         assert_same_rows(a, b, "time zone")
+
+
+def test_jobs_stamp_the_given_time(spark, target_root):
+    now = dt.datetime(2030, 5, 6, 7, 8, 9)
+    root = f"{data_root()}/sf0.001"
+    log = run_job(spark, "ingest_messages", root, f"{target_root}/log", as_of=now)
+    assert log.where(F.col("updated_date") == F.lit(now).cast("timestamp_ntz")).count() > 0
+    boards_after = run_job(spark, "register_boards", root, f"{target_root}/boards", as_of=now)
+    assert boards_after.where(F.col("created_date") == F.lit(now).cast("timestamp_ntz")).count() > 0
+    resolved = run_job(spark, "resolve_tickers", root, f"{target_root}/tickers", as_of=now)
+    assert resolved.where(F.col("modified_date") == F.lit(now).cast("timestamp_ntz")).count() > 0

@@ -189,3 +189,30 @@ def test_message_stream_takes_in_placeholders_added_to_the_log(spark):
     result, _ = run_message_stream(spark, landing, messages, symbols, state, ckpt, log_path=log)
     got = {r.message_id: r.status for r in result.collect()}
     assert got == {1: "Active", 2: "Deleted"}
+
+
+def test_message_tables_are_current_after_each_arrival(spark):
+    messages = spark.createDataFrame([(i, None, None, None, None, None, None) for i in (1, 2, 5_000_000)], MESSAGES)
+    symbols = symbols_df(spark, [(1, "A-1", "usotc", "a")])
+    landing, state, ckpt, out = scratch(), scratch(), scratch(), scratch()
+
+    def current():
+        rows = spark.read.schema(MESSAGES).parquet(f"{out}/messages.parquet").collect()
+        boards = spark.read.schema(SYMBOLS).parquet(f"{out}/symbols.parquet").collect()
+        return {r.message_id: r.status for r in rows}, sorted(r.board_code for r in boards)
+
+    run_message_stream(spark, landing, messages, symbols, state, ckpt, output_root=out)
+    assert current() == ({1: None, 2: None, 5_000_000: None}, ["A-1"])
+    # Payload texts below are made up for the test.
+    land(spark, [(1, T(2024, 6, 1), '{"status": "Active", "board_code": "New-NB-9"}')], PAYLOADS, landing)
+    run_message_stream(spark, landing, messages, symbols, state, ckpt, output_root=out)
+    assert current() == ({1: "Active", 2: None, 5_000_000: None}, ["A-1", "New-NB-9"])
+    land(spark, [(5_000_000, T(2024, 6, 2), '{"status": "Deleted"}')], PAYLOADS, landing)
+    run_message_stream(spark, landing, messages, symbols, state, ckpt, output_root=out)
+    after = ({1: "Active", 2: None, 5_000_000: "Deleted"}, ["A-1", "New-NB-9"])
+    assert current() == after
+    # A write that broke off leaves a partition without its rows; repeated batches restore it.
+    spark.createDataFrame([], MESSAGES).write.mode("overwrite").parquet(f"{out}/messages.parquet/id_range=0")
+    assert current()[0] == {5_000_000: "Deleted"}
+    run_message_stream(spark, landing, messages, symbols, state, scratch(), output_root=out)
+    assert current() == after

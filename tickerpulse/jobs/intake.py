@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,19 +95,20 @@ def latest_payloads(spark: SparkSession, root: str) -> DataFrame:
     return msg.latest_payloads(TableStore(spark, root).read("payloads"))
 
 
-def patch_messages(spark: SparkSession, root: str) -> DataFrame:
+def patch_messages(spark: SparkSession, root: str, as_of: dt.datetime = intake.AS_OF) -> DataFrame:
     store = TableStore(spark, root)
-    return msg.patch_messages(store.read("messages"), store.read("payloads"), intake.AS_OF)
+    return msg.patch_messages(store.read("messages"), store.read("payloads"), as_of)
 
 
-def ingest_messages(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+def ingest_messages(spark: SparkSession, root: str, target_root: str | None = None,
+                    as_of: dt.datetime = intake.AS_OF) -> DataFrame:
     """Hourly intake: fill pending placeholders, register new boards; writes messages and symbols."""
     store = TableStore(spark, root, target_root)
     messages = store.read("messages")
     checkpoint_dir(spark)
     # The applied payloads feed both new tables; they are payload-sized, so one checkpoint serves both.
     applied = msg.applied_payloads(messages, store.read("payloads")).checkpoint(eager=True)
-    new_messages, new_symbols = intake.apply_intake(messages, applied, store.read("symbols"))
+    new_messages, new_symbols = intake.apply_intake(messages, applied, store.read("symbols"), as_of)
     store.replace("symbols", new_symbols)
     return store.publish("messages", new_messages)
 
@@ -115,12 +118,13 @@ def unknown_boards(spark: SparkSession, root: str) -> DataFrame:
     return boards.unknown_boards(store.read("payloads"), store.read("symbols"))
 
 
-def register_boards(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+def register_boards(spark: SparkSession, root: str, target_root: str | None = None,
+                    as_of: dt.datetime = intake.AS_OF) -> DataFrame:
     """Add every unknown payload board code to the registry once; writes symbols."""
     store = TableStore(spark, root, target_root)
     symbols = store.read("symbols")
     new_codes = boards.unknown_boards(store.read("payloads"), symbols).select("board_code")
-    return store.publish("symbols", boards.register_boards(symbols, new_codes, intake.AS_OF))
+    return store.publish("symbols", boards.register_boards(symbols, new_codes, as_of))
 
 
 def parse_board_codes(spark: SparkSession, root: str) -> DataFrame:

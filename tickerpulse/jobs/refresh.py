@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpulse.plans import features, intake, prices, tickers, training
@@ -31,7 +33,8 @@ def daily_model_refresh(spark: SparkSession, root: str, target_root: str | None
     return _prices_then_model(store).select(*MODEL_COLUMNS)
 
 
-def end_to_end_refresh(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, root: str, target_root: str | None = None,
+                       as_of: dt.datetime = intake.AS_OF) -> DataFrame:
     """Extend the log, ingest payloads, resolve tickers, load prices, rebuild features, labels and splits."""
     store = TableStore(spark, root, target_root)
     checkpoint_dir(spark)
@@ -39,7 +42,7 @@ def end_to_end_refresh(spark: SparkSession, root: str, target_root: str | None =
                                                      store.read("probes"))
     store.replace("parameters", parameters)
     extended = store.read("messages").unionByName(added.checkpoint(eager=True))
-    new_messages, symbols = intake.ingest_messages(extended, store.read("payloads"), store.read("symbols"))
+    new_messages, symbols = intake.ingest_messages(extended, store.read("payloads"), store.read("symbols"), as_of)
     store.replace("messages", new_messages)
-    store.replace("symbols", tickers.resolve_tickers(symbols, store.read("board_pages")))
+    store.replace("symbols", tickers.resolve_tickers(symbols, store.read("board_pages"), as_of))
     return _prices_then_model(store)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.dates import calendar_day
+from tickerpulse.session import checkpoint_dir
 
 OTC_EXCHANGE = "usotc"
 
@@ -61,10 +62,15 @@ def board_day_activity(messages: DataFrame) -> DataFrame:
 def with_daily_rank(daily: DataFrame) -> DataFrame:
     """Rank tickers within a day by posts, most first; ties share the best rank and leave gaps.
 
-    The window is partitioned by date: a partition holds one row per ticker active that day.
+    A rank is one more than the tickers with more posts, summed over a table of one row per day and number of posts,
+    so no task has to hold a whole day's tickers. The input is checkpointed, since it is read twice.
     """
-    w = Window.partitionBy("date").orderBy(F.desc("posts"))
-    return daily.withColumn("daily_ranking", F.rank().over(w).cast("bigint"))
+    checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint()
+    more_posts = Window.partitionBy("date").orderBy(F.desc("posts")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (daily.groupBy("date", "posts").agg(F.count(F.lit(1)).alias("_n"))
+             .select("date", "posts", (F.coalesce(F.sum("_n").over(more_posts), F.lit(0)) + 1).alias("daily_ranking")))
+    return daily.join(ranks, ["date", "posts"]).select(*daily.columns, "daily_ranking")
 
 
 def daily_sentiment(messages: DataFrame, symbols: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:

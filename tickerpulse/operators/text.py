@@ -35,12 +35,11 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     occurrence counted; 0 when nothing matches or the text is empty or null. Text is taken in NFC and
     tokens are lower-cased.
 
-    The text table is shuffled once, by message_id, to drop repeated rows. Tokens are exploded in place
-    (a text without tokens keeps one null token) and left-joined to the lexicon, which is a fixed-size
-    word list that Spark broadcasts by its size; the means are aggregated on the same partitioning.
+    Rows sharing an id are copies, which leave a mean as it is, so texts are never shuffled to drop them.
+    Tokens are exploded in place (a text without tokens keeps one null token) and left-joined to the lexicon, a
+    word list that Spark broadcasts by its size; only partial sums per message move.
     """
-    distinct = nfc_texts(texts.select("message_id", "text")).repartition("message_id").distinct()
-    tokens = distinct.select(
+    tokens = nfc_texts(texts.select("message_id", "text")).select(
         "message_id",
         F.explode_outer(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
                                     lambda t: F.lower(t))).alias("word"))

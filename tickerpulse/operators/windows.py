@@ -2,8 +2,8 @@
 
 Per-ticker frames run on `Window.partitionBy('ticker')`: a ticker holds at most one bar per trading day,
 so no partition grows with the number of tickers. The literal all-ticker sequence and the global row
-numbering avoid a single-partition window: positions come from per-date counts (one row per calendar
-day), and frames run per bucket of positions, each bucket carrying a copy of the next bucket's head.
+numbering avoid a single-partition window: positions come from range partitions and their row counts, and
+frames run per bucket of positions, each bucket carrying a copy of the next bucket's head.
 """
 
 from __future__ import annotations
@@ -39,19 +39,9 @@ def with_forward_metrics(bars: DataFrame) -> DataFrame:
 def with_global_position(keys: DataFrame, name: str = "idx") -> DataFrame:
     """Adds the 1-based position of each row when all rows are ordered by date, then ticker (binary order).
 
-    Expects unique (ticker, date). Offsets come from per-date counts, a table with one row per calendar
-    day, so its running sum and its broadcast stay small whatever the number of tickers; the row number
-    within a date is a window partitioned by date.
+    Expects unique (ticker, date).
     """
-    per_day = keys.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.select(
-        "date",
-        F.coalesce(F.sum("_n").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("date").orderBy("ticker"))
-    return (keys.join(F.broadcast(offsets), "date")
-            .withColumn(name, (F.col("_offset") + within).cast("bigint"))
-            .drop("_offset"))
+    return with_sorted_position(keys, [F.col("date"), F.col("ticker")], name)
 
 
 def with_global_forward_metrics(bars: DataFrame, bucket_rows: int = 262144) -> DataFrame:

@@ -10,6 +10,7 @@ Jobs that produce tables write them as they always do; `--save` also writes the
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,13 @@ def find_job(name: str):
 
 
 def run_job(spark: SparkSession, name: str, root: str, target_root: str | None = None,
-            save: bool = False) -> DataFrame:
+            save: bool = False, as_of: dt.datetime | None = None) -> DataFrame:
     fn = find_job(name)
-    if "target_root" in inspect.signature(fn).parameters:
-        result = fn(spark, root, target_root=target_root)
-    else:
-        result = fn(spark, root)
+    taken = inspect.signature(fn).parameters
+    if as_of and "as_of" not in taken:
+        raise SystemExit(f"{name} stamps no time")
+    given = {"target_root": target_root, "as_of": as_of}
+    result = fn(spark, root, **{k: v for k, v in given.items() if v is not None and k in taken})
     if save:
         out = (target_root or warehouse_dir(spark)).rstrip("/")
         result.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
@@ -47,9 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding <table>.parquet for the job's inputs")
     parser.add_argument("--target", help="folder for the tables the job writes (default: the warehouse)")
     parser.add_argument("--save", action="store_true", help="also write the job's result as <target>/<job>.parquet")
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
+                        help="the time to stamp on changed rows, such as 2024-07-01T12:00:00 (default: 2024-07-01)")
     args = parser.parse_args(argv)
     spark = build_session()
-    result = run_job(spark, args.job, args.root, args.target, args.save)
+    result = run_job(spark, args.job, args.root, args.target, args.save, args.as_of)
     if not args.save:
         result.show(20, truncate=False)
 

@@ -20,19 +20,22 @@ def batch_path(state_dir: str, table: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, state_dir: str, table: str, schema: StructType,
-                 before: int | None = None) -> DataFrame:
-    """All per-batch deltas of `table` (only batches before `before` when given); empty when none exist."""
+                 before: int | None = None, keep_batch: bool = False) -> DataFrame:
+    """All per-batch deltas of `table` (only batches before `before` when given); empty when none exist.
+
+    With `keep_batch` the column `batch` tells which batch a row is from.
+    """
     root = f"{state_dir.rstrip('/')}/{table}"
+    with_batch = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
     try:
-        with_batch = StructType(list(schema.fields) + [StructField("batch", LongType(), True)])
         df = spark.read.schema(with_batch).option("basePath", root).parquet(f"{root}/batch=*")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], with_batch if keep_batch else schema)
     if before is not None:
         df = df.where(df["batch"] < before)
-    return df.drop("batch")
+    return df if keep_batch else df.drop("batch")
 
 
 def run_to_end(writer, checkpoint_location: str, available_now: bool = True):

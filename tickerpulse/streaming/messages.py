@@ -19,8 +19,11 @@ from tickerpulse.operators.messages import (arrival_patches, fold_patches, max_m
                                             placeholders, stream_patch_messages)
 from tickerpulse.plans.intake import AS_OF
 from tickerpulse.schemas import MESSAGES, PAYLOADS, SYMBOLS, _schema
+from tickerpulse.sources.tables import read_table, table_path
 from tickerpulse.streaming.common import batch_path, file_stream, read_batches, run_to_end
 
+#: Message ids in one partition of the written messages table.
+IDS_PER_RANGE = 1_000_000
 PENDING = _schema("message_id bigint")
 TOP = _schema("max_id bigint")
 APPLIED = _schema(
@@ -30,28 +33,51 @@ APPLIED = _schema(
     "v_sentiment_polarity double, has_sentiment_subjectivity boolean, v_sentiment_subjectivity double")
 
 
-def message_stream_result(spark: SparkSession, messages: DataFrame, symbols: DataFrame, state_dir: str,
-                          as_of: dt.datetime = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """(messages, symbols) after every batch applied so far."""
+def _write_tables(spark: SparkSession, output_root: str, log: DataFrame, symbols: DataFrame, state_dir: str,
+                  as_of: dt.datetime, touched: DataFrame | None = None) -> None:
+    """Bring the output tables up to date with all saved batches.
+
+    Messages are partitioned by ranges of ids; only ranges with an id in `touched` are rewritten, all of them without
+    it. They are built from the log and the saved batches, never from the output, so a repeated batch restores what a
+    crash left undone.
+    """
+    id_range = F.floor(F.col("message_id") / IDS_PER_RANGE).cast("bigint")
     applied = read_batches(spark, state_dir, "applied", APPLIED)
+    if touched is not None:
+        low, high = touched.agg(F.min(id_range), F.max(id_range)).first()
+        if low is None:
+            return
+        # Plain bounds reach the log's scan; the join then leaves the ranges in between alone.
+        bounds = F.col("message_id").between(low * IDS_PER_RANGE, (high + 1) * IDS_PER_RANGE - 1)
+        ranges = touched.select(id_range.alias("id_range")).distinct()
+        log = log.where(bounds).withColumn("id_range", id_range).join(ranges, "id_range", "left_semi").drop("id_range")
+        applied = applied.where(bounds)
+    (stream_patch_messages(log, applied, as_of).withColumn("id_range", id_range).repartition("id_range")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range")
+     .parquet(table_path(output_root, "messages")))
     boards = read_batches(spark, state_dir, "boards", SYMBOLS)
-    return stream_patch_messages(messages, applied, as_of), symbols.unionByName(boards)
+    symbols.unionByName(boards).write.mode("overwrite").parquet(table_path(output_root, "symbols"))
 
 
 def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFrame, symbols: DataFrame,
                        state_dir: str, checkpoint_location: str, as_of: dt.datetime = AS_OF,
                        max_files_per_trigger: int = 1, fmt: str = "parquet",
-                       log_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+                       log_path: str | None = None, output_root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Process every landed payload file, oldest first; return the new (messages, symbols).
 
+    Both tables are written under `output_root` (by default in the state folder) after each arrival. That folder must
+    not hold the tables that the stream reads.
+
     With `log_path` (the message log's Parquet folder), each batch also takes in placeholders appended to
-    the log since the batch before (ids above the highest id seen, a filter Parquet statistics can skip
-    on), and the result is built on the log as it then stands.
+    the log since the batch before (ids above the highest id seen, a filter Parquet statistics can skip on).
     """
+    output_root = output_root or f"{state_dir.rstrip('/')}/tables"
+
     def current_log() -> DataFrame:
         return spark.read.schema(MESSAGES).parquet(log_path) if log_path else messages
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        added_ids = None
         if batch_id == 0:
             log = current_log()
             pending = pending_messages(log)
@@ -61,9 +87,9 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
             top = spark.read.schema(TOP).parquet(batch_path(state_dir, "top", batch_id - 1))
             if log_path:
                 seen = top.first()[0]  # one number per batch, so the filter below is pushed to the scan
-                log = current_log()
-                pending = pending.unionByName(pending_messages(log.where(F.col("message_id") > seen)))
-                top = max_message_id(log.where(F.col("message_id") > seen).unionByName(
+                added_ids = current_log().where(F.col("message_id") > seen)
+                pending = pending.unionByName(pending_messages(added_ids))
+                top = max_message_id(added_ids.unionByName(
                     placeholders(top.select(F.col("max_id").alias("message_id")))))
         top.write.mode("overwrite").parquet(batch_path(state_dir, "top", batch_id))
         applied = arrival_patches(pending, batch).select(*APPLIED.fieldNames())
@@ -79,7 +105,14 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
         added = register_boards(registry, new_codes, as_of).join(registry.select("board_code"), "board_code",
                                                                   "left_anti")
         added.select(*SYMBOLS.fieldNames()).write.mode("overwrite").parquet(batch_path(state_dir, "boards", batch_id))
+        touched = written.select("message_id")
+        if added_ids is not None:
+            touched = touched.unionByName(added_ids.select("message_id"))
+        _write_tables(spark, output_root, current_log(), symbols, state_dir, as_of, touched if batch_id else None)
 
     stream = file_stream(spark, landing_dir, PAYLOADS, fmt, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
-    return message_stream_result(spark, current_log(), symbols, state_dir, as_of)
+    if not read_batches(spark, state_dir, "top", TOP).take(1):
+        _write_tables(spark, output_root, current_log(), symbols, state_dir, as_of)  # nothing has arrived yet
+    return (read_table(spark, output_root, "messages").select(*MESSAGES.fieldNames()),
+            read_table(spark, output_root, "symbols"))

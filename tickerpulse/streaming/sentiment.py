@@ -4,9 +4,9 @@ Repeated message rows are removed by streaming de-duplication on message_id with
 copy of an old id must still be recognised), then activity is aggregated per (ticker, day). There is no
 event-time watermark either: a message dated months back still updates its day.
 
-Each trigger emits only the (ticker, day) aggregates it changed (update mode). `foreachBatch` merges them
-into the result table, which is partitioned by month, re-ranks the days of the touched months and
-rewrites just those month partitions (dynamic partition overwrite). A trigger therefore costs the months
+Each trigger emits only the (ticker, day) aggregates it changed (update mode). `foreachBatch` saves them beside
+the stream's checkpoint, builds the touched months from all saved changes, ranks their days and rewrites just
+those month partitions of the result table (dynamic partition overwrite). A trigger therefore costs the months
 it touched, not the whole history. On a cluster, the RocksDB state store keeps the id state on local disk
 rather than in executor memory.
 """
@@ -18,26 +18,25 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators.activity import OTC_EXCHANGE, listed_boards, with_daily_rank
 from tickerpulse.schemas import MESSAGES, _schema
-from tickerpulse.session import checkpoint_dir
-from tickerpulse.streaming.common import file_stream, run_to_end
+from tickerpulse.streaming.common import batch_path, file_stream, read_batches, run_to_end
 
 RESULT_COLUMNS = ["ticker", "date", "sentiment_polarity", "sentiment_subjectivity", "posts", "daily_ranking"]
 STORED = _schema("ticker string, date date, sentiment_polarity double, sentiment_subjectivity double, posts bigint, "
                  "daily_ranking bigint, month string")
+CHANGED = _schema("ticker string, date date, sentiment_polarity double, sentiment_subjectivity double, posts bigint, "
+                  "month string")
 
 
 def _month(date_col):
     return F.date_format(date_col, "yyyy-MM")
 
 
-def _current_rows(spark: SparkSession, output_path: str, months: DataFrame) -> DataFrame:
-    try:
-        stored = spark.read.schema(STORED).parquet(output_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], STORED)
-    return stored.join(months, "month", "left_semi")
+def _latest_rows(spark: SparkSession, changes_dir: str, months: DataFrame) -> DataFrame:
+    """The newest saved row of every (ticker, day) in `months`."""
+    saved = read_batches(spark, changes_dir, "changes", CHANGED, keep_batch=True).join(months, "month", "left_semi")
+    values = ["sentiment_polarity", "sentiment_subjectivity", "posts"]
+    newest = saved.groupBy("month", "ticker", "date").agg(F.max(F.struct("batch", *values)).alias("_row"))
+    return newest.select("ticker", "date", *[F.col(f"_row.{c}").alias(c) for c in values], "month")
 
 
 def daily_activity_stream(messages: DataFrame, symbols: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:
@@ -60,18 +59,16 @@ def run_daily_sentiment_stream(spark: SparkSession, landing_dir: str, symbols: D
     The result table belongs to its checkpoint: a new checkpoint needs a new (empty) `output_path`.
     """
 
-    checkpoint_dir(spark)
+    changes_dir = f"{checkpoint_location.rstrip('/')}-state"
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select("ticker", "date", "sentiment_polarity", "sentiment_subjectivity",
                                  F.col("posts").cast("bigint").alias("posts"), _month(F.col("date")).alias("month"))
-        months = changed.select("month").distinct()
-        kept = _current_rows(spark, output_path, months).drop("daily_ranking").join(
-            changed.select("ticker", "date"), ["ticker", "date"], "left_anti")
-        merged = with_daily_rank(kept.unionByName(changed))
-        # The merge reads the month partitions it is about to replace, so it is checkpointed first.
-        merged = merged.select(*STORED.fieldNames()).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        changed.write.mode("overwrite").partitionBy("month").parquet(batch_path(changes_dir, "changes", batch_id))
+        written = spark.read.schema(CHANGED).parquet(batch_path(changes_dir, "changes", batch_id))
+        # Months are built from the saved changes alone, so a repeated batch restores what a crash left undone.
+        merged = with_daily_rank(_latest_rows(spark, changes_dir, written.select("month").distinct()))
+        (merged.select(*STORED.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(output_path))
 
     stream = daily_activity_stream(file_stream(spark, landing_dir, MESSAGES, fmt, max_files_per_trigger), symbols)
