@@ -53,8 +53,8 @@ def plans(tables):
 def test_single_partition_steps_only_see_small_tables(tables):
     for name, df in plans(tables).items():
         for child in single_partition_inputs(plan_text(df)):
-            # Allowed: a global scalar aggregate, or counts keyed by calendar day (one row per day).
-            assert re.search(r"HashAggregate\(keys=\[(date#\d+|_day#\d+)?\]", child), f"{name}: {child}"
+            # Allowed: a global scalar aggregate, or row counts keyed by partition (one row per partition).
+            assert re.search(r"HashAggregate\(keys=\[(_part#\d+L)?\]", child), f"{name}: {child}"
 
 
 def test_no_python_outside_page_readers(tables):

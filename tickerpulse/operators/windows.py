@@ -80,12 +80,12 @@ def with_sorted_position(df: DataFrame, order: list[Column], name: str, partitio
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _ROW_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = (ranged.withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS)))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     within = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + within + F.lit(1)).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
