@@ -38,7 +38,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = contamination.leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaks = contamination.leaked_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.where(F.size(leaks) == 0)
 
 

@@ -101,13 +101,35 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, words, odd_documents)
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(None, "x"), (9, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contamination.contaminated_passages(docs, benchmark).collect()}
-    assert {(k, k % 5) for k in range(0, 50, 2)} <= found <= {(k, k % 5) for k in range(50)}
-    assert len(found) >= 45
+    assert found == {(k, k % 5) for k in range(50)}
     assert contamination.contaminated_passages(odd_documents, benchmark).count() == 0
     assert contamination.contaminated_passages(docs, benchmark.limit(0)).count() == 0
     assert contamination.contaminated_passages(docs.limit(0), benchmark).count() == 0
 
 
+def test_paraphrases_equal_brute_force(spark, words):
+    # Made-up items; of each, 65 to 80 % of the words are kept, and the end is.
+    rng = random.Random(10)
+    items = [rng.choices(words["aa"], k=rng.randint(5, 70)) for _ in range(40)]
+    texts = []
+    for k in range(200):
+        text = list(items[k % 40])
+        for w in rng.sample(range(len(text) * 3 // 4), int(rng.uniform(0.2, 0.35) * len(text))):
+            text[w] = rng.choice(words["aa"])
+        texts.append(rng.choices(words["aa"], k=rng.randint(0, 60)) + text + rng.choices(words["aa"], k=rng.randint(0, 60)))
+
+    def holds(text, item):
+        share = lambda part, passage: contamination.common_subsequence(contamination._masks(part), len(part), passage) / len(part)
+        passages = [text[i:i + len(item)] for i in range(len(text) - len(item) + 1)] if len(set(text) & set(item)) > 2 else []
+        return any(share(item, p) >= 0.65 and share(item[-max(1, len(item) // 4):], p) >= 0.75 for p in passages)
+
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated_passages(docs, benchmark).collect()}
+    assert len(want) >= 200 and want <= found
+
+
 def test_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):

@@ -1,6 +1,6 @@
 """Benchmark passages that occur in documents, word for word or paraphrased.
 
-Windows of every document are compared with the benchmark items in a latent semantic space. For close ones, the
+An index of each item's rarer words leads to all windows of a document that can hold enough of the item. There, the
 longest common subsequence of words is counted. Texts that share less than nearly all of an item must also give its
 answer.
 """
@@ -16,19 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.arrays import slices, word_hashes
-from tickerpulse.llm.semantic import PART_WORDS, LatentSpace, buckets, fit_latent_space
 
 #: Hash values in which an item's words are looked up before they are compared.
 WORD_BITS = 1024
+#: Words of a text that are searched at a time.
+PART_WORDS = 1 << 18
+#: Finds of indexed words, and pairs of a window and an item, that are held at a time.
+PART_HITS, PART_PAIRS = 1 << 20, 20_000
 MATCHES = "array<struct<item: long, share: double, first_word: long>>"
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """cosine: of a window and an item, for the search. copied: share of an item's words, in order, that proves a copy.
-    paraphrased: share that is enough when the answer is given too, which means `answered` of its words in order."""
+    """copied: share of an item's words, in order, that proves a copy. paraphrased: share that is enough when the answer
+    is given too, which means `answered` of its words in order."""
 
-    cosine: float = 0.55
     copied: float = 0.8
     paraphrased: float = 0.65
     answered: float = 0.75
@@ -52,9 +54,13 @@ def _masks(words: list[int]) -> dict[int, int]:
 
 
 class Benchmark:
-    """The items in latent space, grouped by the window length that suits them."""
+    """The items with an index of their rarer words.
 
-    def __init__(self, items: list[tuple[int, str, str | None]], space: LatentSpace) -> None:
+    A match lacks at most `length - needed` of an item's words, so it has `hits` or more of any `length - needed + hits`
+    of them. Only the rarest words of that number are indexed.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str | None]], limits: Thresholds) -> None:
         words, bounds = word_hashes(pa.array([text for _, text, _ in items], pa.string()), folded=True)
         answers, answer_bounds = word_hashes(pa.array([answer for *_, answer in items], pa.string()), folded=True)
         self.ids = [i for i, *_ in items]
@@ -65,67 +71,104 @@ class Benchmark:
         self.answers = [a or w[-max(1, len(w) // 4):] for a, w in zip(given, self.words, strict=True)]
         self.answer_masks = [_masks(a) for a in self.answers]
         self.sorted_words = [np.unique(np.array(w, np.uint64)) for w in self.words]
-        self.vectors = np.array([space.word_vectors[buckets(words[a:b])].sum(0)
-                                 for a, b in zip(bounds[:-1], bounds[1:], strict=True)], np.float32)
-        self.vectors = self.vectors.reshape(len(items), -1) if items else np.zeros((0, 1), np.float32)
-        self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-9)
-        self.lengths = lengths = np.array([len(w) for w in self.words], np.int64)
+        self.lengths = lengths = np.diff(bounds)
+        item = np.repeat(np.arange(len(items)), lengths)
         self.has_word = np.zeros((len(items), WORD_BITS), bool)
-        self.has_word[np.repeat(np.arange(len(items)), np.diff(bounds)), buckets(words) % WORD_BITS] = True
-        size = np.ceil(8 * 2 ** (np.ceil(2 * np.log2(np.maximum(lengths, 1) / 8)) / 2)).astype(int)
-        self.by_window = {int(s): np.flatnonzero((size == s) & (lengths > 0)) for s in np.unique(size)}
+        self.has_word[item, _bits(words)] = True
+        self.sizes = np.ceil(8 * 2 ** (np.ceil(2 * np.log2(np.maximum(lengths, 1) / 8)) / 2)).astype(np.int64)
+        needed = np.ceil(min(limits.copied, limits.paraphrased) * lengths - 1e-9).astype(np.int64)
+        self.hits = np.maximum(1, needed // 4)
+        _, which, uses = np.unique(words, return_inverse=True, return_counts=True)
+        order = np.lexsort((words, uses[which], item))
+        rare = order[np.arange(len(words)) - bounds[:-1][item] < (lengths - needed + self.hits)[item]]
+        pairs = np.unique(np.rec.fromarrays([words[rare], item[rare]], names="word,item"))
+        self.index_items = pairs["item"]
+        self.index_words, self.index_first, self.index_sizes = np.unique(pairs["word"], return_index=True, return_counts=True)
+
+
+def _bits(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(WORD_BITS)).astype(np.int64)
 
 
-def _search_texts(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, texts: pa.Array) -> list[dict[int, tuple]]:
+def _search_texts(benchmark: Benchmark, limits: Thresholds, texts: pa.Array) -> list[dict[int, tuple]]:
     """For each text the items found in it, with the share of their words and minus the place of the window."""
     words, bounds = word_hashes(texts, folded=True)
     if len(texts) != 1 or len(words) <= PART_WORDS:
-        return _search(benchmark, space, limits, words, bounds)
+        return _search(benchmark, limits, words, bounds)
     # A very long text is searched in parts that overlap by two windows.
-    overlap, found = 2 * max(benchmark.by_window, default=0), {}
+    overlap, found = 2 * int(benchmark.sizes.max(initial=0)), {}
     for first in range(0, len(words), PART_WORDS):
         part = words[first:first + PART_WORDS + overlap]
-        for item, (share, at) in _search(benchmark, space, limits, part, np.array([0, len(part)]))[0].items():
+        for item, (share, at) in _search(benchmark, limits, part, np.array([0, len(part)]))[0].items():
             found[item] = max(found.get(item, (0.0, 0)), (share, at - first))
     return [found]
 
 
-def _search(benchmark: Benchmark, space: LatentSpace, limits: Thresholds, words: np.ndarray,
-            bounds: np.ndarray) -> list[dict[int, tuple]]:
+def _search(benchmark: Benchmark, limits: Thresholds, words: np.ndarray, bounds: np.ndarray) -> list[dict[int, tuple]]:
     found: list[dict[int, tuple]] = [{} for _ in range(len(bounds) - 1)]
-    if not len(words):
+    if not len(words) or not len(benchmark.index_words):
         return found
-    feature = buckets(words)
-    # One row per dimension: sums along a row are several times as fast as sums down a column.
-    total = np.zeros((space.word_vectors.shape[1], len(words) + 1), np.float32)
-    for sums, column in zip(total, np.ascontiguousarray(space.word_vectors.T), strict=True):
-        np.cumsum(column[feature], out=sums[1:])
-    total = np.ascontiguousarray(total.T)
-    bit = feature % WORD_BITS
-    counts = np.diff(bounds)
-    for size, items in benchmark.by_window.items():
-        step = max(1, size // 4)
-        n = np.where(counts > 0, np.ceil(np.maximum(counts - size, 0) / step).astype(np.int64) + 1, 0)
-        row = np.repeat(np.arange(len(found)), n)
-        start = bounds[:-1][row] + (np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)) * step
-        stop = np.minimum(start + size, bounds[1:][row])
-        for first in range(0, len(row), 20_000):
-            part = slice(first, first + 20_000)
-            vectors = total[stop[part]] - total[start[part]]
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            window, item = np.nonzero(vectors @ benchmark.vectors[items].T >= limits.cosine)
-            window, item = window + first, items[item]
-            low = np.maximum(start[window] - step // 2 - 1, bounds[row[window]])
-            high = np.minimum(stop[window] + step // 2 + 1, bounds[row[window] + 1])
-            likely = _shared_words(benchmark, item, bit, low, high) >= limits.paraphrased * benchmark.lengths[item]
-            for at, k, a, b in zip(row[window][likely].tolist(), item[likely].tolist(), low[likely].tolist(),
-                                   high[likely].tolist(), strict=True):
-                share, answered = _compare(benchmark, k, words[a:b], limits)
-                if share >= limits.copied or share >= limits.paraphrased and answered:
-                    found[at][k] = max(found[at].get(k, (0.0, 0)), (share, int(bounds[at]) - a))
+    bit, text = _bits(words), np.repeat(np.arange(len(found)), np.diff(bounds))
+    for items, row, low, high in _candidates(benchmark, words, bounds, text):
+        for first in range(0, len(items), PART_PAIRS):
+            item, at, a, b = (x[first:first + PART_PAIRS] for x in (items, row, low, high))
+            likely = _shared_words(benchmark, item, bit, a, b) >= limits.paraphrased * benchmark.lengths[item]
+            for k, n, start, stop in zip(*(x[likely].tolist() for x in (item, at, a, b)), strict=True):
+                if share := _matched(benchmark, k, words[start:stop], limits):
+                    found[n][k] = max(found[n].get(k, (0.0, 0)), (share, int(bounds[n]) - start))
     return found
 
 
+def _candidates(benchmark: Benchmark, words: np.ndarray, bounds: np.ndarray,
+                text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Items, texts and bounds of all windows that hold enough indexed words of an item."""
+    known = np.minimum(np.searchsorted(benchmark.index_words, words), len(benchmark.index_words) - 1)
+    place = np.flatnonzero(benchmark.index_words[known] == words)
+    known = known[place]
+    total = np.cumsum(benchmark.index_sizes[known])
+    reach = 2 * int(benchmark.sizes.max())
+    first = 0
+    while first < len(place):
+        last = max(first + 1, int(np.searchsorted(total, (total[first - 1] if first else 0) + PART_HITS)))
+        # What begins in this part may end behind it.
+        stop = last if last >= len(place) else int(np.searchsorted(place, place[last] + reach))
+        yield _windows(benchmark, place[first:stop], known[first:stop], bounds, text)
+        first = last
+
+
+def _windows(benchmark: Benchmark, place: np.ndarray, known: np.ndarray, bounds: np.ndarray,
+             text: np.ndarray) -> tuple[np.ndarray, ...]:
+    sizes = benchmark.index_sizes[known]
+    entry = np.arange(sizes.sum()) + np.repeat(benchmark.index_first[known] - np.cumsum(sizes) + sizes, sizes)
+    pairs = np.sort(benchmark.index_items[entry] * len(text) + np.repeat(place, sizes))
+    item, begin = np.divmod(pairs, len(text))
+    # Runs of as many indexed words as a match has at least, in one text and no longer than a window with its margins.
+    end = np.arange(len(pairs)) + benchmark.hits[item] - 1
+    inside = end < len(pairs)
+    item, begin, end = item[inside], begin[inside], pairs[end[inside]] - item[inside] * len(text)
+    size = benchmark.sizes[item]
+    step = np.maximum(1, size // 4)
+    margin = step // 2 + 1
+    near = (end < len(text)) & (end - begin < size + 2 * margin)  # a larger end lies in another item's places
+    near[near] = text[begin[near]] == text[end[near]]
+    item, begin, end, size, step, margin = (x[near] for x in (item, begin, end, size, step, margin))
+    row = text[begin]
+    start, length = bounds[row], bounds[row + 1] - bounds[row]
+    final = -(-np.maximum(length - size, 0) // step)
+    lowest = np.clip((end - start - size - margin) // step + 1, 0, final)
+    highest = np.minimum((begin - start + margin) // step, final)
+    # Runs are in order, so that a window that the run before has given as well is left out by its number.
+    again = np.zeros(len(item), bool)
+    again[1:] = (item[1:] == item[:-1]) & (row[1:] == row[:-1])
+    lowest[1:] = np.where(again[1:], np.maximum(lowest[1:], highest[:-1] + 1), lowest[1:])
+    n = np.maximum(highest - lowest + 1, 0)
+    window = np.arange(n.sum()) + np.repeat(lowest - np.cumsum(n) + n, n)
+    item, row, start, length, size, step, margin = (np.repeat(x, n) for x in (item, row, start, length, size, step, margin))
+    low = np.maximum(window * step - margin, 0)
+    high = np.minimum(window * step + size + margin, length)
+    return item, row, start + low, start + high
+
+
 def _shared_words(benchmark: Benchmark, item: np.ndarray, bit: np.ndarray, low: np.ndarray,
                   high: np.ndarray) -> np.ndarray:
     """For each item and window at least the number of the window's words that the item has, for all pairs at once."""
@@ -138,23 +181,30 @@ def _shared_words(benchmark: Benchmark, item: np.ndarray, bit: np.ndarray, low:
     return np.add.reduceat(known, first, dtype=np.int64)
 
 
-def _compare(benchmark: Benchmark, item: int, words: np.ndarray, limits: Thresholds) -> tuple[float, bool]:
+def _matched(benchmark: Benchmark, item: int, words: np.ndarray, limits: Thresholds) -> float:
+    """The share of the item's words that proves a match, or 0."""
     own = benchmark.sorted_words[item]
     place = np.minimum(np.searchsorted(own, words), len(own) - 1)
     shared = words[own[place] == words]  # all that a common subsequence can consist of
-    length = len(benchmark.words[item])
+    masks, length = benchmark.masks[item], len(benchmark.words[item])
     if len(shared) < limits.paraphrased * length:
-        return 0.0, False
-    shared = shared.tolist()
-    share = common_subsequence(benchmark.masks[item], length, shared) / length
-    answer = benchmark.answers[item]
-    return share, common_subsequence(benchmark.answer_masks[item], len(answer), shared) >= limits.answered * len(answer)
-
-
-def leaked_items(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+        return 0.0
+    share = common_subsequence(masks, length, shared.tolist()) / length
+    if share >= limits.copied or share < limits.paraphrased:
+        return share if share >= limits.copied else 0.0
+    # Common words alone add up to a paraphrase in a long passage, so it has to fit into one of about the item's length.
+    answer, answer_masks, size = benchmark.answers[item], benchmark.answer_masks[item], int(length * 2 ** 0.5)
+    words = words.tolist()
+    passages = [words[i:i + size] for i in range(max(1, len(words) - size + 1))]
+    shares = [common_subsequence(masks, length, p) / length for p in passages
+              if common_subsequence(answer_masks, len(answer), p) >= limits.answered * len(answer)]
+    return max((x for x in shares if x >= limits.paraphrased), default=0.0)
+
+
+def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                  item_text_col: str = "text", answer_col: str | None = None, max_items: int = 100_000,
                  limits: Thresholds = Thresholds()) -> Column:
-    """A column for `documents`: an array of the benchmark items in each text, as (item, share, first_word).
+    """A column for documents: an array of the benchmark items in each text, as (item, share, first_word).
 
     share is the part of the item's words found in order, first_word the place of the window in the document. Words
     are compared without case and punctuation. Items without a word match nothing. The benchmark is held in memory;
@@ -166,12 +216,11 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, text_col: str = "te
     items = [tuple(r) for r in rows.limit(max_items + 1).collect()]
     if len(items) > max_items:
         raise ValueError(f"the benchmark has more than {max_items} items; search it in parts")
-    space = fit_latent_space(documents, text_col)
-    known = Benchmark(sorted(items, key=repr), space)
+    known = Benchmark(sorted(items, key=repr), limits)
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [x for a, b in slices(texts) for x in _search_texts(known, space, limits, texts.slice(a, b - a))]
+            found = [x for a, b in slices(texts) for x in _search_texts(known, limits, texts.slice(a, b - a))]
             yield pa.array([[{"item": known.ids[k], "share": s, "first_word": -at} for k, (s, at) in sorted(x.items())]
                             for x in found], pa.list_(pa.struct([("item", pa.int64()), ("share", pa.float64()),
                                                                  ("first_word", pa.int64())])))
@@ -185,6 +234,6 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, key_col: s
 
     Takes the settings of `leaked_items`.
     """
-    matches = leaked_items(documents, benchmark, text_col, item_col, **settings)
+    matches = leaked_items(benchmark, text_col, item_col, **settings)
     return (documents.select(F.col(key_col), F.explode(matches).alias("m"))
             .select(key_col, F.col("m.item").alias(item_col), "m.share", "m.first_word"))
