@@ -116,6 +116,17 @@ def test_limits_follow_the_group(spark):
     assert rules.judged(texts.limit(0), ["lang", "source"]).count() == 0
 
 
+def test_languages_are_judged_by_their_own_texts(spark):
+    # Made-up texts: 400 of short words, 20 in a language without spaces between words, and 60 with one odd text.
+    rng = random.Random(7)
+    make = lambda n, size: " ".join("".join(rng.choices("abcdefgh", k=size)) for _ in range(n))
+    rows = [(i, make(30, 5), "en", "web") for i in range(400)] + [(i, make(12, rng.randint(30, 50)), "zh", "web") for i in range(400, 420)]
+    few = [(i, make(30, 5), "en", "web") for i in range(60)] + [(60, make(30, 40), "en", "web")]
+    for made, want in ((rows, set()), (few, {60})):
+        texts = rules.measured(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"), ["doc_id", "lang", "source"])
+        assert {r.doc_id for r in rules.judged(texts, ["lang", "source"]).where("not kept").collect()} == want
+
+
 def luhn(digits):
     return sum(d - 9 * (d > 9) for d in (int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits)))) % 10 == 0
 

@@ -1,7 +1,7 @@
 """Quality rules whose limits follow the corpus.
 
 Each text is measured; quantile sketches of the measures are built for every language and source, and merged per
-language and for all texts. A text is dropped when a measure lies far outside the bulk of its group. No limit is a
+language. A text is dropped when a measure lies far outside the bulk of its group. No limit is a
 fixed number of the measure itself.
 """
 
@@ -24,6 +24,8 @@ WINDOW = 5
 MEASURES = {"mean_word_chars": 0.5, "symbols_per_word": 0.05, "dup_line_share": 0.05, "repeat_share": 0.06}
 #: Added to the number of lines, so that one repeated line among a few says little.
 _MORE_LINES = 5
+#: With so many texts of a language, its limits lie twice as far out as with very many.
+_FEW_TEXTS = 20
 
 
 def _repeated_words(words: Column) -> Column:
@@ -79,45 +81,39 @@ def _rates() -> dict[str, Column]:
             "repeat_share": F.col("n_repeat_words") / words}
 
 
-def adaptive_limits(texts: DataFrame, group_cols: list[str], least_rows: int = 200, fence: float = 3.0) -> DataFrame:
+def adaptive_limits(texts: DataFrame, group_cols: list[str], wider_rows: int = 200, fence: float = 3.0) -> DataFrame:
     """Limits of every measure for each group: the quartiles, moved outwards by `fence` times their distance.
 
-    A group of fewer than `least_rows` texts takes the limits of its first column's value, and those of all texts if
-    that has too few as well; they come from the merged sketches of its groups. Texts that failed the base rules teach
-    nothing. Null is a value like any other.
+    They are the mean of the group's own limits, which count by its rows, and those of its first column's value, which
+    count as `wider_rows` rows. The fewer texts that value has, the farther out its limits lie, so that the base rules
+    decide where there is little to learn from. Texts that failed them teach nothing. Null is a value like any other.
     """
     rates = _rates()
     sketches = texts.where("not base_failed").groupBy(*group_cols).agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates.items()])
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in rates]]
-    wider = sketches.groupBy(group_cols[0]).agg(*merged)
-    overall = sketches.agg(*merged)
-
-    def limits(df: DataFrame, keys: list[str], level: str) -> DataFrame:
-        out = []
-        for name, spread in MEASURES.items():
-            low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-            reach = fence * F.greatest(high - low, F.lit(spread))
-            out += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
-        return df.select(*keys, F.when(F.col("n") >= least_rows, F.struct(*out)).alias(level))
-
-    first = group_cols[0]
-    own, wide = limits(sketches, group_cols, "own"), limits(wider, [F.col(first).alias("_first")], "wide")
-    total = limits(overall, [F.lit(1).alias("_one")], "total")
-    joined = (own.join(wide, F.col(first).eqNullSafe(F.col("_first")), "left")
-              .withColumn("_one", F.lit(1)).join(total, "_one", "left"))
-    return joined.select(*group_cols, F.coalesce("own", "wide", "total").alias("limits"))
-
-
-def judged(texts: DataFrame, group_cols: list[str], least_rows: int = 200, fence: float = 3.0) -> DataFrame:
+    wider = sketches.groupBy(F.col(group_cols[0]).alias("_first")).agg(
+        F.sum("n").alias("_all"), *[F.kll_merge_agg_double(name).alias(f"_{name}") for name in rates])
+    own = F.col("n") / (F.col("n") + wider_rows)
+    out = []
+    for name, spread in MEASURES.items():
+        ends = []
+        for sketch in (name, f"_{name}"):
+            low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+            reach = fence * (1 + _FEW_TEXTS / F.col("_all")) * F.greatest(high - low, F.lit(spread))
+            ends.append((low - reach, high + reach))
+        out += [(own * a + (1 - own) * b).alias(f"{name}_{end}") for a, b, end in zip(*ends, ("low", "high"), strict=True)]
+    return sketches.join(wider, F.col(group_cols[0]).eqNullSafe(F.col("_first"))).select(*group_cols, F.struct(*out).alias("limits"))
+
+
+def judged(texts: DataFrame, group_cols: list[str], wider_rows: int = 200, fence: float = 3.0) -> DataFrame:
     """Adds kept: the text passed the base rules and lies within its group's limits.
 
-    Where too few texts exist to learn from, the base rules decide alone. The measures are checkpointed, since they
+    The measures are checkpointed, since they
     serve both to learn the limits and to apply them.
     """
     checkpoint_folder(texts)
     texts = texts.checkpoint()
-    limits = adaptive_limits(texts, group_cols, least_rows, fence)
+    limits = adaptive_limits(texts, group_cols, wider_rows, fence)
     named = limits.select(*[F.col(c).alias(f"_g{k}") for k, c in enumerate(group_cols)], F.col("limits").alias("_limits"))
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_g{k}")) for k, c in enumerate(group_cols)])
     within = reduce(lambda a, b: a & b, [rate.between(F.col(f"_limits.{name}_low"), F.col(f"_limits.{name}_high"))
