@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerpulse.llm import identifiers, language, quality, rules, tokens
 from tickerpulse.llm.sampling import held_out, sample_per_class
 
@@ -165,3 +166,14 @@ def test_patterns_find_unknown_forms(spark):
     masked = identifiers.masked(F.col("text"), identifiers.all_spans(F.col("found"), patterns))
     assert {r[0] for r in found.select(masked).collect() if r[0] and " 3 " in r[0]} == {"so write to mailbox: [EMAIL] or wait 3 days"}
     assert identifiers.learn_patterns(found.limit(0)) == []
+
+
+def test_spaced_numbers_are_masked_whole(spark):
+    # Made-up numbers. Most are international; the last ones are national, in groups.
+    rows = [(f"my phone: +49 30 {1234000 + i} or so",) for i in range(80)]
+    national = ["030 1234567", "(030) 123-4567", "030.123.4567"]
+    texts = spark.createDataFrame(rows + [(f"my phone: {n} at home",) for n in national], "text string")
+    masked = corpus_pipeline.mask_personal_data(spark, texts, "")
+    assert [r.text for r in masked.where("text like '%home'").collect()] == ["my phone: [PHONE] at home"] * 3
+    near = spark.createDataFrame([("port 80 10.0.0.1",)], "text string").select(identifiers.found_in(F.col("text")).alias("f")).first().f
+    assert [t.value for t in near.tokens] == ["80"] and [b.value for b in near.base] == ["10.0.0.1"]

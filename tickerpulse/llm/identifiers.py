@@ -21,8 +21,12 @@ _EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: Runs of identifier characters with a digit or an @.
-_TOKEN = r"(?<![A-Za-z0-9@._%+-])[A-Za-z._%+-]*+[0-9@][A-Za-z0-9@._%+-]*+"
+#: Groups of digits with a space, dot, hyphen or brackets between them, or else a run of identifier characters with a
+#: digit or an @.
+_TOKEN = (r"(?<![A-Za-z0-9@._%+-])(?:\(?\+?\(?[0-9]++(?:(?:\)?[\x20.-]?\(?|\x20-\x20)[0-9]++(?![A-Za-z0-9@_%+]))++"
+          r"|[A-Za-z._%+-]*+[0-9@][A-Za-z0-9@._%+-]*+)")
+#: The part of a token up to a space or bracket.
+_FIRST_PART = r"^[(+]*[^\x20()]+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: The last word before a match, with up to four marks between them.
 _CONTEXT = r"(\p{L}+[^\p{L}\p{N}]{1,4})$"
@@ -72,8 +76,17 @@ def found_in(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     tokens = F.when(text.rlike("[0-9@]"), _matches(text, _TOKEN, -1)).otherwise(F.array().cast(_SPAN))
 
+    def before(t: Column, base: Column) -> Column:
+        """The token, without the groups of digits from the first one on that a base span takes."""
+        later = F.array_min(F.transform(F.filter(base, lambda b: (b["start"] > t["start"]) & (b["start"] < t["end"])),
+                                        lambda b: b["start"]))
+        value = F.when(later.isNull(), t["value"]).otherwise(F.regexp_extract(
+            F.substring(t["value"], F.lit(1), later - t["start"]), r"^(.*[0-9])[\x20()-]+$", 1))
+        return F.struct(t["start"], t["rank"], (t["start"] + F.length(value)).alias("end"), t["context"], value.alias("value"))
+
     def apart(base: Column) -> Column:
-        free = F.filter(tokens, lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+        free = F.filter(tokens, lambda t: ~F.exists(base, lambda b: (b["start"] <= t["start"]) & (t["start"] < b["end"])))
+        free = F.filter(F.transform(free, lambda t: before(t, base)), lambda t: t["value"] != "")
         return F.struct(base.alias("base"), free.alias("tokens"))
 
     return let(_base_spans(text), apart)
@@ -109,12 +122,18 @@ def learn_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, least_
     return sorted((r.pattern, r.kind) for r in trusted.select("pattern", "kind").collect())
 
 
+def _as_kind(token: Column, kind: Column) -> Column:
+    """The token as a span of its kind; only card and phone numbers run over spaces and brackets."""
+    value = F.when(kind >= KINDS.index("card"), token["value"]).otherwise(F.regexp_extract(token["value"], _FIRST_PART, 0))
+    return F.struct(token["start"], kind.alias("rank"), (token["start"] + F.length(value)).alias("end"), token["context"],
+                    value.alias("value"))
+
+
 def all_spans(found: Column, patterns: list[tuple[str, int]]) -> Column:
     """The base spans and the tokens that trusted patterns introduce, by place."""
     def introduced(kind: int) -> Column:
         words = [pattern for pattern, k in patterns if k == kind]
-        return F.transform(F.filter(found["tokens"], lambda t: t["context"].isin(words)), lambda t: F.struct(
-            t["start"], F.lit(kind).alias("rank"), t["end"], t["context"], t["value"]))
+        return F.transform(F.filter(found["tokens"], lambda t: t["context"].isin(words)), lambda t: _as_kind(t, F.lit(kind)))
 
     added = [introduced(kind) for kind in sorted({k for _, k in patterns})]
     return F.array_sort(F.concat(found["base"], *added)) if added else found["base"]
