@@ -44,10 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal identifiers in the texts by their kind."""
-    found = identifiers.found_in(F.col("text"))
-    patterns = identifiers.learn_patterns(docs.select(found.alias("found")))
-    columns = [F.col(c) for c in docs.columns if c != "text"]
-    spans = docs.select("text", *columns, identifiers.all_spans(found, patterns).alias("_spans"))
+    found = docs.withColumn("_found", identifiers.found_in(F.col("text")))
+    patterns = identifiers.learn_patterns(found.select(F.col("_found").alias("found")))
+    spans = identifiers.with_all_spans(found, patterns, "_found", "_spans")
     return spans.withColumn("text", identifiers.masked(F.col("text"), F.col("_spans"))).select(*docs.columns)
 
 

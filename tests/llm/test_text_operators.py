@@ -162,10 +162,19 @@ def test_patterns_find_unknown_forms(spark):
     texts = spark.createDataFrame(rows, "text string")
     found = texts.select("text", identifiers.found_in(F.col("text")).alias("found"))
     patterns = identifiers.learn_patterns(found)
-    assert patterns == [("mailbox: ", 0)]
-    masked = identifiers.masked(F.col("text"), identifiers.all_spans(F.col("found"), patterns))
-    assert {r[0] for r in found.select(masked).collect() if r[0] and " 3 " in r[0]} == {"so write to mailbox: [EMAIL] or wait 3 days"}
-    assert identifiers.learn_patterns(found.limit(0)) == []
+    assert [tuple(r) for r in patterns.collect()] == [("mailbox: ", 0)]
+    masked = identifiers.masked(F.col("text"), F.col("spans"))
+    spans = identifiers.with_all_spans(found, patterns, "found", "spans")
+    assert {r[0] for r in spans.select(masked).collect() if r[0] and " 3 " in r[0]} == {"so write to mailbox: [EMAIL] or wait 3 days"}
+    assert identifiers.learn_patterns(found.limit(0)).count() == 0
+
+
+def test_rare_patterns_are_trusted_in_large_corpora(spark):
+    # Made-up addresses: 12 after a rare word, 15,000 after a common one.
+    texts = spark.range(15_012).select(F.concat(F.when(F.col("id") < 12, "posta: ").otherwise("mail: "), F.lit("user"), "id",
+                                                F.lit("@mail.example")).alias("text"))
+    patterns = identifiers.learn_patterns(texts.select(identifiers.found_in(F.col("text")).alias("found")))
+    assert {tuple(r) for r in patterns.collect()} == {("posta: ", 0), ("mail: ", 0)}
 
 
 def test_spaced_numbers_are_masked_whole(spark):

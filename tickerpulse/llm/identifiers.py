@@ -92,14 +92,12 @@ def found_in(text: Column) -> Column:
     return let(_base_spans(text), apart)
 
 
-def learn_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, least_seeds: int = 10,
-                   least_share: float = 0.001) -> list[tuple[str, int]]:
-    """The trusted patterns with the kind they introduce, from a column `found` made by found_in.
+def learn_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, least_seeds: int = 10) -> DataFrame:
+    """The trusted patterns as (pattern, kind), from a column `found` made by found_in.
 
     A pattern's score for a kind is the mean score of the distinct tokens it introduces, with two unknown ones added;
     a seed scores 1 for its kind, any other token the best score of its patterns. A trusted pattern scores at least
-    `trust` and introduces at least `least_seeds` seeds of the kind and `least_share` of all of them, so there can be
-    no more than 1 / least_share patterns of a kind, however large the corpus.
+    `trust` and introduces at least `least_seeds` seeds of the kind.
     """
     checkpoint_folder(found)
     each = found.select(F.explode(F.concat("found.base", "found.tokens")).alias("s")).where("s.context <> ''")
@@ -116,10 +114,7 @@ def learn_patterns(found: DataFrame, rounds: int = 3, trust: float = 0.8, least_
             others = (links.where("seed < 0").join(patterns.where("score > 0.1"), "pattern").groupBy("token", "kind")
                       .agg(F.max("score").alias("score")))
             scores = seeds.unionByName(others).groupBy("token", "kind").agg(F.max("score").alias("score")).checkpoint()
-    totals = links.where("seed >= 0").groupBy(F.col("seed").alias("kind")).agg(F.count("*").alias("all"))
-    trusted = patterns.join(totals, "kind").where((F.col("score") >= trust) & (F.col("seeds") >= least_seeds)
-                                                  & (F.col("seeds") >= least_share * F.col("all")))
-    return sorted((r.pattern, r.kind) for r in trusted.select("pattern", "kind").collect())
+    return patterns.where((F.col("score") >= trust) & (F.col("seeds") >= least_seeds)).select("pattern", "kind").checkpoint()
 
 
 def _as_kind(token: Column, kind: Column) -> Column:
@@ -129,14 +124,22 @@ def _as_kind(token: Column, kind: Column) -> Column:
                     value.alias("value"))
 
 
-def all_spans(found: Column, patterns: list[tuple[str, int]]) -> Column:
-    """The base spans and the tokens that trusted patterns introduce, by place."""
-    def introduced(kind: int) -> Column:
-        words = [pattern for pattern, k in patterns if k == kind]
-        return F.transform(F.filter(found["tokens"], lambda t: t["context"].isin(words)), lambda t: _as_kind(t, F.lit(kind)))
+def with_all_spans(rows: DataFrame, patterns: DataFrame, found_col: str, spans_col: str) -> DataFrame:
+    """Adds the base spans and the tokens that trusted patterns introduce, by place.
 
-    added = [introduced(kind) for kind in sorted({k for _, k in patterns})]
-    return F.array_sort(F.concat(found["base"], *added)) if added else found["base"]
+    Rows are matched with their tokens by two hashes of what was found in them, since equal finds have equal spans.
+    """
+    found = F.col(found_col)
+    # Rows without tokens match nothing; their other columns keep them from meeting in one task.
+    others = F.xxhash64(*[F.col(c) for c, kind in rows.dtypes if "map<" not in kind])
+    keys = [F.when(F.size(found["tokens"]) > 0, F.xxhash64(found)).otherwise(others), F.xxhash64(F.lit(1), found)]
+    tokens = rows.select(keys[0].alias("_a"), keys[1].alias("_b"), F.explode(found["tokens"]).alias("_t")).where("_t.context <> ''")
+    known = patterns.select(F.col("pattern").alias("_pattern"), F.col("kind").alias("_kind"))
+    added = (tokens.join(known, F.col("_t.context") == F.col("_pattern")).groupBy("_a", "_b")
+             .agg(F.collect_set(_as_kind(F.col("_t"), F.col("_kind"))).alias("_added")))
+    spans = F.array_sort(F.concat(found["base"], F.coalesce("_added", F.array().cast(_SPAN))))
+    return (rows.join(added, (keys[0] == F.col("_a")) & (keys[1] == F.col("_b")), "left")
+            .withColumn(spans_col, spans).drop("_a", "_b", "_added"))
 
 
 def span_text(spans: Column) -> Column:

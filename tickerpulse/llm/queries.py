@@ -66,13 +66,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The places of personal identifiers in every document: counts and a digest of the base patterns', and all spans."""
     found = _table(spark, folder, "documents").select("doc_id", identifiers.found_in(F.col("text")).alias("found"))
-    patterns = identifiers.learn_patterns(found)
+    spans = identifiers.with_all_spans(found, identifiers.learn_patterns(found), "found", "spans")
     base = F.col("found.base")
     ranks = F.transform(base, lambda s: s["rank"])
     counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}")
               for rank, kind in enumerate(identifiers.KINDS)]
-    return found.select("doc_id", *counts, F.sha2(identifiers.span_text(base), 256).alias("base_sha256"),
-                        identifiers.span_text(identifiers.all_spans(F.col("found"), patterns)).alias("spans"))
+    return spans.select("doc_id", *counts, F.sha2(identifiers.span_text(base), 256).alias("base_sha256"),
+                        identifiers.span_text(F.col("spans")).alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
