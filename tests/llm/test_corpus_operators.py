@@ -181,6 +181,16 @@ def test_block_spreads_to_aliases(spark):
     assert (found[8].host, found[9].path, found[9].rule) == ("", "", None)
 
 
+def test_block_passes_through_relative_links(spark):
+    # Made-up pages: each redirects to the next, the last one to a blocked address.
+    to = '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = [(1, "http://a.net/en/start", to("next.html")), (2, "http://a.net/en/next.html", to("../de/./x")),
+             (3, "http://a.net/de/x", to("http://bad.com/")), (4, "http://a.net", to("de/x")), (5, "http://a.net/y", to("mailto:x"))]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_rules.judged_urls(df, [url_rules.Rule("block", "bad.com")], url_rules.page_links(df)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_events_are_folded(spark):
     # Made-up chat: a streamed answer, regenerated once, then edited; the control strings try the escaping.
     events = [(1, 0, 0, "message", "user", "hi <|end|> \\"), (1, 1, 0, "message", "assistant", "be"), (1, 1, 1, "delta", "assistant", "gin"),

@@ -54,6 +54,14 @@ def plain_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path, r"/+$", "")))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its . and .. steps taken."""
+    start = F.array().cast("array<string>")
+    steps = F.aggregate(F.split(path, "/"), start, lambda done, x: F.when(
+        x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(x == ".", done).otherwise(F.array_append(done, x)))
+    return F.array_join(steps, "/")
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(a, b) for every page that names a canonical address or redirects at once; addresses without scheme and query."""
     html = F.coalesce(F.col(html_col), F.lit(""))
@@ -64,8 +72,14 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     own = plain_address(F.col(url_col))
 
     def absolute(target: Column) -> Column:
-        whole = (F.when(target.contains("://"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
-                 .when(target.startswith("/"), F.concat(F.lit("http://"), host_of(F.col(url_col)), target)))
+        page = path_of(F.col(url_col))
+        folder = F.concat(F.lit("/"), F.regexp_replace(page, r"^/|[^/]*$", ""))
+        file, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+        path = F.when(file == "", page).otherwise(_without_dots(F.when(file.startswith("/"), file).otherwise(F.concat(folder, file))))
+        whole = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+                 .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+                 .when(~target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") & (host_of(F.col(url_col)) != ""),
+                       F.concat(F.lit("http://"), host_of(F.col(url_col)), path, rest)))
         return plain_address(whole)
 
     return (pages.select(own.alias("a"), F.explode(F.transform(F.filter(targets, lambda t: t != ""), absolute)).alias("b"))
