@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import contamination, identifiers, language, near_duplicates, quality, rules, shards, tokens, url_rules
+from tickerpulse.llm import contamination, filter_audit, identifiers, language, near_duplicates, quality, rules, shards, tokens, url_rules
 from tickerpulse.llm.sampling import held_out
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -93,3 +93,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                               quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each source, in every order of application."""
+    failures = filter_audit.failed_filters(_table(spark, folder, "documents"))
+    return filter_audit.interaction_report(failures, _table(spark, folder, "labels"))
