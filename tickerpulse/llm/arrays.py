@@ -79,17 +79,17 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(texts: pa.Array, folded: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in reading order, and each row's bounds in them."""
-    data, bounds = text_buffer(texts)
-    if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = ~(_FOLDED_SEPARATOR if folded else _SEPARATOR)[data]
-    data = _FOLD[data] if folded else data
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A to Z in lower case and all others as they are."""
+    return _FOLD[data]
+
+
+def run_hashes(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all runs of bytes that are `inside`, with the first and last place of each; no run leaves its row."""
     first = np.empty(len(data) + 1, bool)
     first[0], first[-1] = True, True
     np.logical_not(inside[:-1], out=first[1:-1])
-    first[bounds] = True  # a word never runs on into the next row
+    first[bounds] = True
     starts = np.flatnonzero(first[:-1] & inside)
     ends = np.flatnonzero(inside & np.append(first[1:-1] | ~inside[1:], True))
     power, inverse = _power_tables(len(data))
@@ -98,7 +98,16 @@ def word_hashes(texts: pa.Array, folded: bool = False) -> tuple[np.ndarray, np.n
         total *= power[:len(data)]
         np.add.accumulate(total, out=total)
         before = np.where(starts > 0, total[starts - 1], np.uint64(0))
-        hashes = mix((total[ends] - before) * inverse[starts])
+        return mix((total[ends] - before) * inverse[starts]), starts, ends
+
+
+def word_hashes(texts: pa.Array, folded: bool = False, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in reading order, and each row's bounds in them; with `lower`, A to Z count as a to z."""
+    data, bounds = text_buffer(texts)
+    if not len(data):
+        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
+    inside = ~(_FOLDED_SEPARATOR if folded else _SEPARATOR)[data]
+    hashes, starts, _ = run_hashes(lower_bytes(data) if folded or lower else data, bounds, inside)
     return hashes, np.searchsorted(starts, bounds)
 
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import contamination, filter_audit, identifiers, language, near_duplicates, quality, rules, shards, tokens, url_rules
+from tickerpulse.llm import (collocations, contamination, filter_audit, identifiers, language, near_duplicates, quality, rules,
+                             shards, tokens, url_rules)
 from tickerpulse.llm.sampling import held_out
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +100,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five text filters remove from the documents of each source, in every order of application."""
     failures = filter_audit.failed_filters(_table(spark, folder, "documents"))
     return filter_audit.interaction_report(failures, _table(spark, folder, "labels"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
