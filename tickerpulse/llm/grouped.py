@@ -6,22 +6,51 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.components import connected_components
 
-def in_blocks(df: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
-    """Splits every group into `blocks` parts by a hash of its members and deals out each pair of parts.
 
-    A row of a group with n blocks appears n times, once with every other part, so that any two members of a group
-    meet in a pair of bounded size. Adds `part`, which names the pair; groups of one block keep one row a member.
+def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) -> DataFrame:
+    """(a, b): links between alike members of a group, enough to connect all that belong together.
+
+    groups: (group, first, blocks), with a group's first member and the number of blocks it is cut into. members: (group,
+    node) and what `compare` needs; that takes sorted batches with a column `part` and gives links within each part.
+
+    Every block is compared on its own and with the group's first member. Members that no link ties to the first one
+    after that meet all others, block by block. So a large group of copies is dealt out about once, and only members that
+    stay apart cost more.
     """
-    n = F.greatest(F.lit(1), blocks).cast("int")
-    own = F.pmod(F.xxhash64(member, F.lit("block")), n).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    return (df.withColumn("_n", n).withColumn("_own", own).withColumn("_other", other)
-            .withColumn("part", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other")))
-            .drop("_n", "_own", "_other"))
+    def linked(placed: DataFrame) -> DataFrame:
+        columns = [c for c in members.columns if c != "group"]
+        return placed.select("part", *columns).repartition("part").sortWithinPartitions("part").mapInArrow(compare, "a long, b long")
+
+    groups = groups.withColumn("blocks", F.greatest(F.lit(1), F.col("blocks")).cast("int"))
+    own = F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks")).cast("int")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = members.join(groups, "group").withColumn("place", F.explode(
+        F.when(F.col("node") == F.col("first"), everywhere).otherwise(F.array(own))))
+    links = linked(placed.withColumn("part", F.xxhash64("group", "place"))).checkpoint()
+
+    large = groups.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    found = connected_components(links)
+    one, all_members = found.select(F.col("node").alias("first"), F.col("component").alias("first_in")), members.select("group", "node")
+    apart = F.coalesce("component", "node") != F.coalesce("first_in", "first")
+    state = (all_members.join(large, "group").join(found, "node", "left").join(one, "first", "left")
+             .select("group", "node", "blocks", apart.alias("apart")).checkpoint())
+    # As many blocks of members that stay apart as keep a block's size.
+    open_groups = (state.groupBy("group", "blocks").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("long")).alias("m"))
+                   .where("m > 0").select("group", F.ceil(F.col("blocks") * F.col("m") / F.col("n")).cast("int").alias("rest")))
+    part_of = F.pmod(F.xxhash64("node", F.lit("rest")), F.col("rest")).cast("int")
+    meets_rest = F.transform(F.sequence(F.lit(0), F.col("rest") - 1), lambda i: F.struct(i.alias("i"), own.alias("j")))
+    meets_all = F.transform(everywhere, lambda j: F.struct(part_of.alias("i"), j.alias("j")))
+    places = F.when(F.col("apart"), F.array_distinct(F.concat(meets_rest, meets_all))).otherwise(meets_rest)
+    again = (state.join(open_groups, "group").select("group", "node", F.explode(places).alias("place"))
+             .join(members, ["group", "node"]).withColumn("part", F.xxhash64("group", "place.i", "place.j", F.lit("rest"))))
+    return links.unionAll(linked(again))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerpulse.llm.arrays import mix, shingle_hashes, slices, word_hashes
 from tickerpulse.llm.bagminhash import multisets, signatures
 from tickerpulse.llm.components import checkpoint_folder, connected_components
-from tickerpulse.llm.grouped import in_blocks, spanning_links, whole_groups
+from tickerpulse.llm.grouped import links_in_groups, spanning_links, whole_groups
 
 #: Words in a run.
 RUN = 5
@@ -126,24 +126,19 @@ def near_duplicate_classes(documents: DataFrame, key_col: str = "doc_id", text_c
               .select("key", "node", "s.bands", "s.signature").checkpoint())
     bands = signed.select("node", F.explode("bands").alias("band"))
     # Copies of one text fill a bucket with a single node, which needs no comparison.
-    shared = (bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                        F.count("*").alias("rows")).where("low < high").select("band", "rows"))
-    members = bands.join(shared, "band").distinct()
+    shared = (bands.groupBy(F.col("band").alias("group")).agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("rows"))
+              .where("first < last").select("group", "first", F.ceil(F.col("rows") / BLOCK_TEXTS).alias("blocks")).checkpoint())
+    members = bands.withColumnRenamed("band", "group").join(shared.select("group"), "group").distinct()
     signs = signed.select("node", "signature").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
-    buckets = in_blocks(members, "band", "node", F.ceil(F.col("rows") / BLOCK_TEXTS)).join(signs, "node")
     # Five standard errors below the threshold, so that the estimate does not lose a pair.
     least = similarity - 5 * (similarity * (1 - similarity) / (BANDS * BAND_ROWS)) ** 0.5
-    close = (buckets.select("part", "node", "signature").repartition("part").sortWithinPartitions("part")
-             .mapInArrow(_similar_signatures(least), "a long, b long"))
-    families = connected_components(close)
+    families = connected_components(links_in_groups(shared, members.join(signs, "node"), _similar_signatures(least)))
 
     texts = (documents.select(F.xxhash64(text).alias("node"), text.alias("text")).join(families, "node")
-             .groupBy("node", "component").agg(F.min("text").alias("text")))
-    sizes = texts.groupBy("component").agg(F.greatest(F.count("*") / BLOCK_TEXTS,
-                                                      F.sum(F.length("text")) / BLOCK_CHARS).alias("blocks"))
-    links = (in_blocks(texts.join(sizes, "component"), "component", "node", F.ceil("blocks"))
-             .select("part", "node", "text").repartition("part").sortWithinPartitions("part")
-             .mapInArrow(_overlapping_texts(similarity), "a long, b long"))
+             .groupBy("node", F.col("component").alias("group")).agg(F.min("text").alias("text")))
+    sizes = texts.groupBy("group").agg(F.min("node").alias("first"), F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARS)).alias("blocks"))
+    links = links_in_groups(sizes, texts, _overlapping_texts(similarity))
     classes = connected_components(links)
     return (signed.select("key", "node").join(classes, "node", "left")
             .select(F.col("key").alias(key_col), F.col("node").alias("text_hash"),
