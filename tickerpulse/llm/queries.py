@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import (collocations, contamination, filter_audit, identifiers, language, near_duplicates, quality, rules,
-                             shards, tokens, url_rules)
+                             set_join, shards, tokens, url_rules)
 from tickerpulse.llm.sampling import held_out
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,3 +105,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def similar_document_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of every document among those that share nearly all of their three-word runs."""
+    return set_join.similar_documents(_table(spark, folder, "documents"))
