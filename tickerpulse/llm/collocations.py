@@ -8,6 +8,7 @@ the next summary. One more pass counts the marked sequences exactly.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,32 +100,43 @@ def _hash_counts(part_bits: int, lengths: range, filters: Broadcast):
 
     def pack(held: list[np.ndarray]) -> pa.RecordBatch:
         items, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
-        part = (items >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(items), np.int64)
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
-        ends = np.append(first[1:], len(part))
-        packed = [[f(items[a:b], counts[a:b]) for a, b in zip(first, ends, strict=False)] for f in (
-            lambda x, n: int(n.sum()), lambda x, n: x.tobytes(), lambda x, n: n.astype(np.uint32).tobytes())]
-        return pa.RecordBatch.from_arrays([pa.array(part[first]), pa.array(packed[0], pa.int64()), pa.array(packed[1], pa.binary()),
-                                           pa.array(packed[2], pa.binary())], ["part", "mass", "items", "counts"])
+        part = (items >> np.uint64(64 - part_bits)).astype(np.int64)
+        # The next 32 bits of a hash are enough here: where they are equal, a rare sequence passes at worst.
+        items = ((items << np.uint64(part_bits)) >> np.uint64(32)).astype(np.uint32)
+        bounds = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)]), len(part))
+        rows = [(int(part[a]), int(counts[a:b].sum()), items[a:b].tobytes(), _packed(counts[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return _batch(rows, part=pa.int64(), mass=pa.int64(), items=pa.binary(), counts=pa.binary())
     return count
 
 
+def _batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in one byte each if they are all small, else in eight."""
+    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.int64).tobytes()
+
+
+def _unpacked(counts: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(counts, np.uint8 if len(counts) == n else np.int64).astype(np.int64)
+
+
 def _survivors(part_bits: int, least: int):
     """Each part's share of the bitmap of sequences that may occur `least` times."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, summary, held, size = None, None, [], 0
 
         def merge() -> None:
-            items = [np.frombuffer(x, np.uint64) for x, _ in held]
-            counts = [np.frombuffer(n, np.uint32) for _, n in held]
-            summary.merge(np.concatenate([np.empty(0, np.uint64), *items]), np.concatenate([np.empty(0, np.uint32), *counts]).astype(np.int64))
+            items = [np.frombuffer(x, np.uint32) for x, _ in held]
+            counts = [_unpacked(n, len(x) // 4) for x, n in held]
+            summary.merge(np.concatenate([np.empty(0, np.uint32), *items]), np.concatenate([np.empty(0, np.int64), *counts]))
 
         def bitmap() -> pa.RecordBatch:
             merge()
             bits = np.zeros(1 << (FILTER_BITS - part_bits), bool)
-            place = summary.at_least(least) >> np.uint64(64 - FILTER_BITS)
-            bits[(place - np.uint64(current << (FILTER_BITS - part_bits))).astype(np.int64)] = True
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([np.packbits(bits).tobytes()])], ["part", "bits"])
+            bits[summary.at_least(least) >> np.uint32(32 - FILTER_BITS + part_bits)] = True
+            return _batch([(current, np.packbits(bits).tobytes())], part=pa.int64(), bits=pa.binary())
 
         for batch in batches:
             for part, mass, items, counts in zip(*[batch[c] for c in ("part", "mass", "items", "counts")], strict=True):
@@ -133,8 +145,8 @@ def _survivors(part_bits: int, least: int):
                         yield bitmap()
                     current, held, size = part.as_py(), [], 0
                     summary = MisraGries(SPARE * (mass.as_py() // least + 1))
-                held.append((items.as_buffer(), counts.as_buffer()))
-                size += len(items.as_buffer()) // 8
+                held.append((items.as_py(), counts.as_py()))
+                size += len(held[-1][0]) // 4
                 if size > summary.capacity:
                     merge()
                     held, size = [], 0
@@ -156,18 +168,22 @@ def frequent_filter(texts: DataFrame, lengths: range, filters: list[np.ndarray],
     return out
 
 
-def _exact_counts(filters: Broadcast):
-    """(language, phrase, count) for the marked sequences; the phrase is empty for the number of all words."""
+def _exact_counts(part_bits: int, filters: Broadcast):
+    """The marked sequences of a task and their numbers, in sorted lists by language and part of the hashes.
+
+    An empty phrase stands for all words of the language.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, list] = {}
         words: dict[str, int] = {}
 
         def counted() -> pa.RecordBatch:
-            rows = [*found.values(), *([name, "", n] for name, n in words.items())]
-            out = pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in
-                                              enumerate((pa.string(), pa.string(), pa.int64()))], ["name", "phrase", "n"])
+            lists: dict[tuple[int, str], list] = {(0, name): [("", n)] for name, n in words.items()}
+            for item, (name, phrase, n) in found.items():
+                lists.setdefault((item >> (64 - part_bits), name), []).append((phrase, n))
             found.clear(), words.clear()
-            return out
+            rows = [(*key, "\n".join(p for p, _ in sorted(own)), _packed(np.array([n for _, n in sorted(own)]))) for key, own in lists.items()]
+            return _batch(rows, part=pa.int64(), name=pa.string(), phrases=pa.string(), counts=pa.binary())
 
         for batch in batches:
             for a, b in slices(batch["text"]):
@@ -189,6 +205,27 @@ def _exact_counts(filters: Broadcast):
     return count
 
 
+def _merged_counts(least: int):
+    """Adds up the lists of one part after another."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, {}
+
+        def frequent() -> pa.RecordBatch:
+            rows = [(name, phrase, n) for name, own in total.items() for phrase, n in own.items() if n >= least or not phrase]
+            return _batch(rows, name=pa.string(), phrase=pa.string(), n=pa.int64())
+
+        for batch in batches:
+            for part, name, phrases, counts in zip(*[batch[c].to_pylist() for c in ("part", "name", "phrases", "counts")], strict=True):
+                if part != current:
+                    yield frequent()
+                    current, total = part, {}
+                own, phrases = total.setdefault(name, Counter()), phrases.split("\n")
+                for phrase, n in zip(phrases, _unpacked(counts, len(phrases)).tolist(), strict=True):
+                    own[phrase] += n
+        yield frequent()
+    return merge
+
+
 def phrase_counts(documents: DataFrame, least: int, text_col: str = "text", language_col: str = "lang") -> DataFrame:
     """(name, phrase, n) for every sequence of one to four words that occurs at least `least` times in its language.
 
@@ -203,8 +240,8 @@ def phrase_counts(documents: DataFrame, least: int, text_col: str = "text", lang
         marked = frequent_filter(texts, lengths, filters, least, part_bits)
         filters += [marked] * len(lengths)
     known = texts.sparkSession.sparkContext.broadcast(filters)
-    return (texts.mapInArrow(_exact_counts(known), "name string, phrase string, n long").groupBy("name", "phrase")
-            .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")))
+    return (texts.mapInArrow(_exact_counts(part_bits, known), "part long, name string, phrases string, counts binary")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(_merged_counts(least), "name string, phrase string, n long"))
 
 
 def _words(phrase: Column, first: Column | int, count: Column | int) -> Column:

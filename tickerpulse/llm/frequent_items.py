@@ -6,7 +6,7 @@ import numpy as np
 
 
 class MisraGries:
-    """Counts weighted 64-bit items with at most `capacity` counters.
+    """Counts weighted integers with at most `capacity` counters.
 
     A counter falls short of its item's true weight by `lost` at most, which is less than the whole weight divided by
     the capacity. An item heavier than that always has a counter.
@@ -14,7 +14,7 @@ class MisraGries:
 
     def __init__(self, capacity: int) -> None:
         self.capacity = capacity
-        self.items, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.items, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
         self.lost = 0
 
     def merge(self, items: np.ndarray, counts: np.ndarray) -> None:
