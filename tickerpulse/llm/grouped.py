@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpulse.llm.components import connected_components
-
 
 def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) -> DataFrame:
     """(a, b): links between alike members of a group, enough to connect all that belong together.
@@ -18,8 +16,8 @@ def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) ->
     groups: (group, first, blocks), with a group's first member and the number of blocks it is cut into. members: (group,
     node) and what `compare` needs; that takes sorted batches with a column `part` and gives links within each part.
 
-    Every block is compared on its own and with the group's first member. Members that no link ties to the first one
-    after that meet all others, block by block. So a large group of copies is dealt out about once, and only members that
+    `first` is the group's smallest node and links lead from a smallest node to others, as `stars` makes them. Every block
+    is compared on its own and with the first member. Members that no link ties to the first one after that meet all others, block by block. So a large group of copies is dealt out about once, and only members that
     stay apart cost more.
     """
     def linked(placed: DataFrame) -> DataFrame:
@@ -36,10 +34,9 @@ def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) ->
     large = groups.where("blocks > 1")
     if large.isEmpty():
         return links
-    found = connected_components(links)
-    one, all_members = found.select(F.col("node").alias("first"), F.col("component").alias("first_in")), members.select("group", "node")
-    apart = F.coalesce("component", "node") != F.coalesce("first_in", "first")
-    state = (all_members.join(large, "group").join(found, "node", "left").join(one, "first", "left")
+    tied = links.select(F.col("a").alias("first"), F.col("b").alias("node"), F.lit(False).alias("apart")).distinct()
+    apart = F.coalesce("apart", F.col("node") != F.col("first"))
+    state = (members.select("group", "node").join(large, "group").join(tied, ["first", "node"], "left")
              .select("group", "node", "blocks", apart.alias("apart")).checkpoint())
     # As many blocks of members that stay apart as keep a block's size.
     open_groups = (state.groupBy("group", "blocks").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("long")).alias("m"))
@@ -89,3 +86,19 @@ def spanning_links(n: int, neighbours: Callable[[int], np.ndarray]) -> list[tupl
             if left == 1:
                 break
     return links
+
+
+def stars(nodes: np.ndarray, links: list[tuple[int, int]]) -> np.ndarray:
+    """Pairs of nodes that connect what links between their places connect: the smallest node of each with all others."""
+    root: dict[int, int] = {}
+
+    def top(i: int) -> int:
+        while (up := root.get(i, i)) != i:
+            root[i] = root.get(up, up)
+            i = up
+        return i
+
+    for a, b in links:
+        a, b = sorted((top(a), top(b)), key=nodes.__getitem__)
+        root[b] = a
+    return np.array([(nodes[top(i)], nodes[i]) for i in list(root)], np.int64).reshape(-1, 2)

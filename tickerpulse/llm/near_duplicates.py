@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickerpulse.llm.arrays import mix, shingle_hashes, slices, word_hashes
 from tickerpulse.llm.bagminhash import multisets, signatures
 from tickerpulse.llm.components import checkpoint_folder, connected_components
-from tickerpulse.llm.grouped import links_in_groups, spanning_links, whole_groups
+from tickerpulse.llm.grouped import links_in_groups, spanning_links, stars, whole_groups
 
 #: Words in a run.
 RUN = 5
@@ -56,11 +56,12 @@ def _similar_signatures(least: float):
             sizes = np.diff(bounds)
             first = bounds[:-1][sizes == 2]
             close = first[(signs[first] == signs[first + 1]).mean(axis=1) >= least] if len(first) else first
-            links = [np.stack([nodes[close], nodes[close + 1]], 1)]
+            pairs = np.stack([nodes[close], nodes[close + 1]], 1)
+            links = [np.sort(pairs, axis=1)]
             for a, b in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2], strict=True):
                 own = signs[a:b]
                 found = spanning_links(b - a, lambda i, x=own: i + 1 + np.flatnonzero((x[i + 1:] == x[i]).mean(1) >= least))
-                links.append(nodes[a + np.array(found, np.int64).reshape(-1, 2)])
+                links.append(stars(nodes[a:b], found))
             out = np.concatenate(links)
             yield pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
     return compare
@@ -73,7 +74,7 @@ def _overlapping_texts(similarity: float):
             nodes, links = table["node"].to_numpy(), [np.empty((0, 2), np.int64)]
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 found = overlap_links(table["text"].slice(a, b - a).combine_chunks(), similarity)
-                links.append(nodes[a + np.array(found, np.int64).reshape(-1, 2)])
+                links.append(stars(nodes[a:b], found))
             out = np.concatenate(links)
             yield pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
     return compare

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.llm.arrays import mix, shingle_hashes, slices, word_hashes
 from tickerpulse.llm.components import checkpoint_folder, connected_components
-from tickerpulse.llm.grouped import links_in_groups, whole_groups
+from tickerpulse.llm.grouped import links_in_groups, stars, whole_groups
 from tickerpulse.llm.signature_tree import SignatureTree, bitmaps
 
 #: Words in a run.
@@ -77,7 +77,7 @@ def _links(percent: int, exact: bool):
                 else:
                     maps = np.frombuffer(b"".join(table["map"].slice(a, b - a).to_pylist()), np.uint64).reshape(b - a, -1)
                     found = SignatureTree(sizes[a:b], maps, percent).links()
-                links.append(nodes[a + np.array(found, np.int64).reshape(-1, 2)])
+                links.append(stars(nodes[a:b], found))
             out = np.concatenate(links)
             yield pa.RecordBatch.from_arrays([pa.array(out[:, 0]), pa.array(out[:, 1])], ["a", "b"])
     return compare
