@@ -49,6 +49,7 @@ def plain_report(rows, good, toxic):
 
 def test_report_equals_plain_count(spark, odd_documents, monkeypatch):
     monkeypatch.setattr(filter_audit, "RANGE_BYTES", 20_000)
+    monkeypatch.setattr(filter_audit, "HELD_BYTES", 20_000)
     monkeypatch.setattr(filter_audit, "TEXTS_PER_BOUND", 2)
     rng = random.Random(2)
     make = lambda: " ".join(rng.choice(["a", "B", "#", *map(str, range(400))]) for _ in range(rng.choice([3, 150, 250, 260])))

@@ -27,7 +27,7 @@ FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT, SYMBOLS = 200, 50, 2, b"#$%&*|"
 REPEATED = 1 << FILTERS.index("E")
 #: Bytes of text in one range, and in one trie before the texts are dealt out.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES, HELD_BYTES = 8 << 20, 32 << 20
 #: Texts looked at for each bound between ranges.
 TEXTS_PER_BOUND = 8
 
@@ -88,7 +88,7 @@ def _judge(bounds: list[bytes]):
                                              texts.cast(pa.binary()).to_pylist(), strict=True):
                 rows.append((key, part, int(mask), text, trie.insert(text, key) if key is not None else None))
                 size += len(text)
-            if size > RANGE_BYTES:
+            if size > HELD_BYTES:
                 yield _send(rows, bounds)
                 trie, rows, size = TextTrie(), [], 0
         yield _send(rows, bounds)
@@ -140,9 +140,10 @@ def failed_filters(documents: DataFrame, key_col: str = "doc_id", text_col: str
     """
     chosen = documents.select(F.col(key_col).cast("long").alias("key"), F.coalesce(F.col(part_col), F.lit("")).alias("part"),
                               F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    judged = chosen.mapInArrow(_judge(range_bounds(chosen.select("text"))),
-                               "key long, part string, failed int, copies long, text binary, place int")
-    return judged.repartition("place").sortWithinPartitions("place").mapInArrow(_meet, _MARKED)
+    bounds = range_bounds(chosen.select("text"))
+    judged = chosen.mapInArrow(_judge(bounds), "key long, part string, failed int, copies long, text binary, place int")
+    tasks = max(len(bounds) + 1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return judged.repartition(tasks, "place").sortWithinPartitions("place").mapInArrow(_meet, _MARKED)
 
 
 def interaction_report(failures: DataFrame, labels: DataFrame, key_col: str = "doc_id", good_col: str = "quality",
