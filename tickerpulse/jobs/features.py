@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.operators import activity, bars, labels, splits, windows
+from tickerpulse.operators import activity, bars, events, labels, splits, windows
 from tickerpulse.plans import features, training
 from tickerpulse.sources import TableStore
 
@@ -24,7 +24,7 @@ def board_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_view(spark: SparkSession, root: str) -> DataFrame:
-    return features.label_view(*_inputs(TableStore(spark, root)))
+    return features.label_view(TableStore(spark, root).read("price_history"))
 
 
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -43,9 +43,8 @@ def first_trade_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eligible_days(spark: SparkSession, root: str) -> DataFrame:
-    store = TableStore(spark, root)
-    messages, symbols, history = _inputs(store)
-    return labels.eligible_days(features.board_view(messages, symbols, history), history)
+    history = TableStore(spark, root).read("price_history")
+    return labels.eligible_days(features.stored_bars(history), history)
 
 
 def target_score(spark: SparkSession, root: str) -> DataFrame:
@@ -70,26 +69,42 @@ def build_model_data(spark: SparkSession, root: str, target_root: str | None = N
     return store.publish("model_data", training.build_model_data(board_date))
 
 
-def _board_date(spark: SparkSession, root: str) -> DataFrame:
-    return features.build_board_date(*_inputs(TableStore(spark, root)))
+def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    return training.labelled_rows(features.labelled_features(*_inputs(TableStore(spark, root))))
 
 
-def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
-    return training.labelled_rows(_board_date(spark, root))
+def _labelled_keys(spark: SparkSession, root: str) -> DataFrame:
+    return features.labelled_keys(TableStore(spark, root).read("price_history"))
 
 
 def nested_sample(spark: SparkSession, root: str) -> DataFrame:
-    return training.nested_sample(_board_date(spark, root))
+    return splits.with_nested_sample(_labelled_keys(spark, root))
 
 
 def strict_test_flags(spark: SparkSession, root: str) -> DataFrame:
-    keys = _board_date(spark, root).where("target IS NOT NULL").select("ticker", "date")
-    return splits.with_split_flags(keys, strict_test=True)
+    return splits.with_split_flags(_labelled_keys(spark, root), strict_test=True)
 
 
 def block_sample_split(spark: SparkSession, root: str) -> DataFrame:
-    keys = _board_date(spark, root).where("target IS NOT NULL").select("ticker", "date")
-    return splits.with_block_sample(keys)
+    return splits.with_block_sample(_labelled_keys(spark, root))
+
+
+def build_forecast_data(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Rebuild the forecast_data table: labelled days with trailing features, split by date."""
+    store = TableStore(spark, root, target_root)
+    return store.publish("forecast_data", training.forecast_data(features.labelled_features(*_inputs(store))))
+
+
+def activity_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """The mean price path from five trading days before a burst of posts to ten after it."""
+    return events.burst_paths(features.board_view(*_inputs(TableStore(spark, root))))
+
+
+def learn_jump_words(spark: SparkSession, root: str) -> DataFrame:
+    """For each word in posts, the mean jump label of the ticker-days on which it was posted."""
+    store = TableStore(spark, root)
+    messages, symbols, history = _inputs(store)
+    return events.jump_words(store.read("message_texts"), activity.messages_on_exchange(messages, symbols), features.label_view(history))
 
 
 def board_activity_share(spark: SparkSession, root: str) -> DataFrame:

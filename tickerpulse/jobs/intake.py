@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickerpulse.functions.payloads import parse_payload
 from tickerpulse.operators import boards
 from tickerpulse.operators import messages as msg
+from tickerpulse.operators.activity import distinct_messages
 from tickerpulse.plans import intake
 from tickerpulse.session import checkpoint_dir
 from tickerpulse.sources import TableStore
@@ -103,16 +104,37 @@ def patch_messages(spark: SparkSession, root: str, as_of: dt.datetime = intake.A
 def ingest_messages(spark: SparkSession, root: str, target_root: str | None = None,
                     as_of: dt.datetime = intake.AS_OF) -> DataFrame:
     """Hourly intake: fill pending placeholders, register new boards; writes messages and symbols."""
-    store = TableStore(spark, root, target_root)
+    return _run_intake(TableStore(spark, root, target_root), None, as_of)
+
+
+def _run_intake(store: TableStore, payloads: DataFrame | None, as_of: dt.datetime) -> DataFrame:
+    """One intake run with the given payloads, or all of the table's."""
     messages = store.read("messages")
-    checkpoint_dir(spark)
+    checkpoint_dir(store.spark)
+    payloads = store.read("payloads") if payloads is None else payloads
     # The applied payloads feed both new tables; they are payload-sized, so one checkpoint serves both.
-    applied = msg.applied_payloads(messages, store.read("payloads")).checkpoint(eager=True)
+    applied = msg.applied_payloads(messages, payloads).checkpoint(eager=True)
     new_messages, new_symbols = intake.apply_intake(messages, applied, store.read("symbols"), as_of)
     store.replace("symbols", new_symbols)
     return store.publish("messages", new_messages)
 
 
+def replay_missed_intake(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """After an outage: one intake run for each day on which payloads were fetched, earliest first.
+
+    Every run takes its day's payloads, stamps the midnight that ends the day, and publishes messages and symbols before
+    the next one reads them. After a failure, running the job again gives the same tables as one that never stopped,
+    whether it starts from the first tables or from those that the failed run left.
+    """
+    store = TableStore(spark, root, target_root)
+    checkpoint_dir(spark)
+    fetched = F.to_date("fetched_at")
+    days = store.read("payloads").select(fetched.alias("day")).distinct().orderBy("day").collect()
+    for (day,) in days:
+        _run_intake(store, store.read("payloads").where(fetched == F.lit(day)), dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1))
+    return store.read("messages") if days else store.publish("messages", distinct_messages(store.read("messages")))
+
+
 def unknown_boards(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, root)
     return boards.unknown_boards(store.read("payloads"), store.read("symbols"))

@@ -29,6 +29,12 @@ def rebuild_price_metrics(spark: SparkSession, root: str, target_root: str | Non
     return store.publish("price_history", prices.rebuild_price_metrics(store.read("price_history")))
 
 
+def restate_price_history(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Correct stored bars from copies landed later and refresh their metrics; writes price_history."""
+    store = TableStore(spark, root, target_root)
+    return store.publish("price_history", prices.restate_price_history(store.read("price_history"), store.read("price_feed")))
+
+
 def forward_price_metrics(spark: SparkSession, root: str) -> DataFrame:
     history = TableStore(spark, root).read("price_history")
     rebuilt = prices.rebuild_price_metrics(history)

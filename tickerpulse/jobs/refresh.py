@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.plans import features, intake, prices, tickers, training
+from tickerpulse.plans import audit, features, intake, prices, tickers, training
 from tickerpulse.session import checkpoint_dir
 from tickerpulse.sources import TableStore
 from tickerpulse.sources.feeds import clean_price_feed
@@ -33,6 +33,12 @@ def daily_model_refresh(spark: SparkSession, root: str, target_root: str | None
     return _prices_then_model(store).select(*MODEL_COLUMNS)
 
 
+def audit_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Nightly audit of the stored tables: one row per fault and item."""
+    store = TableStore(spark, root)
+    return audit.audit_tables(store.read("messages"), store.read("symbols"), store.read("price_history"))
+
+
 def end_to_end_refresh(spark: SparkSession, root: str, target_root: str | None = None,
                        as_of: dt.datetime = intake.AS_OF) -> DataFrame:
     """Extend the log, ingest payloads, resolve tickers, load prices, rebuild features, labels and splits."""

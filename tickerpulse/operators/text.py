@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,6 +30,11 @@ def nfc_texts(texts: DataFrame) -> DataFrame:
     return texts.where(~marked | F.col("text").isNull()).unionByName(decomposed)
 
 
+def letter_tokens(text: Column) -> Column:
+    """The lower-cased runs of letters of a text in NFC, in order; null for a null text."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), lambda t: F.lower(t))
+
+
 def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per distinct message_id: mean polarity and subjectivity over lexicon words found in the text, each
     occurrence counted; 0 when nothing matches or the text is empty or null. Text is taken in NFC and
@@ -41,8 +46,7 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     tokens = nfc_texts(texts.select("message_id", "text")).select(
         "message_id",
-        F.explode_outer(F.transform(F.regexp_extract_all(F.col("text"), F.lit(TOKEN_PATTERN), 0),
-                                    lambda t: F.lower(t))).alias("word"))
+        F.explode_outer(letter_tokens(F.col("text"))).alias("word"))
     words = lexicon.select("word", "polarity", "subjectivity")
     return (tokens.join(words, "word", "left")
             .groupBy("message_id")

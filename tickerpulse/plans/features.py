@@ -54,15 +54,25 @@ def attach_target(board: DataFrame, targets: DataFrame) -> DataFrame:
     return board.join(targets.select("ticker", "date", "target"), ["ticker", "date"], "left")
 
 
-def label_view(messages: DataFrame, symbols: DataFrame, history: DataFrame) -> DataFrame:
-    return target_view(board_view(messages, symbols, history), history)
+def label_view(history: DataFrame) -> DataFrame:
+    """(ticker, date, target) for every eligible day. Labels depend on prices alone, so messages are not read."""
+    return target_view(stored_bars(history), history)
+
+
+def labelled_keys(history: DataFrame) -> DataFrame:
+    """(ticker, date) of the days that carry a label."""
+    return label_view(history).where("target IS NOT NULL").select("ticker", "date")
+
+
+def labelled_features(messages: DataFrame, symbols: DataFrame, history: DataFrame) -> DataFrame:
+    """Features plus label, null on ineligible days, for every stored bar."""
+    board = with_first_date(board_view(messages, symbols, history), history)
+    return board.withColumn("target", F.when(eligible(F.col("first_date")), target_column())).drop("first_date")
 
 
 def build_board_date(messages: DataFrame, symbols: DataFrame, history: DataFrame) -> DataFrame:
     """Features plus label (null on ineligible days) plus idx, the 1-based position by date then ticker."""
-    board = with_first_date(board_view(messages, symbols, history), history)
-    labelled = board.withColumn("target", F.when(eligible(F.col("first_date")), target_column()))
-    return with_global_position(labelled.drop("first_date"), "idx").select(*BOARD_DATE.fieldNames())
+    return with_global_position(labelled_features(messages, symbols, history), "idx").select(*BOARD_DATE.fieldNames())
 
 
 def register_feature_views(spark: SparkSession, messages: DataFrame, symbols: DataFrame,
@@ -70,7 +80,7 @@ def register_feature_views(spark: SparkSession, messages: DataFrame, symbols: Da
     """Expose `board_view` and `target_view` to SQL; return the labels joined to their post counts."""
     board = board_view(messages, symbols, history)
     board.createOrReplaceTempView("board_view")
-    target_view(board, history).createOrReplaceTempView("target_view")
+    label_view(history).createOrReplaceTempView("target_view")
     return spark.sql(
         "SELECT t.ticker, t.date, t.target, b.posts "
         "FROM target_view t JOIN board_view b ON t.ticker = b.ticker AND t.date = b.date")

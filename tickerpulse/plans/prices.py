@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpulse.functions.bars import PREFERENCE
 from tickerpulse.operators.bars import collapse_bars, fresh_bars, with_bar_metrics, without_nan_prices
 from tickerpulse.operators.boards import flag_price_failures, ticker_universe
 from tickerpulse.operators.messages import parameter_value
@@ -50,6 +51,27 @@ def update_price_history(history: DataFrame, feed: DataFrame, symbols: DataFrame
     return refresh_metrics(rows), flag_price_failures(symbols, failures)
 
 
+def corrected_bars(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored bars, one for each key, with prices and volume of the latest complete copy that landed after their day.
+
+    A copy that landed on the bar's own day may be unfinished. Both tables are shuffled once, by ticker, which the
+    forward metrics reuse. Among copies landed at one time the bar preference decides.
+    """
+    landed = with_bar_metrics(without_nan_prices(feed).dropna(subset=PREFERENCE).where(F.to_date("landed_at") > F.col("date")))
+    values = [*PREFERENCE, "ohlc", "dollar_volume"]
+    sides = history.select("ticker", "date", F.struct(*values).alias("bar")).unionByName(
+        landed.select("ticker", "date", F.struct("landed_at", *values).alias("fix")), allowMissingColumns=True)
+    best = (sides.repartition("ticker").groupBy("ticker", "date").agg(F.max("bar").alias("bar"), F.max("fix").alias("fix"))
+            .where("bar IS NOT NULL"))
+    return best.select("ticker", "date", *[
+        F.when(F.col("fix").isNotNull(), F.col(f"fix.{c}")).otherwise(F.col(f"bar.{c}")).alias(c) for c in values])
+
+
+def restate_price_history(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The price table after late corrections, with all forward metrics recomputed. Repeating it changes nothing."""
+    return with_forward_metrics(corrected_bars(history, feed)).select(*PRICE_HISTORY.fieldNames())
+
+
 def rebuild_price_metrics(history: DataFrame) -> DataFrame:
     return refresh_metrics(history)
 
