@@ -48,10 +48,16 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
+#: Parameters that tell where a visitor came from, not which page is shown.
+_TRACKING = r"^(utm_[^=]*|gclid|fbclid|msclkid)(=|$)"
+
+
 def plain_address(url: Column) -> Column:
-    """The address without scheme, query, fragment and final slash, under which spellings of one URL meet."""
+    """The address without scheme, tracking parameters, fragment and final slash, under which spellings of one URL meet."""
     host, path = host_of(url), path_of(url)
-    return F.when(host != "", F.concat(host, F.regexp_replace(path, r"/+$", "")))
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    kept = F.array_join(F.filter(F.split(query, "&"), lambda p: ~p.rlike(_TRACKING) & (p != "")), "&")
+    return F.when(host != "", F.concat(host, F.regexp_replace(path, r"/+$", ""), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
 def _without_dots(path: Column) -> Column:
@@ -63,12 +69,13 @@ def _without_dots(path: Column) -> Column:
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(a, b) for every page that names a canonical address or redirects at once; addresses without scheme and query."""
+    """(a, b) for every page that names a canonical address or redirects at once; as plain_address gives them."""
     html = F.coalesce(F.col(html_col), F.lit(""))
     tag = F.regexp_extract(html, r"(?i)(<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>)", 1)
     refresh = F.regexp_extract(html, r"(?i)(<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>)", 1)
     targets = F.array(F.regexp_extract(tag, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
                       F.regexp_extract(refresh, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
+    targets = F.transform(targets, lambda t: F.replace(t, F.lit("&amp;"), F.lit("&")))
     own = plain_address(F.col(url_col))
 
     def absolute(target: Column) -> Column:
@@ -96,7 +103,8 @@ def judged_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
     """
     url = F.col(url_col)
     judged = (pages.select(F.col(key_col).alias("key"), host_of(url).alias("host"), path_of(url).alias("path"),
-                           plain_address(url).alias("address"))
+                           # Pages without an address keep apart, so that they do not meet in one task.
+                           F.coalesce(plain_address(url), F.concat(F.lit("#"), F.col(key_col)), F.lit("#")).alias("address"))
               .withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)))
     if links is None:
         ties = judged.select("key", "host", "path", "own", F.col("address").alias("tie"))
@@ -105,9 +113,10 @@ def judged_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = N
         components = connected_components(links)
         ties = (judged.join(components, judged["address"] == components["node"], "left")
                 .select("key", "host", "path", "own", F.coalesce("component", "address").alias("tie")))
-        linked = F.concat(F.lit("http://"), F.col("node"), F.when(F.contains("node", F.lit("/")), F.lit("")).otherwise(F.lit("/")))
+        linked = F.concat(F.lit("http://"), F.col("node"))
+        linked_path = F.when(path_of(linked) == "", F.lit("/")).otherwise(path_of(linked))
         ruled = ties.select("tie", "own").unionAll(components.select(
-            F.col("component").alias("tie"), matching_rule(host_of(linked), path_of(linked), rules).alias("own")))
+            F.col("component").alias("tie"), matching_rule(host_of(linked), linked_path, rules).alias("own")))
     # One row for each group of addresses that has a rule; the verdicts are reduced before they are dealt out.
     spread = (ruled.where("own is not null and tie is not null").groupBy("tie")
               .agg(F.min("own.verdict").alias("spread")))  # allow sorts before block
