@@ -22,13 +22,14 @@ UNDETERMINED = "und"
 RESULT = "language string, score double, unsure boolean"
 
 _NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 #: Characters compressed at a time, so that the dictionary stays within reach of the whole text.
 BLOCK_CHARS = 4_000
 
 
 def normalised(text: str) -> str:
-    """Lower-case words separated by single spaces; digits and punctuation say little about the language."""
-    return _NOT_LETTERS.sub(" ", text.lower()).strip()
+    """Lower-case words separated by single spaces; empty for a text without a letter, such as one of marks and emoji."""
+    return _NOT_LETTERS.sub(" ", text.lower()).strip() if _LETTER.search(text) else ""
 
 
 @dataclass(frozen=True)
