@@ -7,7 +7,7 @@ answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -207,17 +207,20 @@ def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "
     """A column for documents: an array of the benchmark items in each text, as (item, share, first_word).
 
     share is the part of the item's words found in order, first_word the place of the window in the document. Words
-    are compared without case and punctuation. Items without a word match nothing. The benchmark is held in memory;
-    one of more than `max_items` rows is refused and has to be searched in parts.
+    are compared without case and punctuation. Items without a word match nothing, and null and empty texts hold none. A
+    benchmark of more than `max_items` rows is searched in parts, each of which a task holds in memory on its own.
     """
     columns = [F.col(item_col).alias("item"), F.col(item_text_col).alias("text"),
                (F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer")]
     rows = benchmark.select(*columns).where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).distinct()
-    items = [tuple(r) for r in rows.limit(max_items + 1).collect()]
-    if len(items) > max_items:
-        raise ValueError(f"the benchmark has more than {max_items} items; search it in parts")
-    known = Benchmark(sorted(items, key=repr), limits)
+    parts = max(1, -(-rows.count() // max_items))
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    found = [_search_column(Benchmark(sorted((tuple(r) for r in rows.where(part == k).collect()), key=repr), limits), limits)(F.col(text_col))
+             for k in range(parts)]
+    return F.concat(*found) if parts > 1 else found[0]
 
+
+def _search_column(known: Benchmark, limits: Thresholds) -> Callable[[Column], Column]:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [x for a, b in slices(texts) for x in _search_texts(known, limits, texts.slice(a, b - a))]
@@ -225,7 +228,7 @@ def leaked_items(benchmark: DataFrame, text_col: str = "text", item_col: str = "
                             for x in found], pa.list_(pa.struct([("item", pa.int64()), ("share", pa.float64()),
                                                                  ("first_word", pa.int64())])))
 
-    return F.arrow_udf(search, MATCHES)(F.col(text_col))
+    return F.arrow_udf(search, MATCHES)
 
 
 def contaminated_passages(documents: DataFrame, benchmark: DataFrame, key_col: str = "doc_id", text_col: str = "text",
