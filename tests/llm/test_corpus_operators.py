@@ -102,6 +102,8 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, words, odd_documents)
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(None, "x"), (9, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contamination.contaminated_passages(docs, benchmark).collect()}
     assert found == {(k, k % 5) for k in range(50)}
+    in_parts = contamination.contaminated_passages(docs, benchmark, max_items=2)
+    assert sorted((r.doc_id, r.item_id) for r in in_parts.collect()) == sorted(found)
     assert contamination.contaminated_passages(odd_documents, benchmark).count() == 0
     assert contamination.contaminated_passages(docs, benchmark.limit(0)).count() == 0
     assert contamination.contaminated_passages(docs.limit(0), benchmark).count() == 0
@@ -170,7 +172,7 @@ def test_block_spreads_to_aliases(spark):
     rules = [url_rules.Rule("block", "bad.com"), url_rules.Rule("allow", "bad.com", "/ok/"), url_rules.Rule("allow", "fine.org")]
     # Made-up pages; b.net names a blocked page as its canonical address, c.net redirects to b.net.
     pages = [(1, "http://www.bad.com/x", ""), (2, "http://b.net/p?q=1", '<link rel="canonical" href="https://www.bad.com/x">'),
-             (3, "http://c.net/", '<meta http-equiv="refresh" content="0; url=http://b.net/p">'), (4, "https://BAD.com/ok/1", None),
+             (3, "http://c.net/", '<meta http-equiv="refresh" content="0; url=http://b.net/p?q=1&amp;utm_source=c">'), (4, "https://BAD.com/ok/1", None),
              (5, "http://d.net/a", '<link href="//fine.org/a" rel=canonical>'), (6, "http://e.net/b", '<link rel=canonical href="http://d.net/a">'),
              (7, "http://bad.com/y", '<link rel=canonical href="http://d.net/a">'), (8, None, None), (9, "no address", ""), (10, "http://notbad.com/", "")]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -181,6 +183,15 @@ def test_block_spreads_to_aliases(spark):
     assert (found[8].host, found[9].path, found[9].rule) == ("", "", None)
 
 
+def test_pages_told_apart_by_query_are_judged_apart(spark):
+    # Made-up pages: one of three views redirects to a blocked address.
+    pages = [(k, f"http://a.net/view?id={k}", '<meta http-equiv="refresh" content="0; url=http://bad.com/">' if k == 1 else "") for k in (1, 2, 3)]
+    df = spark.createDataFrame(pages + [(4, "http://a.net/view/?utm_source=x&id=1#top", "")], "page_id long, url string, html string")
+    found = url_rules.judged_urls(df, [url_rules.Rule("block", "bad.com")], url_rules.page_links(df)).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow", 4: "block"}
+    assert url_rules.judged_urls(df.limit(0), [], url_rules.page_links(df.limit(0))).count() == 0
+
+
 def test_block_passes_through_relative_links(spark):
     # Made-up pages: each redirects to the next, the last one to a blocked address.
     to = '<meta http-equiv="refresh" content="0; url={}">'.format

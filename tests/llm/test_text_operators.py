@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -35,6 +36,9 @@ def test_language_of_held_out_rows(labelled, odd_documents):
     assert sum(r.lang == r.language for r in rows) >= 0.95 * len(rows)
     odd = {r.text: r.f for r in odd_documents.select("text", language.language_of(F.col("text"), model).alias("f")).collect()}
     assert odd[None].language == odd[""].language == odd[" \n\t"].language == "und"
+    marks = ["\u2764\ufe0f", "\u2600\ufe0f 12:30", "1\ufe0f\u20e3 2\ufe0f\u20e3"]
+    emoji = odd_documents.sparkSession.createDataFrame([(t,) for t in marks], "t string").select(language.language_of(F.col("t"), model).alias("f"))
+    assert {r.f.language for r in emoji.collect()} == {"und"}
     assert odd["word"].language in ("aa", "bb")
     assert all(0 <= f.score <= 1 for f in odd.values())
 
@@ -155,6 +159,23 @@ def test_base_spans_equal_plain_search(spark, odd_documents):
         assert row.s == plain_spans(row.text)
 
 
+def test_long_texts_take_time_by_their_length(spark):
+    # Made-up tokens, and an address now and then. Spans and masks of a long text are those of its parts, moved.
+    part = " ".join(f"a{k}" if k % 50 else f"me{k}@x.example" for k in range(1000)) + " "
+    texts = spark.createDataFrame([(n, part * n) for n in (1, 60)], "n int, text string")
+    seconds, rows = {}, {}
+    for n in (1, 60):
+        begun = time.monotonic()
+        found = texts.where(F.col("n") == n).withColumn("f", identifiers.found_in(F.col("text")))
+        rows[n] = found.select("f", identifiers.masked(F.col("text"), F.col("f.base")).alias("masked")).first()
+        seconds[n] = time.monotonic() - begun
+    for kind in ("base", "tokens"):
+        one = [(s.start, s.end, s.value) for s in rows[1].f[kind]]
+        assert [(s.start, s.end, s.value) for s in rows[60].f[kind]] == [(a + k * len(part), b + k * len(part), v) for k in range(60) for a, b, v in one]
+    assert rows[60].masked == rows[1].masked * 60 and rows[1].masked.count("[EMAIL]") == 20
+    assert seconds[60] < 30
+
+
 def test_patterns_find_unknown_forms(spark):
     # Made-up addresses and numbers. One user writes an account name where all others have an e-mail address.
     rows = [(f"so write to mailbox: user{i}@mail.example or wait {i} days",) for i in range(60)]

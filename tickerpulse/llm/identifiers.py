@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.components import checkpoint_folder
-from tickerpulse.llm.expressions import let
+from tickerpulse.llm.expressions import CHUNK, chunks, let
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -29,7 +29,7 @@ _TOKEN = (r"(?<![A-Za-z0-9@._%+-])(?:\(?\+?\(?[0-9]++(?:(?:\)?[\x20.-]?\(?|\x20-
 _FIRST_PART = r"^[(+]*[^\x20()]+"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: The last word before a match, with up to four marks between them.
-_CONTEXT = r"(\p{L}+[^\p{L}\p{N}]{1,4})$"
+_CONTEXT = r"((?<!\p{L})\p{L}++[^\p{L}\p{N}]{1,4})$"
 _SPAN = "array<struct<start:int,rank:int,end:int,context:string,value:string>>"
 
 
@@ -39,20 +39,28 @@ def _digits(value: Column) -> Column:
 
 def _matches(text: Column, pattern: str, rank: int) -> Column:
     """Spans of all matches, in code points, with the word before each."""
-    def place(parts: Column) -> Column:
-        pairs = F.arrays_zip(parts["between"].alias("between"), parts["found"].alias("found"))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
-        def step(acc: Column, x: Column) -> Column:
-            first = acc["at"] + F.length(x["between"])
-            end = first + F.length(x["found"])
-            span = F.struct(first.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                            F.lower(F.regexp_extract(F.right(x["between"], F.lit(40)), _CONTEXT, 1)).alias("context"),
-                            x["found"].alias("value"))
-            return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
+    def step(acc: Column, x: Column) -> Column:
+        first = acc["at"] + F.length(x["between"])
+        end = first + F.length(x["found"])
+        span = F.struct(first.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+                        F.lower(F.regexp_extract(x["between"], _CONTEXT, 1)).alias("context"), x["found"].alias("value"))
+        return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
 
+    def place(parts: Column) -> Column:
+        pairs = F.arrays_zip(parts["between"].alias("between"), parts["found"].alias("found"))
         # The text after the last match has no match of its own.
-        return F.aggregate(F.filter(pairs, lambda x: x["found"].isNotNull()), start, step, lambda a: a["spans"])
+        return let(F.filter(pairs, lambda x: x["found"].isNotNull()),
+                   lambda found: let(F.transform(chunks(found), lambda c: F.aggregate(c, start, step)), joined))
+
+    def joined(placed: Column) -> Column:
+        """Spans of all chunks, each moved by the length of those before it."""
+        ends = F.aggregate(placed, F.array(F.lit(0)), lambda acc, c: F.array_append(acc, F.element_at(acc, -1) + c["at"]))
+        moved = let(ends, lambda at: F.flatten(F.transform(placed, lambda c, k: F.transform(c["spans"], lambda s: F.struct(
+            (s["start"] + F.get(at, k)).alias("start"), s["rank"].alias("rank"), (s["end"] + F.get(at, k)).alias("end"),
+            s["context"].alias("context"), s["value"].alias("value"))))))
+        return F.coalesce(moved, F.array().cast(_SPAN))
 
     return let(F.struct(F.split(text, pattern, -1).alias("between"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found")), place)
@@ -72,7 +80,7 @@ def _base_spans(text: Column) -> Column:
 
 
 def found_in(text: Column) -> Column:
-    """A struct of the base spans and of all other identifier-like tokens that do not overlap them."""
+    """A struct of the base spans and of all other identifier-like tokens that do not overlap them. A null text is empty."""
     text = F.coalesce(text, F.lit(""))
     tokens = F.when(text.rlike("[0-9@]"), _matches(text, _TOKEN, -1)).otherwise(F.array().cast(_SPAN))
 
@@ -85,9 +93,14 @@ def found_in(text: Column) -> Column:
         return F.struct(t["start"], t["rank"], (t["start"] + F.length(value)).alias("end"), t["context"], value.alias("value"))
 
     def apart(base: Column) -> Column:
-        free = F.filter(tokens, lambda t: ~F.exists(base, lambda b: (b["start"] <= t["start"]) & (t["start"] < b["end"])))
-        free = F.filter(F.transform(free, lambda t: before(t, base)), lambda t: t["value"] != "")
-        return F.struct(base.alias("base"), free.alias("tokens"))
+        def free(some: Column) -> Column:
+            """The tokens of a chunk, which only the base spans around it can touch."""
+            near = F.filter(base, lambda b: (b["end"] > F.get(some, 0)["start"]) & (b["start"] < F.element_at(some, -1)["end"]))
+            return let(near, lambda close: F.filter(F.transform(F.filter(some, lambda t: ~F.exists(
+                close, lambda b: (b["start"] <= t["start"]) & (t["start"] < b["end"]))), lambda t: before(t, close)), lambda t: t["value"] != ""))
+
+        apart = let(tokens, lambda found: F.flatten(F.transform(chunks(found), free)))
+        return F.struct(base.alias("base"), F.coalesce(apart, F.array().cast(_SPAN)).alias("tokens"))
 
     return let(_base_spans(text), apart)
 
@@ -151,13 +164,21 @@ def span_text(spans: Column) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in capitals, such as [EMAIL]; of overlapping spans the first counts."""
     name = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def furthest(some: Column) -> Column:
+        return F.coalesce(F.array_max(F.transform(some, lambda s: s["end"])), F.lit(0))
+
+    def part(some: Column, k: Column) -> Column:
+        """The text from where the chunks before this one end to where it ends, with its spans replaced."""
+        first = furthest(F.slice(spans, 1, k * CHUNK))
+        piece = F.substring(text, first + 1, F.greatest(F.lit(0), furthest(some) - first))
+        start = F.struct(first.alias("first"), first.alias("at"), piece.alias("piece"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(some, start, step, lambda a: F.array_join(a["parts"], ""))
 
     def step(acc: Column, s: Column) -> Column:
-        parts = F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(name, s["rank"])))
-        return F.when(s["start"] >= acc["at"], F.struct(s["end"].alias("at"), parts.alias("parts"))).otherwise(
-            F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts")))
+        before = F.substring(acc["piece"], acc["at"] - acc["first"] + 1, s["start"] - acc["at"])
+        parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(before, F.get(name, s["rank"])))).otherwise(acc["parts"])
+        return F.struct(acc["first"].alias("first"), F.greatest(acc["at"], s["end"]).alias("at"), acc["piece"].alias("piece"), parts.alias("parts"))
 
-    joined = F.aggregate(spans, start, step, lambda a: F.concat(
-        F.array_join(a["parts"], ""), F.substring(text, a["at"] + 1, F.length(text))))
+    joined = F.concat(F.array_join(F.transform(chunks(spans), part), ""), F.substring(text, furthest(spans) + 1, F.length(text)))
     return F.when(F.size(spans) > 0, joined).otherwise(text)
