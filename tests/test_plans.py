@@ -186,3 +186,15 @@ def test_jobs_stamp_the_given_time(spark, target_root):
     assert boards_after.where(F.col("created_date") == F.lit(now).cast("timestamp_ntz")).count() > 0
     resolved = run_job(spark, "resolve_tickers", root, f"{target_root}/tickers", as_of=now)
     assert resolved.where(F.col("modified_date") == F.lit(now).cast("timestamp_ntz")).count() > 0
+
+
+def test_plans_read_only_what_they_need(spark, tables):
+    from tickerpulse.jobs import features as jobs
+    from tickerpulse.plans import tickers
+
+    root = f"{data_root()}/sf0.01"
+    for job in (jobs.target_view, jobs.eligible_days, jobs.nested_sample, jobs.strict_test_flags, jobs.block_sample_split):
+        assert "messages.parquet" not in plan_text(job(spark, root)), job.__name__
+    assert "messages.parquet" in plan_text(jobs.messages_on_exchange(spark, root))
+    resolved = plan_text(tickers.resolve_tickers(tables.read("symbols"), tables.read("board_pages")))
+    assert not any("Aggregate" in line and "html" in line for line in resolved.splitlines())

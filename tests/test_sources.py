@@ -136,6 +136,7 @@ def test_jobs_update_the_folder_they_read(spark):
     for spelling in ("{}", "file:{}", "{}/"):
         root = f"{scratch()}/tables"
         shutil.copytree(f"{data_root()}/sf0.001", root)
+        os.chmod(root, 0o755)  # the tables may be read-only, their copy is not
         before = spark.read.parquet(f"{root}/price_history.parquet").count()
         assert update_price_history(spark, root, spelling.format(root)).count() > before
         again = update_price_history(spark, root, spelling.format(root)).count()
@@ -169,3 +170,57 @@ def test_payload_is_exactly_one_object(spark):
     parsed = parse_payload(F.col("t"))
     got = rows.select(parsed.values["sentiment_polarity"].alias("p"), parsed.values["message_date"].alias("d")).collect()
     assert [(r.p, r.d) for r in got] == [(want, None) for _, want in values]
+
+
+def test_interrupted_publish_is_finished_by_the_next_run(spark, monkeypatch):
+    import pytest
+
+    root = scratch()
+    for name in ("numbers", "others"):
+        spark.range(5).write.parquet(f"{root}/{name}.parquet")
+    move, moved = TableStore._move, []
+
+    def stops(store, old, new):
+        if "_ready" in old and "_previous" not in new:
+            moved.append(new)
+            if len(moved) == stop_at:
+                raise OSError("made up for the test")
+        move(store, old, new)
+
+    for stop_at, size in ((1, 2), (2, 3)):
+        store, moved = TableStore(spark, root, root), []
+        for name in ("numbers", "others"):
+            store.replace(name, spark.range(size))
+        with monkeypatch.context() as patch:
+            patch.setattr(TableStore, "_move", stops)
+            with pytest.raises(OSError):
+                store.publish("numbers")
+        after = TableStore(spark, root)
+        assert after.read("numbers").count() == after.read("others").count() == size
+
+
+def test_intake_rewrites_only_touched_ranges(spark):
+    from tickerpulse.jobs.intake import ingest_messages
+    from tickerpulse.schemas import MESSAGES, PAYLOADS, SYMBOLS
+
+    root = scratch()
+    # Made-up log over three ranges of ids, each with pending ids.
+    rows = [(i, None, None, None, None, None, None) for i in (5, 6, 1_000_005, 1_000_006, 2_000_005, 2_000_005)]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(f"{root}/messages.parquet")
+    spark.createDataFrame([], SYMBOLS).write.parquet(f"{root}/symbols.parquet")
+
+    def files():
+        return {os.path.join(f, n): os.stat(os.path.join(f, n)).st_ino for f, _, names in os.walk(f"{root}/messages.parquet")
+                for n in names if n.endswith(".parquet")}
+
+    def intake(message_id):
+        payload = (message_id, dt.datetime(2024, 6, 1), '{"status":"Active"}')
+        spark.createDataFrame([payload], PAYLOADS).write.mode("overwrite").parquet(f"{root}/payloads.parquet")
+        return sorted((r.message_id, r.status) for r in ingest_messages(spark, root, root).collect())
+
+    assert intake(5) == [(5, "Active"), (6, None), (1_000_005, None), (1_000_006, None), (2_000_005, None)]
+    before = files()
+    assert intake(1_000_006) == [(5, "Active"), (6, None), (1_000_005, None), (1_000_006, "Active"), (2_000_005, None)]
+    changed = {f for f in before.keys() | files().keys() if before.get(f) != files().get(f)}
+    assert changed and all("id_range=1/" in f for f in changed)
+    assert TableStore(spark, root, root).append("messages", spark.createDataFrame([(2_000_006, *[None] * 6)], MESSAGES)).count() == 6

@@ -108,15 +108,18 @@ def ingest_messages(spark: SparkSession, root: str, target_root: str | None = No
 
 
 def _run_intake(store: TableStore, payloads: DataFrame | None, as_of: dt.datetime) -> DataFrame:
-    """One intake run with the given payloads, or all of the table's."""
-    messages = store.read("messages")
+    """One intake run with the given payloads, or all of the table's. Once the log lies in ranges of ids, only those with
+    an applied payload are rewritten."""
     checkpoint_dir(store.spark)
     payloads = store.read("payloads") if payloads is None else payloads
+    in_ranges = store.in_ranges("messages")
     # The applied payloads feed both new tables; they are payload-sized, so one checkpoint serves both.
-    applied = msg.applied_payloads(messages, payloads).checkpoint(eager=True)
+    applied = msg.applied_payloads(store.read("messages", payloads if in_ranges else None), payloads).checkpoint(eager=True)
+    messages = store.read("messages", applied if in_ranges else None)
     new_messages, new_symbols = intake.apply_intake(messages, applied, store.read("symbols"), as_of)
     store.replace("symbols", new_symbols)
-    return store.publish("messages", new_messages)
+    store.replace_ranges("messages", new_messages)
+    return store.publish("messages")
 
 
 def replay_missed_intake(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:

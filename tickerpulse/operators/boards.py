@@ -101,9 +101,12 @@ def unresolved_symbols(symbols: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each board's page: the snapshot with the latest fetched_at, ties to the larger page_id."""
-    best = pages.groupBy("board_code").agg(F.max(F.struct("fetched_at", "page_id", "url", "html")).alias("_p"))
-    return best.select("board_code", *[F.col(f"_p.{c}").alias(c) for c in ("fetched_at", "page_id", "url", "html")])
+    """Each board's page: the snapshot with the latest fetched_at, ties to the larger page_id.
+
+    Pages are chosen by their keys alone; page_id then leads to the texts of the chosen ones.
+    """
+    best = pages.groupBy("board_code").agg(F.max(F.struct("fetched_at", "page_id")).alias("_p")).select(F.col("_p.page_id").alias("page_id"))
+    return pages.join(best, "page_id", "left_semi").select("board_code", "fetched_at", "page_id", "url", "html")
 
 
 def apply_listings(symbols: DataFrame, listings: DataFrame, as_of: dt.datetime,

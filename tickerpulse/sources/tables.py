@@ -7,7 +7,8 @@ Plain Parquet has no in-place UPDATE, so a job computes the new state of a table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerpulse.schemas import TABLES
@@ -26,13 +27,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+#: A table may lie in folders by ranges of this many message ids, so that an update rewrites only the ranges it touches.
+IDS_PER_RANGE = 1_000_000
+RANGE = "id_range"
+
+
+def id_range() -> Column:
+    return F.floor(F.col("message_id") / IDS_PER_RANGE).cast("bigint")
+
+
 class TableStore:
     """Reads tables from `source_root`; writes new table states under `target_root`.
 
-    New states go to a folder of their own first, and later reads in this run return them. `publish` puts all of
-    them in place once every one is complete, so a run that fails halfway leaves the old tables as they were, and a
-    run may update the folder it reads. Replaced states move to `<target_root>/_previous`; nothing is deleted.
-    Without a target root, every run writes to a new folder under the session's warehouse.
+    New states go to `<target_root>/_new` first, and later reads in this run return them. `publish` moves all of them to
+    `<target_root>/_ready` in one step, once every one is complete, and from there into place. A run that fails before
+    that step leaves the old tables as they were; after it, the next store opened on the folder finishes the moves. So a
+    run may update the folder it reads. Replaced states move to `<target_root>/_previous`; nothing is deleted. Only one
+    run at a time may write to a folder. Without a target root, every run writes to a new folder under the session's
+    warehouse.
     """
 
     def __init__(self, spark: SparkSession, source_root: str, target_root: str | None = None):
@@ -40,8 +52,11 @@ class TableStore:
         self.source_root = source_root.rstrip("/")
         self.target_root = (target_root or fresh_subdir(warehouse_dir(spark), "run")).rstrip("/")
         self._staged: dict[str, str] = {}
+        self._staged_parts: dict[str, str] = {}
         self._published: set[str] = set()
         self._schemas: dict[str, StructType] = {}
+        for root in {self.source_root, self.target_root}:
+            self._finish_moves(root)
 
     def _path(self, location: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -49,36 +64,66 @@ class TableStore:
     def _files(self, location: str):
         return self._path(location).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _target_is_source(self) -> bool:
+    def _names(self, folder: str) -> list[str]:
+        """The names in a folder, none if it does not exist."""
+        files, path = self._files(folder), self._path(folder)
+        return sorted(status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else []
+
+    def target_is_source(self) -> bool:
         """Whether both roots are one folder, however they are written."""
         full = [self._files(root).makeQualified(self._path(root)).toString() for root in (self.source_root, self.target_root)]
         return full[0] == full[1]
 
-    def read(self, name: str) -> DataFrame:
-        if name not in self._staged:
-            root = self.target_root if name in self._published else self.source_root
-            location = table_path(root, name)
-        else:
-            location = self._staged[name]
+    def location(self, name: str) -> str:
+        """Where the current state of a table lies."""
+        root = self.target_root if name in self._published else self.source_root
+        return self._staged.get(name) or table_path(root, name)
+
+    def read(self, name: str, ids: DataFrame | None = None) -> DataFrame:
+        """The current state of a table or, given message ids, all rows of the ranges that hold one of them.
+
+        The latter needs a table in ranges. An update has ids in few of them, so their numbers are read back.
+        """
         schema = TABLES.get(name) or self._schemas.get(name)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(location)
+        df = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.location(name))
+        if ids is not None:
+            df = df.where(F.col(RANGE).isin([r for (r,) in ids.select(id_range()).distinct().collect()]))
+        # The number of the range is no part of the table.
+        return df.select(*TABLES[name].fieldNames()) if name in TABLES else df
+
+    def in_ranges(self, name: str) -> bool:
+        """Whether the table lies in the target, in folders by ranges of ids."""
+        own = name in self._staged or name in self._published or self.target_is_source()
+        return own and any(n.startswith(f"{RANGE}=") for n in self._names(self.location(name)))
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write `df` as the whole new state of `name`, to be published later, and return what was written."""
+        self._staged[name] = self._write(name, df, partition_by)
+        self._schemas[name] = df.schema
+        return self.read(name)
+
+    def replace_ranges(self, name: str, df: DataFrame) -> None:
+        """Write `df` in ranges of ids. Where the table lies in ranges already, `publish` puts only these in place."""
+        kept = self._staged_parts if self.in_ranges(name) else self._staged
+        kept[name] = self._write(name, df.withColumn(RANGE, id_range()).repartition(RANGE), [RANGE])
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
         location = table_path(fresh_subdir(f"{self.target_root}/_new", "state"), name)
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
-        self._staged[name], self._schemas[name] = location, df.schema
-        return self.read(name)
+        return location
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to `name` and return the whole table after the append.
 
         Where the target already holds the table that is read, only the new rows are written, at once.
         """
-        if name in self._staged or name in self._published or self._target_is_source():
+        if self.in_ranges(name):
+            rows.withColumn(RANGE, id_range()).write.mode("append").partitionBy(RANGE).parquet(self.location(name))
+            return self.read(name)
+        if name in self._staged or name in self._published or self.target_is_source():
             rows.write.mode("append").parquet(self._staged.get(name) or table_path(self.target_root, name))
             return self.read(name)
         return self.replace(name, self.read(name).unionByName(rows))
@@ -87,18 +132,34 @@ class TableStore:
         """Put all new states in place, `df` as that of `name` among them, and return the table `name`."""
         if df is not None:
             self.replace(name, df, partition_by)
-        previous = fresh_subdir(f"{self.target_root}/_previous", "state")
+        gathered = fresh_subdir(f"{self.target_root}/_new", "publish")
         for table, location in self._staged.items():
-            files, place = self._files(location), self._path(table_path(self.target_root, table))
-            if files.exists(place):
-                files.mkdirs(self._path(previous))
-                self._move(files, place, self._path(table_path(previous, table)))
-            self._move(files, self._path(location), place)
-            self._published.add(table)
-        self._staged.clear()
+            self._move(location, f"{gathered}/{table}.parquet")
+        for table, location in self._staged_parts.items():
+            for part in self._names(location):
+                if "=" in part:
+                    self._move(f"{location}/{part}", f"{gathered}/{table}.parts/{part}")
+        if self._staged or self._staged_parts:
+            self._move(gathered, fresh_subdir(f"{self.target_root}/_ready", "state"))
+        self._published |= {*self._staged, *self._staged_parts}
+        self._staged.clear(), self._staged_parts.clear()
+        self._finish_moves(self.target_root)
         return self.read(name)
 
-    @staticmethod
-    def _move(files, old, new) -> None:
-        if not files.rename(old, new):
-            raise OSError(f"could not move {old.toString()} to {new.toString()}")
+    def _finish_moves(self, root: str) -> None:
+        """Moves whatever is ready into place, and what lies there to the previous states."""
+        for state in self._names(f"{root}/_ready"):
+            for entry in self._names(f"{root}/_ready/{state}"):
+                table, kind = entry.rsplit(".", 1)
+                parts = [f"/{p}" for p in self._names(f"{root}/_ready/{state}/{entry}")] if kind == "parts" else [""]
+                for part in parts:
+                    place, previous = f"{table_path(root, table)}{part}", f"{root}/_previous/{state}/{table}.parquet{part}"
+                    if self._files(place).exists(self._path(place)):
+                        self._move(place, previous)
+                    self._move(f"{root}/_ready/{state}/{entry}{part}", place)
+
+    def _move(self, old: str, new: str) -> None:
+        files = self._files(new)
+        files.mkdirs(self._path(new).getParent())
+        if not files.rename(self._path(old), self._path(new)):
+            raise OSError(f"could not move {old} to {new}")
