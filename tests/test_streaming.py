@@ -216,3 +216,17 @@ def test_message_tables_are_current_after_each_arrival(spark):
     assert current()[0] == {5_000_000: "Deleted"}
     run_message_stream(spark, landing, messages, symbols, state, scratch(), output_root=out)
     assert current() == after
+
+
+def test_saved_parts_are_read_in_their_newest_version_only(spark, target_root):
+    from tickerpulse.schemas import _schema
+    from tickerpulse.streaming.common import latest_parts, save_parts
+
+    schema = _schema("value bigint")
+    for batch, parts in enumerate([["a", "b", "c"], ["a"], [], ["a", "c"]]):
+        save_parts(spark.createDataFrame([(p, batch) for p in parts], "part string, value long"), target_root, "rows", "part", batch)
+    rows, found = latest_parts(spark, target_root, "rows", schema, "part", ["a", "b", "d"], 4)
+    assert sorted(found) == ["a", "b"] and sorted(r.value for r in rows.collect()) == [0, 3]
+    assert len(rows.inputFiles()) == 2
+    assert latest_parts(spark, target_root, "rows", schema, "part", ["a"], 3)[0].first().value == 1
+    assert latest_parts(spark, target_root, "rows", schema, "part", ["a"], 0)[1] == []

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -38,6 +39,41 @@ def read_batches(spark: SparkSession, state_dir: str, table: str, schema: Struct
     return df if keep_batch else df.drop("batch")
 
 
+PARTS = StructType([StructField("part", StringType(), True), StructField("batch", LongType(), True)])
+
+
+def save_parts(df: DataFrame, state_dir: str, table: str, column: str, batch_id: int) -> DataFrame:
+    """Save the new state of those parts of `table` whose values of `column` are in `df`, and return what was written.
+
+    An index tells for each part which batch wrote it last, so a batch reads one version of the parts it needs, however
+    many batches there were. A repeated batch writes the same folders again.
+    """
+    spark = df.sparkSession
+    location = batch_path(state_dir, table, batch_id)
+    df.write.mode("overwrite").partitionBy(column).parquet(location)
+    written = spark.read.schema(df.schema).parquet(location)
+    own = written.select(F.col(column).cast("string").alias("part"), F.lit(batch_id).cast("long").alias("batch")).distinct()
+    index = _index(spark, state_dir, table, batch_id).unionByName(own).groupBy("part").agg(F.max("batch").alias("batch"))
+    index.coalesce(1).write.mode("overwrite").parquet(batch_path(state_dir, f"{table}_index", batch_id))
+    return written
+
+
+def _index(spark: SparkSession, state_dir: str, table: str, before: int) -> DataFrame:
+    if before == 0:
+        return spark.createDataFrame([], PARTS)
+    return spark.read.schema(PARTS).parquet(batch_path(state_dir, f"{table}_index", before - 1))
+
+
+def latest_parts(spark: SparkSession, state_dir: str, table: str, schema: StructType, column: str, parts: list[str],
+                 before: int) -> tuple[DataFrame, list[str]]:
+    """The newest saved rows of the given parts, as batches before `before` left them, and the parts that have any."""
+    found = _index(spark, state_dir, table, before).where(F.col("part").isin(parts)).collect()
+    if not found:
+        return spark.createDataFrame([], schema), []
+    paths = [f"{batch_path(state_dir, table, r.batch)}/{column}={r.part}" for r in found]
+    return spark.read.schema(schema).parquet(*paths), [r.part for r in found]
+
+
 def run_to_end(writer, checkpoint_location: str, available_now: bool = True):
     """Start the stream, process everything landed so far, and wait for it to stop."""
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}

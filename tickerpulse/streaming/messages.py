@@ -1,10 +1,10 @@
 """Fetched payloads applied to the message log as they arrive.
 
-State: `applied/batch=<id>` holds the typed payload rows each batch applied, `boards/batch=<id>` the
-boards it registered, `pending/batch=<id>` the ids still pending after it, and `top/batch=<id>` the highest
-log id seen. Batch n starts from the
-pending ids left by batch n - 1 (the log's placeholders for the first batch), so its work grows with
-the batch and the pending queue, and a payload for a message filled before it arrived changes nothing.
+State: `applied/batch=<id>` holds the typed payload rows each batch applied, `ranges/batch=<id>` the new state of the
+ranges of ids it touched, `boards/batch=<id>` all boards registered so far, `pending/batch=<id>` the ids still pending
+after it, and `top/batch=<id>` the highest log id seen. Batch n starts from what batch n - 1 left and reads one version of
+each range it touches, so its work grows with the batch and the pending queue, not with the number of batches. A payload
+for a message filled before it arrived changes nothing.
 """
 
 from __future__ import annotations
@@ -14,16 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.operators.activity import distinct_messages
 from tickerpulse.operators.boards import register_boards, unknown_codes
 from tickerpulse.operators.messages import (arrival_patches, fold_patches, max_message_id, pending_messages,
                                             placeholders, stream_patch_messages)
 from tickerpulse.plans.intake import AS_OF
 from tickerpulse.schemas import MESSAGES, PAYLOADS, SYMBOLS, _schema
-from tickerpulse.sources.tables import read_table, table_path
-from tickerpulse.streaming.common import batch_path, file_stream, read_batches, run_to_end
+from tickerpulse.sources.tables import IDS_PER_RANGE, RANGE, id_range, read_table, table_path
+from tickerpulse.streaming.common import batch_path, file_stream, latest_parts, read_batches, run_to_end, save_parts
 
-#: Message ids in one partition of the written messages table.
-IDS_PER_RANGE = 1_000_000
 PENDING = _schema("message_id bigint")
 TOP = _schema("max_id bigint")
 APPLIED = _schema(
@@ -33,30 +32,14 @@ APPLIED = _schema(
     "v_sentiment_polarity double, has_sentiment_subjectivity boolean, v_sentiment_subjectivity double")
 
 
-def _write_tables(spark: SparkSession, output_root: str, log: DataFrame, symbols: DataFrame, state_dir: str,
-                  as_of: dt.datetime, touched: DataFrame | None = None) -> None:
-    """Bring the output tables up to date with all saved batches.
-
-    Messages are partitioned by ranges of ids; only ranges with an id in `touched` are rewritten, all of them without
-    it. They are built from the log and the saved batches, never from the output, so a repeated batch restores what a
-    crash left undone.
-    """
-    id_range = F.floor(F.col("message_id") / IDS_PER_RANGE).cast("bigint")
-    applied = read_batches(spark, state_dir, "applied", APPLIED)
-    if touched is not None:
-        low, high = touched.agg(F.min(id_range), F.max(id_range)).first()
-        if low is None:
-            return
-        # Plain bounds reach the log's scan; the join then leaves the ranges in between alone.
-        bounds = F.col("message_id").between(low * IDS_PER_RANGE, (high + 1) * IDS_PER_RANGE - 1)
-        ranges = touched.select(id_range.alias("id_range")).distinct()
-        log = log.where(bounds).withColumn("id_range", id_range).join(ranges, "id_range", "left_semi").drop("id_range")
-        applied = applied.where(bounds)
-    (stream_patch_messages(log, applied, as_of).withColumn("id_range", id_range).repartition("id_range")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range")
+def _write_messages(rows: DataFrame, output_root: str) -> None:
+    """Bring the ranges of ids in `rows` up to date in the output table; a repeated batch restores what a crash left undone."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RANGE)
      .parquet(table_path(output_root, "messages")))
-    boards = read_batches(spark, state_dir, "boards", SYMBOLS)
-    symbols.unionByName(boards).write.mode("overwrite").parquet(table_path(output_root, "symbols"))
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(RANGE, id_range()).repartition(RANGE)
 
 
 def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFrame, symbols: DataFrame,
@@ -98,21 +81,41 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
         closed = fold_patches(written).where(F.col("has_status") & F.col("v_status").isNotNull()).select("message_id")
         pending.join(closed, "message_id", "left_anti").write.mode("overwrite").parquet(
             batch_path(state_dir, "pending", batch_id))
-        registry = symbols.unionByName(read_batches(spark, state_dir, "boards", SYMBOLS, before=batch_id))
+        boards = (spark.read.schema(SYMBOLS).parquet(batch_path(state_dir, "boards", batch_id - 1)) if batch_id
+                  else spark.createDataFrame([], SYMBOLS))
+        registry = symbols.unionByName(boards)
         codes = (written.where(F.col("has_board_code") & F.col("v_board_code").isNotNull())
                  .select(F.col("v_board_code").alias("board_code")).distinct())
-        new_codes = unknown_codes(codes, registry)
-        added = register_boards(registry, new_codes, as_of).join(registry.select("board_code"), "board_code",
-                                                                  "left_anti")
-        added.select(*SYMBOLS.fieldNames()).write.mode("overwrite").parquet(batch_path(state_dir, "boards", batch_id))
+        added = register_boards(registry, unknown_codes(codes, registry), as_of).join(registry.select("board_code"), "board_code", "left_anti")
+        boards.unionByName(added.select(*SYMBOLS.fieldNames())).write.mode("overwrite").parquet(batch_path(state_dir, "boards", batch_id))
+        symbols.unionByName(spark.read.schema(SYMBOLS).parquet(batch_path(state_dir, "boards", batch_id))).write.mode(
+            "overwrite").parquet(table_path(output_root, "symbols"))
+        update_ranges(written, added_ids, batch_id)
+
+    def update_ranges(written: DataFrame, added: DataFrame | None, batch_id: int) -> None:
+        if batch_id == 0:
+            _write_messages(_in_ranges(distinct_messages(current_log())), output_root)
         touched = written.select("message_id")
-        if added_ids is not None:
-            touched = touched.unionByName(added_ids.select("message_id"))
-        _write_tables(spark, output_root, current_log(), symbols, state_dir, as_of, touched if batch_id else None)
+        if added is not None:
+            touched = touched.unionByName(added.select("message_id"))
+        ranges = [r for (r,) in touched.select(id_range()).distinct().collect()]
+        if not ranges:
+            save_parts(_in_ranges(current_log().limit(0)), state_dir, "ranges", RANGE, batch_id)
+            return
+        rows, saved = latest_parts(spark, state_dir, "ranges", MESSAGES, RANGE, [str(r) for r in ranges], batch_id)
+        if saved and added is not None:
+            rows = rows.unionByName(added.where(id_range().isin([int(r) for r in saved])))
+        if fresh := [r for r in ranges if str(r) not in saved]:
+            # Plain bounds reach the log's scan.
+            bounds = F.col("message_id").between(min(fresh) * IDS_PER_RANGE, (max(fresh) + 1) * IDS_PER_RANGE - 1)
+            rows = rows.unionByName(current_log().where(bounds & id_range().isin(fresh)))
+        new = stream_patch_messages(rows, written, as_of)
+        _write_messages(save_parts(_in_ranges(new), state_dir, "ranges", RANGE, batch_id), output_root)
 
     stream = file_stream(spark, landing_dir, PAYLOADS, fmt, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
     if not read_batches(spark, state_dir, "top", TOP).take(1):
-        _write_tables(spark, output_root, current_log(), symbols, state_dir, as_of)  # nothing has arrived yet
+        _write_messages(_in_ranges(distinct_messages(current_log())), output_root)  # nothing has arrived yet
+        symbols.write.mode("overwrite").parquet(table_path(output_root, "symbols"))
     return (read_table(spark, output_root, "messages").select(*MESSAGES.fieldNames()),
             read_table(spark, output_root, "symbols"))

@@ -4,9 +4,9 @@ Repeated message rows are removed by streaming de-duplication on message_id with
 copy of an old id must still be recognised), then activity is aggregated per (ticker, day). There is no
 event-time watermark either: a message dated months back still updates its day.
 
-Each trigger emits only the (ticker, day) aggregates it changed (update mode). `foreachBatch` saves them beside
-the stream's checkpoint, builds the touched months from all saved changes, ranks their days and rewrites just
-those month partitions of the result table (dynamic partition overwrite). A trigger therefore costs the months
+Each trigger emits only the (ticker, day) aggregates it changed (update mode). `foreachBatch` merges them into the
+newest saved state of the months they touch, beside the stream's checkpoint, ranks their days and rewrites just those
+month partitions of the result table (dynamic partition overwrite). A trigger therefore costs the months
 it touched, not the whole history. On a cluster, the RocksDB state store keeps the id state on local disk
 rather than in executor memory.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tickerpulse.operators.activity import OTC_EXCHANGE, listed_boards, with_daily_rank
 from tickerpulse.schemas import MESSAGES, _schema
-from tickerpulse.streaming.common import batch_path, file_stream, read_batches, run_to_end
+from tickerpulse.session import checkpoint_dir
+from tickerpulse.streaming.common import file_stream, latest_parts, run_to_end, save_parts
 
 RESULT_COLUMNS = ["ticker", "date", "sentiment_polarity", "sentiment_subjectivity", "posts", "daily_ranking"]
 STORED = _schema("ticker string, date date, sentiment_polarity double, sentiment_subjectivity double, posts bigint, "
@@ -31,14 +32,6 @@ def _month(date_col):
     return F.date_format(date_col, "yyyy-MM")
 
 
-def _latest_rows(spark: SparkSession, changes_dir: str, months: DataFrame) -> DataFrame:
-    """The newest saved row of every (ticker, day) in `months`."""
-    saved = read_batches(spark, changes_dir, "changes", CHANGED, keep_batch=True).join(months, "month", "left_semi")
-    values = ["sentiment_polarity", "sentiment_subjectivity", "posts"]
-    newest = saved.groupBy("month", "ticker", "date").agg(F.max(F.struct("batch", *values)).alias("_row"))
-    return newest.select("ticker", "date", *[F.col(f"_row.{c}").alias(c) for c in values], "month")
-
-
 def daily_activity_stream(messages: DataFrame, symbols: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:
     """The streaming aggregate: per (ticker, day), distinct messages, mean polarity and subjectivity."""
     distinct = (messages.where(F.col("board_code").isNotNull() & F.col("message_date").isNotNull())
@@ -59,15 +52,20 @@ def run_daily_sentiment_stream(spark: SparkSession, landing_dir: str, symbols: D
     The result table belongs to its checkpoint: a new checkpoint needs a new (empty) `output_path`.
     """
 
-    changes_dir = f"{checkpoint_location.rstrip('/')}-state"
+    state_dir = f"{checkpoint_location.rstrip('/')}-state"
+
+    checkpoint_dir(spark)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select("ticker", "date", "sentiment_polarity", "sentiment_subjectivity",
                                  F.col("posts").cast("bigint").alias("posts"), _month(F.col("date")).alias("month"))
-        changed.write.mode("overwrite").partitionBy("month").parquet(batch_path(changes_dir, "changes", batch_id))
-        written = spark.read.schema(CHANGED).parquet(batch_path(changes_dir, "changes", batch_id))
-        # Months are built from the saved changes alone, so a repeated batch restores what a crash left undone.
-        merged = with_daily_rank(_latest_rows(spark, changes_dir, written.select("month").distinct()))
+        changed = changed.checkpoint()
+        months = [m for (m,) in changed.select("month").distinct().collect()]
+        # Months are built from what earlier batches saved, so a repeated batch restores what a crash left undone.
+        saved, _ = latest_parts(spark, state_dir, "months", CHANGED, "month", months, batch_id)
+        kept = saved.withColumn("month", _month(F.col("date"))).join(changed, ["ticker", "date"], "left_anti")
+        written = save_parts(kept.select(*CHANGED.fieldNames()).unionByName(changed).repartition("month"), state_dir, "months", "month", batch_id)
+        merged = with_daily_rank(written)
         (merged.select(*STORED.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(output_path))
 
