@@ -13,30 +13,30 @@ from pyspark.sql import functions as F
 def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) -> DataFrame:
     """(a, b): links between alike members of a group, enough to connect all that belong together.
 
-    groups: (group, first, blocks), with a group's first member and the number of blocks it is cut into. members: (group,
-    node) and what `compare` needs; that takes sorted batches with a column `part` and gives links within each part.
+    groups: (group, first, blocks), with a group's first member and the number of blocks it is cut into. members: the same
+    with every node of the group and what `compare` needs; that takes sorted batches with a column `part` and gives links
+    within each part.
 
     `first` is the group's smallest node and links lead from a smallest node to others, as `stars` makes them. Every block
     is compared on its own and with the first member. Members that no link ties to the first one after that meet all others, block by block. So a large group of copies is dealt out about once, and only members that
     stay apart cost more.
     """
     def linked(placed: DataFrame) -> DataFrame:
-        columns = [c for c in members.columns if c != "group"]
+        columns = [c for c in members.columns if c not in ("group", "first", "blocks")]
         return placed.select("part", *columns).repartition("part").sortWithinPartitions("part").mapInArrow(compare, "a long, b long")
 
-    groups = groups.withColumn("blocks", F.greatest(F.lit(1), F.col("blocks")).cast("int"))
+    members = members.withColumn("blocks", F.greatest(F.lit(1), F.col("blocks")).cast("int"))
     own = F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks")).cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = members.join(groups, "group").withColumn("place", F.explode(
+    placed = members.withColumn("place", F.explode(
         F.when(F.col("node") == F.col("first"), everywhere).otherwise(F.array(own))))
     links = linked(placed.withColumn("part", F.xxhash64("group", "place"))).checkpoint()
 
-    large = groups.where("blocks > 1")
-    if large.isEmpty():
+    if groups.where("blocks > 1").isEmpty():
         return links
     tied = links.select(F.col("a").alias("first"), F.col("b").alias("node"), F.lit(False).alias("apart")).distinct()
     apart = F.coalesce("apart", F.col("node") != F.col("first"))
-    state = (members.select("group", "node").join(large, "group").join(tied, ["first", "node"], "left")
+    state = (members.where("blocks > 1").select("group", "first", "node", "blocks").join(tied, ["first", "node"], "left")
              .select("group", "node", "blocks", apart.alias("apart")).checkpoint())
     # As many blocks of members that stay apart as keep a block's size.
     open_groups = (state.groupBy("group", "blocks").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("long")).alias("m"))
@@ -46,7 +46,7 @@ def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) ->
     meets_all = F.transform(everywhere, lambda j: F.struct(part_of.alias("i"), j.alias("j")))
     places = F.when(F.col("apart"), F.array_distinct(F.concat(meets_rest, meets_all))).otherwise(meets_rest)
     again = (state.join(open_groups, "group").select("group", "node", F.explode(places).alias("place"))
-             .join(members, ["group", "node"]).withColumn("part", F.xxhash64("group", "place.i", "place.j", F.lit("rest"))))
+             .join(members.drop("first", "blocks"), ["group", "node"]).withColumn("part", F.xxhash64("group", "place.i", "place.j", F.lit("rest"))))
     return links.unionAll(linked(again))
 
 

@@ -126,7 +126,7 @@ def similar_documents(documents: DataFrame, key_col: str = "doc_id", text_col: s
     bands = sets.select("node", F.explode("bands").alias("group"))
     shared = (bands.groupBy("group").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
               .select("group", "first", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks")).checkpoint())
-    members = bands.join(shared.select("group"), "group").join(sets.select("node", "size", "map"), "node")
+    members = bands.join(shared, "group").join(sets.select("node", "size", "map"), "node")
     families = connected_components(links_in_groups(shared, members, _links(percent, exact=False)))
 
     # A set's runs are read again from one of its documents.
@@ -136,7 +136,7 @@ def similar_documents(documents: DataFrame, key_col: str = "doc_id", text_col: s
             .select("group", "node", "size", F.arrow_udf(_packed_runs, "binary")("text").alias("runs")))
     sizes = chosen.groupBy("group").agg(F.min("node").alias("first"), F.ceil(F.greatest(
         F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_RUNS)).alias("blocks"))
-    components = connected_components(links_in_groups(sizes, runs, _links(percent, exact=True)))
+    components = connected_components(links_in_groups(sizes, runs.join(sizes, "group"), _links(percent, exact=True)))
 
     placed = signed.join(components, "node", "left").select("key", "size", F.coalesce("component", "node").alias("component"))
     least = placed.where("size > 0").groupBy("component").agg(F.min("key").alias("least"))
