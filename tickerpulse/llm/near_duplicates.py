@@ -129,7 +129,7 @@ def near_duplicate_classes(documents: DataFrame, key_col: str = "doc_id", text_c
     # Copies of one text fill a bucket with a single node, which needs no comparison.
     shared = (bands.groupBy(F.col("band").alias("group")).agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("rows"))
               .where("first < last").select("group", "first", F.ceil(F.col("rows") / BLOCK_TEXTS).alias("blocks")).checkpoint())
-    members = bands.withColumnRenamed("band", "group").join(shared, "group").distinct()
+    members = bands.withColumnRenamed("band", "group").join(shared, "group").distinct().checkpoint()
     signs = signed.select("node", "signature").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
     # Five standard errors below the threshold, so that the estimate does not lose a pair.
     least = similarity - 5 * (similarity * (1 - similarity) / (BANDS * BAND_ROWS)) ** 0.5
