@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLE_NAMES = ["symbols", "messages", "price_history", "price_feed", "price_failures", "payloads", "probes",
-               "parameters", "board_pages", "message_texts", "lexicon"]
+               "parameters", "board_pages", "redirects", "message_texts", "lexicon"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

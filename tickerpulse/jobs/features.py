@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerpulse.operators import activity, bars, events, labels, splits, windows
 from tickerpulse.plans import features, training
@@ -107,6 +108,22 @@ def learn_jump_words(spark: SparkSession, root: str) -> DataFrame:
     return events.jump_words(store.read("message_texts"), activity.messages_on_exchange(messages, symbols), features.label_view(history))
 
 
+def feature_jump_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The mean jump label at each level of every model feature."""
+    rows = labelled_rows(spark, root)
+    # Rounded, so that the order in which sentiments were summed cannot part equal means.
+    rounded = {c: F.round(c, 12) for c in ("sentiment_polarity", "sentiment_subjectivity")}
+    return events.jump_profile(rows.withColumns(rounded), [c for c in training.FEATURES if c not in ("ticker", "date", "target")])
+
+
+def promotion_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Promotions pasted into many posts, and whether prices jumped afterwards."""
+    store = TableStore(spark, root)
+    messages, symbols, history = _inputs(store)
+    return events.promotion_campaigns(store.read("message_texts"), activity.messages_on_exchange(messages, symbols),
+                                      features.label_view(history))
+
+
 def board_activity_share(spark: SparkSession, root: str) -> DataFrame:
     """Each board's share of its ticker's daily posts."""
     store = TableStore(spark, root)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.payloads import parse_payload
-from tickerpulse.operators import boards
+from tickerpulse.operators import boards, coverage
 from tickerpulse.operators import messages as msg
 from tickerpulse.operators.activity import distinct_messages
 from tickerpulse.plans import intake
@@ -138,6 +138,11 @@ def replay_missed_intake(spark: SparkSession, root: str, target_root: str | None
     return store.read("messages") if days else store.publish("messages", distinct_messages(store.read("messages")))
 
 
+def intake_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How complete each day's messages are, and how late they arrived."""
+    return coverage.intake_coverage(TableStore(spark, root).read("messages"))
+
+
 def unknown_boards(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, root)
     return boards.unknown_boards(store.read("payloads"), store.read("symbols"))

@@ -89,3 +89,20 @@ def with_sorted_position(df: DataFrame, order: list[Column], name: str, partitio
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_offset") + within + F.lit(1)).cast("bigint"))
             .drop("_mid", "_part", "_offset"))
+
+
+def with_rows_below(counts: DataFrame, group: str, value: str, bucket_rows: int = 262144) -> DataFrame:
+    """Adds `below`, the rows of a group with a smaller value, and `total`, all rows of the group.
+
+    counts: one row per group and value, with the number of its `rows`. Sums run within buckets of `bucket_rows`
+    positions over all groups, so no task holds a whole group, however many values it has.
+    """
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    placed = with_sorted_position(counts, [F.col(group), F.col(value)], "_pos").withColumn(
+        "_bucket", F.floor((F.col("_pos") - 1) / F.lit(bucket_rows)))
+    starts = placed.groupBy("_bucket").agg(F.sum("rows").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(before.orderBy("_bucket")), F.lit(0)).alias("_start"))
+    inside = F.coalesce(F.sum("rows").over(before.partitionBy("_bucket").orderBy("_pos")), F.lit(0))
+    running = placed.join(starts, "_bucket").withColumn("_before", F.col("_start") + inside)
+    groups = running.groupBy(group).agg(F.min("_before").alias("_first"), F.sum("rows").alias("total"))
+    return running.join(groups, group).select(*counts.columns, (F.col("_before") - F.col("_first")).alias("below"), "total")

@@ -53,6 +53,8 @@ PARAMETERS = _schema("name string, value_int bigint, value_date date")
 BOARD_PAGES = _schema(
     "page_id bigint, board_code string, url string, fetched_at timestamp_ntz, html string")
 
+REDIRECTS = _schema("redirect_id bigint, url string, target string, seen_at timestamp_ntz")
+
 MESSAGE_TEXTS = _schema("message_id bigint, text string")
 
 LEXICON = _schema("word string, polarity double, subjectivity double")
@@ -78,6 +80,7 @@ TABLES: dict[str, StructType] = {
     "probes": PROBES,
     "parameters": PARAMETERS,
     "board_pages": BOARD_PAGES,
+    "redirects": REDIRECTS,
     "message_texts": MESSAGE_TEXTS,
     "lexicon": LEXICON,
     "board_date": BOARD_DATE,
