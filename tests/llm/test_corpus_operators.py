@@ -86,6 +86,23 @@ def test_components_of_chains_and_hubs(spark):
     assert found == {**{i: 0 for i in range(61)}, **{1000 + i: 1000 for i in range(40)}}
 
 
+def test_components_of_a_graph_with_hubs_equal_brute_force(spark):
+    rng = random.Random(4)
+    # The largest number, one in the middle and the smallest hold a third of all links each, or nearly.
+    links = [(hub, i) for hub in (9000, 5000, 0) for i in range(hub % 7, 3000, 7)]
+    links += [(i, i + rng.choice((1, 2, 300))) for i in range(9001, 9900, 3)]
+    nodes = sorted({n for pair in links for n in pair})
+    place = {n: k for k, n in enumerate(nodes)}
+    want = classes([(place[a], place[b]) for a, b in links], range(len(nodes)))
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found.keys() == place.keys()
+    assert len(set(found.values())) == len({want[k] for k in want})
+    assert all(found[a] == found[b] for a, b in links)
+    assert all(component <= node and found[component] == component for node, component in found.items())
+    empty = spark.createDataFrame([], "a long, b long")
+    assert connected_components(empty).count() == 0
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, words, odd_documents):
     rng = random.Random(9)
     # A common word now and then, so that texts resemble each other as real ones do.

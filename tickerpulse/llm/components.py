@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A node with more than one in this many of all links is a hub.
+HUB_PART = 1000
+
 
 def checkpoint_folder(df: DataFrame) -> None:
     """Makes sure that the session has the shared checkpoint folder that spark.checkpoint.dir names."""
@@ -16,6 +19,18 @@ def checkpoint_folder(df: DataFrame) -> None:
         context.setCheckpointDir(folder)
 
 
+def _with_smallest(links: DataFrame, total: int) -> DataFrame:
+    """Adds m to links (u, v): the smallest v that u is linked to. `total` is about the number of links.
+
+    There are at most a few thousand hubs, whatever the size of the graph. They are broadcast, so that their links stay
+    where they are; the links of all other nodes are joined by node, where no node has more than its share.
+    """
+    least = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > total / HUB_PART).select("u", "m"))
+    others = links.join(hubs, "u", "left_anti").join(least.select("u", "m"), "u")
+    return links.join(hubs, "u").unionByName(others)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Returns (node, component) for every node that has a link; the component is its smallest node.
 
@@ -26,19 +41,17 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     checkpoint_folder(links)
     edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct().checkpoint())
-    before = None
-    while True:
+    before, now = None, (edges.count(), None)
+    while now != before:
+        before = now
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = (_with_smallest(both, now[0]).where("v > u")
+                  .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
         # Here u > v holds: each node keeps its smallest neighbour, to which the other ones are linked.
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        edges = (larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionAll(least.select("u", F.col("m").alias("v"))).distinct().checkpoint())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+        linked = _with_smallest(larger, now[0])
+        edges = (linked.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+                 .distinct().checkpoint())
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
     roots = edges.select(F.col("v").alias("node")).distinct()
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionAll(roots.select("node", F.col("node").alias("component"))))
