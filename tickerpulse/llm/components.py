@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     before, now = None, (edges.count(), None)
     while now != before:
         before = now
-        both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         larger = (_with_smallest(both, now[0]).where("v > u")
                   .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
         # Here u > v holds: each node keeps its smallest neighbour, to which the other ones are linked.

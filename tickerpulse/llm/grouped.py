@@ -41,6 +41,8 @@ def links_in_groups(groups: DataFrame, members: DataFrame, compare: Callable) ->
     # As many blocks of members that stay apart as keep a block's size.
     open_groups = (state.groupBy("group", "blocks").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("long")).alias("m"))
                    .where("m > 0").select("group", F.ceil(F.col("blocks") * F.col("m") / F.col("n")).cast("int").alias("rest")))
+    if open_groups.isEmpty():
+        return links
     part_of = F.pmod(F.xxhash64("node", F.lit("rest")), F.col("rest")).cast("int")
     meets_rest = F.transform(F.sequence(F.lit(0), F.col("rest") - 1), lambda i: F.struct(i.alias("i"), own.alias("j")))
     meets_all = F.transform(everywhere, lambda j: F.struct(part_of.alias("i"), j.alias("j")))

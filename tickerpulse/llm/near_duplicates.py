@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.llm.arrays import mix, shingle_hashes, slices, word_hashes
@@ -25,6 +25,8 @@ RUN = 5
 BANDS, BAND_ROWS = 32, 8
 #: Texts, and characters of text, that are compared at a time.
 BLOCK_TEXTS, BLOCK_CHARS = 2048, 24_000_000
+#: Signatures that are compared at a time, each counted once for every band that it shares.
+BLOCK_SIGNATURES = 8192
 
 
 def _sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -122,24 +124,29 @@ def near_duplicate_classes(documents: DataFrame, key_col: str = "doc_id", text_c
     """
     checkpoint_folder(documents)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    signed = (documents.select(F.col(key_col).alias("key"), F.xxhash64(text).alias("node"),
+    signed = (documents.select(F.col(key_col).alias("key"), F.xxhash64(text).alias("node"), F.length(text).alias("chars"),
                                F.arrow_udf(_sign, "bands array<long>, signature binary")(text).alias("s"))
-              .select("key", "node", "s.bands", "s.signature").checkpoint())
+              .select("key", "node", "chars", "s.bands", "s.signature").checkpoint())
     bands = signed.select("node", F.explode("bands").alias("band"))
-    # Copies of one text fill a bucket with a single node, which needs no comparison.
-    shared = (bands.groupBy(F.col("band").alias("group")).agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("rows"))
-              .where("first < last").select("group", "first", F.ceil(F.col("rows") / BLOCK_TEXTS).alias("blocks")).checkpoint())
-    members = bands.withColumnRenamed("band", "group").join(shared, "group").distinct().checkpoint()
+    # Copies of one text fill a bucket with a single node, which needs no comparison. Buckets with the same first node
+    # are compared as one group, so that near copies, which share many bands, carry their signatures about once.
+    rows = F.sum("rows").over(Window.partitionBy("first"))
+    shared = (bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("rows"))
+              .where("first < last").select("band", "first", F.ceil(rows / BLOCK_SIGNATURES).alias("blocks")).checkpoint())
+    members = (bands.join(shared, "band").select(F.col("first").alias("group"), "first", "blocks", "node")
+               .distinct().checkpoint())
     signs = signed.select("node", "signature").join(members.select("node").distinct(), "node").dropDuplicates(["node"])
     # Five standard errors below the threshold, so that the estimate does not lose a pair.
     least = similarity - 5 * (similarity * (1 - similarity) / (BANDS * BAND_ROWS)) ** 0.5
     families = connected_components(links_in_groups(shared, members.join(signs, "node"), _similar_signatures(least)))
 
-    texts = (documents.select(F.xxhash64(text).alias("node"), text.alias("text")).join(families, "node")
-             .groupBy("node", F.col("component").alias("group")).agg(F.min("text").alias("text")))
-    sizes = texts.groupBy("group").agg(F.min("node").alias("first"), F.ceil(F.greatest(
-        F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARS)).alias("blocks"))
-    links = links_in_groups(sizes, texts.join(sizes, "group"), _overlapping_texts(similarity))
+    families = families.withColumnRenamed("component", "group")
+    sizes = (signed.select("node", "chars").join(families, "node").dropDuplicates(["node"])
+             .groupBy("group").agg(F.min("node").alias("first"), F.ceil(F.greatest(
+                 F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).alias("blocks")).checkpoint())
+    texts = (documents.select(F.xxhash64(text).alias("node"), text.alias("text")).join(families.join(sizes, "group"), "node")
+             .groupBy("node", "group", "first", "blocks").agg(F.min("text").alias("text")))
+    links = links_in_groups(sizes, texts, _overlapping_texts(similarity))
     classes = connected_components(links)
     return (signed.select("key", "node").join(classes, "node", "left")
             .select(F.col("key").alias(key_col), F.col("node").alias("text_hash"),
