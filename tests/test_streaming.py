@@ -110,6 +110,25 @@ def test_message_stream_applies_only_while_pending(spark):
     assert len(added) == 1 and added[0].symbol_id == 8 and added[0].name == "New Board"
 
 
+def test_payloads_of_one_file_are_parsed_by_many_tasks(spark, monkeypatch):
+    from tickerpulse.streaming import messages as stream
+
+    parts, apply = [], stream.arrival_patches
+
+    def counted(pending, payloads):
+        parts.append(payloads.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).filter(bool).count())
+        return apply(pending, payloads)
+
+    monkeypatch.setattr(stream, "arrival_patches", counted)
+    log = spark.createDataFrame([(i, None, None, None, None, None, None) for i in range(100)], MESSAGES)
+    landing = scratch()
+    # Payload texts below are made up for the test.
+    land(spark, [(i, T(2024, 6, 1), '{"status": "Active"}') for i in range(100)], PAYLOADS, landing)
+    new, _ = run_message_stream(spark, landing, log, symbols_df(spark, [(1, "A-1", "usotc", "a")]), scratch(), scratch())
+    assert new.where("status = 'Active'").count() == 100
+    assert len(parts) == 1 and parts[0] > 1
+
+
 def test_daily_sentiment_stream_equals_batch_with_late_and_repeated_rows(spark):
     symbols = symbols_df(spark, [(1, "A-1", "usotc", "a"), (2, "B-2", "usotc", "b"), (3, "C-3", "usotc", None)])
     rows = [

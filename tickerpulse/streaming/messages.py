@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.activity import distinct_messages
+from tickerpulse.operators.activity import distinct_messages, spread_by_id
 from tickerpulse.operators.boards import register_boards, unknown_codes
 from tickerpulse.operators.messages import (arrival_patches, fold_patches, max_message_id, pending_messages,
                                             placeholders, stream_patch_messages)
 from tickerpulse.plans.intake import AS_OF
 from tickerpulse.schemas import MESSAGES, PAYLOADS, SYMBOLS, _schema
+from tickerpulse.session import checkpoint_dir
 from tickerpulse.sources.tables import IDS_PER_RANGE, RANGE, id_range, read_table, table_path
 from tickerpulse.streaming.common import batch_path, file_stream, latest_parts, read_batches, run_to_end, save_parts
 
@@ -54,6 +55,7 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
     With `log_path` (the message log's Parquet folder), each batch also takes in placeholders appended to
     the log since the batch before (ids above the highest id seen, a filter Parquet statistics can skip on).
     """
+    checkpoint_dir(spark)
     output_root = output_root or f"{state_dir.rstrip('/')}/tables"
 
     def current_log() -> DataFrame:
@@ -75,6 +77,8 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
                 top = max_message_id(added_ids.unionByName(
                     placeholders(top.select(F.col("max_id").alias("message_id")))))
         top.write.mode("overwrite").parquet(batch_path(state_dir, "top", batch_id))
+        # An arrival may be one file, which one task reads; parsing its payloads is work for all.
+        batch = spread_by_id(batch).checkpoint()
         applied = arrival_patches(pending, batch).select(*APPLIED.fieldNames())
         applied.write.mode("overwrite").parquet(batch_path(state_dir, "applied", batch_id))
         written = spark.read.schema(APPLIED).parquet(batch_path(state_dir, "applied", batch_id))
