@@ -4,7 +4,8 @@ import datetime as dt
 
 from tickerpulse.operators import activity
 from tickerpulse.operators.text import backfill_sentiment
-from tickerpulse.schemas import LEXICON, MESSAGE_TEXTS, MESSAGES
+from tickerpulse.plans.intake import ingest_messages
+from tickerpulse.schemas import LEXICON, MESSAGE_TEXTS, MESSAGES, PAYLOADS, SYMBOLS
 
 
 def largest_part(df):
@@ -12,10 +13,21 @@ def largest_part(df):
 
 
 def test_backfill_holds_a_bounded_part_of_the_log_in_each_task(spark, monkeypatch):
-    monkeypatch.setattr(activity, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(activity, "ROWS_PER_TASK", 500, raising=False)
     log = spark.createDataFrame([(i, "Active", "A-1", dt.datetime(2024, 1, 1), None, 0.5, None) for i in range(5000)] * 2, MESSAGES)
     texts = spark.createDataFrame([(7, "moon")], MESSAGE_TEXTS)
     new = backfill_sentiment(log, texts, spark.createDataFrame([("moon", 0.5, 0.25)], LEXICON))
     assert new.count() == 5000
     assert [r.sentiment_polarity for r in new.where("message_id = 7").collect()] == [0.5]
-    assert largest_part(new) < 100
+    assert largest_part(new) < 500
+
+
+def test_intake_holds_a_bounded_part_of_the_log_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(activity, "ROWS_PER_TASK", 500, raising=False)
+    log = spark.createDataFrame([(i, None, None, None, None, None, None) for i in range(5000)] * 2, MESSAGES)
+    # The payload is made up for the test.
+    payloads = spark.createDataFrame([(7, dt.datetime(2024, 6, 1), '{"status": "Active"}')], PAYLOADS)
+    new, _ = ingest_messages(log, payloads, spark.createDataFrame([], SYMBOLS))
+    assert new.count() == 5000
+    assert [r.message_id for r in new.where("status = 'Active'").collect()] == [7]
+    assert largest_part(new) < 500
