@@ -21,7 +21,7 @@ from tickerpulse.operators.messages import (arrival_patches, fold_patches, max_m
 from tickerpulse.plans.intake import AS_OF
 from tickerpulse.schemas import MESSAGES, PAYLOADS, SYMBOLS, _schema
 from tickerpulse.session import checkpoint_dir
-from tickerpulse.sources.tables import IDS_PER_RANGE, RANGE, id_range, read_table, table_path
+from tickerpulse.sources.tables import IDS_PER_RANGE, RANGE, by_range, id_range, read_table, table_path
 from tickerpulse.streaming.common import batch_path, file_stream, latest_parts, read_batches, run_to_end, save_parts
 
 PENDING = _schema("message_id bigint")
@@ -39,10 +39,6 @@ def _write_messages(rows: DataFrame, output_root: str) -> None:
      .parquet(table_path(output_root, "messages")))
 
 
-def _in_ranges(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(RANGE, id_range()).repartition(RANGE)
-
-
 def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFrame, symbols: DataFrame,
                        state_dir: str, checkpoint_location: str, as_of: dt.datetime = AS_OF,
                        max_files_per_trigger: int = 1, fmt: str = "parquet",
@@ -98,13 +94,13 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
 
     def update_ranges(written: DataFrame, added: DataFrame | None, batch_id: int) -> None:
         if batch_id == 0:
-            _write_messages(_in_ranges(distinct_messages(current_log())), output_root)
+            _write_messages(by_range(distinct_messages(current_log()), current_log()), output_root)
         touched = written.select("message_id")
         if added is not None:
             touched = touched.unionByName(added.select("message_id"))
         ranges = [r for (r,) in touched.select(id_range()).distinct().collect()]
         if not ranges:
-            save_parts(_in_ranges(current_log().limit(0)), state_dir, "ranges", RANGE, batch_id)
+            save_parts(current_log().limit(0).withColumn(RANGE, id_range()), state_dir, "ranges", RANGE, batch_id)
             return
         rows, saved = latest_parts(spark, state_dir, "ranges", MESSAGES, RANGE, [str(r) for r in ranges], batch_id)
         if saved and added is not None:
@@ -114,12 +110,12 @@ def run_message_stream(spark: SparkSession, landing_dir: str, messages: DataFram
             bounds = F.col("message_id").between(min(fresh) * IDS_PER_RANGE, (max(fresh) + 1) * IDS_PER_RANGE - 1)
             rows = rows.unionByName(current_log().where(bounds & id_range().isin(fresh)))
         new = stream_patch_messages(rows, written, as_of)
-        _write_messages(save_parts(_in_ranges(new), state_dir, "ranges", RANGE, batch_id), output_root)
+        _write_messages(save_parts(by_range(new, rows), state_dir, "ranges", RANGE, batch_id), output_root)
 
     stream = file_stream(spark, landing_dir, PAYLOADS, fmt, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(apply), checkpoint_location)
     if not read_batches(spark, state_dir, "top", TOP).take(1):
-        _write_messages(_in_ranges(distinct_messages(current_log())), output_root)  # nothing has arrived yet
+        _write_messages(by_range(distinct_messages(current_log()), current_log()), output_root)  # nothing has arrived yet
         symbols.write.mode("overwrite").parquet(table_path(output_root, "symbols"))
     return (read_table(spark, output_root, "messages").select(*MESSAGES.fieldNames()),
             read_table(spark, output_root, "symbols"))
