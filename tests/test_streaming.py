@@ -1,6 +1,7 @@
 """Streams over small landed files built here: arrival order, replays and restarts."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -167,6 +168,17 @@ def test_daily_sentiment_stream_restart(spark):
     assert_same_rows(spark_rows(streamed), spark_rows(batch), "after restart")
 
 
+def test_daily_sentiment_stream_keeps_no_ids_in_a_state_store(spark):
+    symbols = symbols_df(spark, [(1, "A-1", "usotc", "a")])
+    rows = [(i, "Active", "A-1", T(2024, 1, 1, 12), 0.5, 0.5, None) for i in range(3)]
+    landing, out, ckpt = scratch(), scratch(), scratch()
+    for chunk in (rows[:2], rows[1:]):  # the second arrival repeats a message of the first
+        land(spark, chunk, MESSAGES, landing)
+    streamed = run_daily_sentiment_stream(spark, landing, symbols, f"{out}/r.parquet", ckpt)
+    assert [r.posts for r in streamed.collect()] == [3]
+    assert os.path.isdir(f"{ckpt}/commits") and not os.path.exists(f"{ckpt}/state")
+
+
 def test_message_stream_restart_equals_single_run(spark):
     messages = spark.createDataFrame([(i, None, None, None, None, None, None) for i in range(1, 6)], MESSAGES)
     symbols = symbols_df(spark, [(1, "A-1", "usotc", "a")])

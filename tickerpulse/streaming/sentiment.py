@@ -1,14 +1,12 @@
 """Per-ticker daily activity kept current while messages stream in; late messages are never dropped.
 
-Repeated message rows are removed by streaming de-duplication on message_id with no watermark (a late
-copy of an old id must still be recognised), then activity is aggregated per (ticker, day). There is no
-event-time watermark either: a message dated months back still updates its day.
-
-Each trigger emits only the (ticker, day) aggregates it changed (update mode). `foreachBatch` merges them into the
-newest saved state of the months they touch, beside the stream's checkpoint, ranks their days and rewrites just those
-month partitions of the result table (dynamic partition overwrite). A trigger therefore costs the months
-it touched, not the whole history. On a cluster, the RocksDB state store keeps the id state on local disk
-rather than in executor memory.
+A repeated message counts once, however late its copy arrives, and a message dated months back still updates its day.
+
+State, beside the stream's checkpoint: `counted/batch=<id>` holds the messages that a batch counted first, in ranges of ids,
+and `months` the sums of each ticker and day. A batch drops the messages found in the ranges it touches, adds the others to
+the months they touch, ranks those days and rewrites just these month partitions of the result table (dynamic partition
+overwrite). A trigger therefore costs the ranges and months it touched, not the whole history, and no ids stay in
+memory between triggers.
 """
 
 from __future__ import annotations
@@ -16,32 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpulse.operators.activity import OTC_EXCHANGE, listed_boards, with_daily_rank
+from tickerpulse.operators.activity import OTC_EXCHANGE, SUMS, board_day_sums, listed_boards, ranked_means, ticker_day_sums
 from tickerpulse.schemas import MESSAGES, _schema
 from tickerpulse.session import checkpoint_dir
-from tickerpulse.streaming.common import file_stream, latest_parts, run_to_end, save_parts
+from tickerpulse.sources.tables import RANGE, id_range
+from tickerpulse.streaming.common import batch_path, file_stream, latest_parts, read_batches, run_to_end, save_parts
 
 RESULT_COLUMNS = ["ticker", "date", "sentiment_polarity", "sentiment_subjectivity", "posts", "daily_ranking"]
 STORED = _schema("ticker string, date date, sentiment_polarity double, sentiment_subjectivity double, posts bigint, "
                  "daily_ranking bigint, month string")
-CHANGED = _schema("ticker string, date date, sentiment_polarity double, sentiment_subjectivity double, posts bigint, "
-                  "month string")
+COUNTED = _schema("message_id bigint, board_code string, message_date timestamp_ntz, sentiment_polarity double, "
+                  f"sentiment_subjectivity double, {RANGE} bigint")
+DAY_SUMS = _schema("ticker string, date date, posts bigint, _pol_sum double, _pol_n bigint, _subj_sum double, "
+                   "_subj_n bigint, month string")
+#: Files, and so writing tasks, for each range of ids or month that a batch touches.
+FILES_PER_PART = 4
 
 
 def _month(date_col):
     return F.date_format(date_col, "yyyy-MM")
 
 
-def daily_activity_stream(messages: DataFrame, symbols: DataFrame, exchange: str = OTC_EXCHANGE) -> DataFrame:
-    """The streaming aggregate: per (ticker, day), distinct messages, mean polarity and subjectivity."""
-    distinct = (messages.where(F.col("board_code").isNotNull() & F.col("message_date").isNotNull())
-                .select("message_id", "board_code", "message_date", "sentiment_polarity", "sentiment_subjectivity")
-                .dropDuplicates(["message_id"]))
-    tagged = distinct.join(listed_boards(symbols, exchange, with_ticker=True), "board_code")
-    return (tagged.groupBy("ticker", F.to_date("message_date").alias("date"))
-            .agg(F.avg("sentiment_polarity").alias("sentiment_polarity"),
-                 F.avg("sentiment_subjectivity").alias("sentiment_subjectivity"),
-                 F.count(F.lit(1)).alias("posts")))
+def count_new_messages(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """The dated messages on a board that neither this batch nor an earlier one has counted, saved as counted."""
+    spark = batch.sparkSession
+    posts = (batch.where(F.col("board_code").isNotNull() & F.col("message_date").isNotNull())
+             .withColumn(RANGE, id_range()).select(*COUNTED.fieldNames()))
+    ranges = [r for (r,) in posts.select(RANGE).distinct().collect()]
+    counted = read_batches(spark, state_dir, "counted", COUNTED, before=batch_id).where(F.col(RANGE).isin(ranges))
+    # An arrival may be one file, which few tasks read; dropping its repeats is work for all.
+    new = posts.repartition("message_id").dropDuplicates(["message_id"]).join(counted.select("message_id"), "message_id", "left_anti")
+    location = batch_path(state_dir, "counted", batch_id)
+    (new.select(*COUNTED.fieldNames()).repartition(RANGE, F.pmod("message_id", F.lit(FILES_PER_PART)))
+     .write.mode("overwrite").partitionBy(RANGE).parquet(location))
+    return spark.read.schema(COUNTED).parquet(location)
 
 
 def run_daily_sentiment_stream(spark: SparkSession, landing_dir: str, symbols: DataFrame, output_path: str,
@@ -56,19 +62,19 @@ def run_daily_sentiment_stream(spark: SparkSession, landing_dir: str, symbols: D
 
     checkpoint_dir(spark)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("ticker", "date", "sentiment_polarity", "sentiment_subjectivity",
-                                 F.col("posts").cast("bigint").alias("posts"), _month(F.col("date")).alias("month"))
-        changed = changed.checkpoint()
-        months = [m for (m,) in changed.select("month").distinct().collect()]
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        posts = board_day_sums(count_new_messages(batch, state_dir, batch_id))
+        added = (posts.join(listed_boards(symbols, OTC_EXCHANGE, with_ticker=True), "board_code")
+                 .select("ticker", "date", *SUMS).checkpoint())
+        months = [m for (m,) in added.select(_month(F.col("date"))).distinct().collect()]
         # Months are built from what earlier batches saved, so a repeated batch restores what a crash left undone.
-        saved, _ = latest_parts(spark, state_dir, "months", CHANGED, "month", months, batch_id)
-        kept = saved.withColumn("month", _month(F.col("date"))).join(changed, ["ticker", "date"], "left_anti")
-        written = save_parts(kept.select(*CHANGED.fieldNames()).unionByName(changed).repartition("month"), state_dir, "months", "month", batch_id)
-        merged = with_daily_rank(written)
-        (merged.select(*STORED.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(output_path))
-
-    stream = daily_activity_stream(file_stream(spark, landing_dir, MESSAGES, fmt, max_files_per_trigger), symbols)
-    run_to_end(stream.writeStream.outputMode("update").foreachBatch(publish), checkpoint_location)
+        saved, _ = latest_parts(spark, state_dir, "months", DAY_SUMS, "month", months, batch_id)
+        sums = ticker_day_sums(saved.select(*added.columns).unionByName(added)).withColumn("month", _month(F.col("date")))
+        written = save_parts(sums.select(*DAY_SUMS.fieldNames()).repartition("month", F.pmod(F.hash("ticker"), F.lit(FILES_PER_PART))),
+                             state_dir, "months", "month", batch_id)
+        (ranked_means(written).withColumn("month", _month(F.col("date"))).select(*STORED.fieldNames())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(output_path))
+
+    stream = file_stream(spark, landing_dir, MESSAGES, fmt, max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(publish), checkpoint_location)
     return spark.read.schema(STORED).parquet(output_path).select(*RESULT_COLUMNS)
